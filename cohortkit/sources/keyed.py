@@ -1,0 +1,88 @@
+"""A keyed Parquet table that takes batches of row versions and keeps the newest per key.
+
+Each merge writes a new immutable version folder and then a commit record naming
+the batch it applied. Readers only see committed versions, so a run stopped in the
+middle of a merge leaves the table as it was; the batch id in the commit record
+lets a restarted stream skip a batch it has already applied.
+
+Layout under ``path``::
+
+    data/v=<n>/        Parquet rows of version n
+    commits/v=<n>/     one JSON record: version, batch id, row count
+
+Rows of a new version: the old version's rows whose key is absent from the batch
+pass through unchanged; keys present in both are decided by ``version_col``
+(greatest wins, old wins ties, so re-applying a batch changes nothing).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
+
+class KeyedTable:
+    """Newest-version-wins table keyed by ``key`` and ordered by ``version_col``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str,
+                 version_col: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.version_col = version_col
+        self.schema = schema
+
+    # -- commits
+    def commits(self) -> list:
+        """Committed records, oldest first (a handful of tiny JSON files)."""
+        try:
+            df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/commits")
+            return sorted(df.collect(), key=lambda r: r.version)
+        except Exception as e:  # no commit yet: the folder does not exist
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return []
+            raise
+
+    def applied(self, batch_id: str) -> bool:
+        return any(r.batch_id == batch_id for r in self.commits())
+
+    def current_version(self) -> int:
+        c = self.commits()
+        return c[-1].version if c else 0
+
+    def read(self) -> DataFrame:
+        """Rows of the newest committed version (empty before the first commit)."""
+        v = self.current_version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+
+    # -- merge
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Apply one batch of row versions; returns False when ``batch_id`` was applied before."""
+        commits = self.commits()
+        if any(r.batch_id == batch_id for r in commits):
+            return False
+        version = (commits[-1].version if commits else 0) + 1
+        old = self.read().withColumn("_old", F.lit(1))
+        new = batch.select(*self.schema.fieldNames()).withColumn("_old", F.lit(0))
+        w = Window.partitionBy(*self.key).orderBy(F.col(self.version_col).desc_nulls_last(),
+                                                  F.col("_old").desc())
+        merged = (old.unionByName(new).withColumn("_rn", F.row_number().over(w))
+                  .filter("_rn = 1").drop("_rn", "_old"))
+        data_path = f"{self.path}/data/v={version}"
+        (merged.repartition(*self.key).sortWithinPartitions(*self.key)
+         .write.mode("overwrite").parquet(data_path))
+        n = self.spark.read.parquet(data_path).count()
+        (self.spark.createDataFrame([(version, batch_id, n)], _COMMIT_SCHEMA)
+         .coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}"))
+        return True
