@@ -208,14 +208,6 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     spec_n = GlmSpec(spec.response, fam, numeric, spec.factors, spec.offset, spec.trials,
                      spec.levels, spec.intercept)
 
-    levels_by_group, _, terms, exprs, all_levels = _design(base, spec_n, group)
-    p = len(terms)
-    # the same terms written over the caller's columns, for scoring other tables
-    score_exprs = list(exprs)
-    first_numeric = 1 if spec.intercept else 0
-    for i, (_, e) in enumerate(spec.numeric):
-        score_exprs[first_numeric + i] = e.cast("double")
-
     # collapse rows to covariate patterns per group
     pattern = [*group, *spec.factors, *[f"_num{i}" for i in range(len(numeric))]]
     y = F.col(spec.response).cast("double")
@@ -227,9 +219,16 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     else:
         aggs = [F.sum(y).alias("_y"), F.sum(y * y).alias("_yy"), F.count(F.lit(1)).cast("double").alias("_m")]
     aggs.append(F.count(F.lit(1)).alias("_rows"))
-    cells = base.groupBy(*pattern).agg(*aggs)
+    collapsed = base.groupBy(*pattern).agg(*aggs).cache()
+    levels_by_group, _, terms, exprs, all_levels = _design(collapsed, spec_n, group)
+    p = len(terms)
     x_cols = [e.alias(f"_x{j}") for j, e in enumerate(exprs)]
-    cells = cells.select(*group, "_y", "_m", *(["_yy"] if fam == "gaussian" else []), "_rows", *x_cols).cache()
+    cells = collapsed.select(*group, "_y", "_m", *(["_yy"] if fam == "gaussian" else []), "_rows", *x_cols)
+    # the same terms written over the caller's columns, for scoring other tables
+    score_exprs = list(exprs)
+    first_numeric = 1 if spec.intercept else 0
+    for i, (_, e) in enumerate(spec.numeric):
+        score_exprs[first_numeric + i] = e.cast("double")
 
     # the types of the group columns, for result tables
     types = [(c, base.schema[c].dataType) for c in group]
@@ -345,7 +344,7 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
             if key not in fits:
                 fits[key] = _unconverged(terms, key, s)
     finally:
-        cells.unpersist()
+        collapsed.unpersist()
     out = GlmFit(spec_n, group, terms, score_exprs, fits, _types=group_types)
     return out
 

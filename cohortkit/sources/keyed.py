@@ -86,3 +86,37 @@ class KeyedTable:
         (self.spark.createDataFrame([(version, batch_id, n)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}"))
         return True
+
+
+class SnapshotTable:
+    """A table replaced whole at each commit (for small derived results such as rate tables).
+
+    Each write goes to a new version folder followed by a commit record naming the
+    batch; readers take the newest committed version, and a batch id already
+    committed is skipped, so replaying a batch after a restart changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._log = KeyedTable(spark, path, [], "", schema)
+
+    def commits(self) -> list:
+        return self._log.commits()
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+    def replace(self, df: DataFrame, batch_id: str) -> bool:
+        """Store ``df`` as the new content unless ``batch_id`` was committed before."""
+        commits = self.commits()
+        if any(r.batch_id == batch_id for r in commits):
+            return False
+        version = (commits[-1].version if commits else 0) + 1
+        data_path = f"{self.path}/data/v={version}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(data_path)
+        n = self.spark.read.parquet(data_path).count()
+        (self.spark.createDataFrame([(version, batch_id, n)], _COMMIT_SCHEMA)
+         .coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}"))
+        return True
