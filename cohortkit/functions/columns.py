@@ -16,8 +16,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind (spaces, tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\u000b"))
 
 
 def clean_code(c: str | Column) -> Column:

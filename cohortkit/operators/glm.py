@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 from cohortkit.functions.distributions import normal_two_sided_p, student_t_two_sided_p
 
 INTERCEPT = "(Intercept)"
+# Up to this many groups, coefficients travel inside the plan as literals.
+LITERAL_GROUPS = 2000
 
 
 @dataclass
@@ -223,7 +225,10 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     levels_by_group, _, terms, exprs, all_levels = _design(collapsed, spec_n, group)
     p = len(terms)
     x_cols = [e.alias(f"_x{j}") for j, e in enumerate(exprs)]
-    cells = collapsed.select(*group, "_y", "_m", *(["_yy"] if fam == "gaussian" else []), "_rows", *x_cols)
+    gkey = [F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
+                                    for c in group]).alias("_gkey")] if group else []
+    cells = collapsed.select(*group, *gkey, "_y", "_m", *(["_yy"] if fam == "gaussian" else []),
+                             "_rows", *x_cols)
     # the same terms written over the caller's columns, for scoring other tables
     score_exprs = list(exprs)
     first_numeric = 1 if spec.intercept else 0
@@ -234,64 +239,70 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     types = [(c, base.schema[c].dataType) for c in group]
 
     fits: dict = {}
+    gkeys: dict = {}
     state: dict = {}  # key -> (beta, dev_old, converged, iterations)
     group_types = [t for _, t in types]
     beta_schema = T.StructType([*[T.StructField(c, t) for c, t in types],
                                 *[T.StructField(f"_b{j}", T.DoubleType()) for j in range(p)]])
     try:
         for it in range(max_iter + 1):
-            xs = [F.col(f"_x{j}") for j in range(p)]
             if it == 0:
                 data = cells
                 if fam == "poisson":
-                    mu = F.col("_y") + 0.1
-                    eta = F.log(mu)
+                    eta = "ln(_y + 0.1)"
                 elif fam == "binomial":
-                    pr = (F.col("_y") + 0.5) / (F.col("_m") + 1.0)
-                    eta = F.log(pr / (1 - pr))
+                    eta = "ln(((_y + 0.5) / (_m + 1.0)) / (1.0 - (_y + 0.5) / (_m + 1.0)))"
                 else:
-                    eta = F.col("_y") / F.col("_m")
+                    eta = "_y / _m"
             else:
-                rows = [(*k, *[float(b) for b in s[0]]) for k, s in state.items()]
-                betas = spark.createDataFrame(rows, beta_schema)
-                data = cells.join(F.broadcast(betas), group) if group else cells.crossJoin(F.broadcast(betas))
-                lin = F.lit(0.0)
-                for j in range(p):
-                    lin = lin + F.col(f"_x{j}") * F.col(f"_b{j}")
-                eta = lin + (F.log(F.col("_m")) if fam == "poisson" else F.lit(0.0))
-            data = data.withColumn("_eta", eta)
+                # coefficients go back as literals (one map entry per group) while the
+                # number of groups is modest, else as a broadcast table joined on the group
+                if not group:
+                    beta = next(iter(state.values()))[0]
+                    data = cells
+                    terms_sql = [f"_x{j} * {_num(beta[j])}" for j in range(p)]
+                elif len(state) <= LITERAL_GROUPS:
+                    entries = []
+                    for k, st in state.items():
+                        entries += [F.lit(gkeys[k]), F.array(*[F.lit(float(b)) for b in st[0]])]
+                    data = cells.withColumn("_b", F.element_at(F.create_map(*entries), F.col("_gkey")))
+                    terms_sql = [f"_x{j} * _b[{j}]" for j in range(p)]
+                else:
+                    rows = [(*k, *[float(b) for b in st[0]]) for k, st in state.items()]
+                    betas = spark.createDataFrame(rows, beta_schema)
+                    data = cells.join(F.broadcast(betas), group)
+                    terms_sql = [f"_x{j} * _b{j}" for j in range(p)]
+                eta = " + ".join(terms_sql) + (" + ln(_m)" if fam == "poisson" else "")
+            data = data.withColumn("_eta", F.expr(eta))
             if fam == "poisson":
-                data = data.withColumn("_mu", F.exp("_eta"))
-                w = F.col("_mu")
-                z = F.col("_eta") - F.log(F.col("_m")) + (F.col("_y") - F.col("_mu")) / F.col("_mu")
-                dev = 2 * (F.when(F.col("_y") > 0, F.col("_y") * F.log(F.col("_y") / F.col("_mu")))
-                           .otherwise(0.0) - (F.col("_y") - F.col("_mu")))
+                data = data.withColumn("_mu", F.expr("exp(_eta)"))
+                w, z = "_mu", "_eta - ln(_m) + (_y - _mu) / _mu"
+                dev = "2 * ((CASE WHEN _y > 0 THEN _y * ln(_y / _mu) ELSE 0.0 END) - (_y - _mu))"
             elif fam == "binomial":
-                data = data.withColumn("_pr", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
-                pr = F.col("_pr")
-                mu = F.col("_m") * pr
-                w = F.col("_m") * pr * (1 - pr)
-                z = F.col("_eta") + (F.col("_y") / F.col("_m") - pr) / (pr * (1 - pr))
-                yv, mv = F.col("_y"), F.col("_m")
-                dev = 2 * (F.when(yv > 0, yv * F.log(yv / mu)).otherwise(0.0)
-                           + F.when(mv - yv > 0, (mv - yv) * F.log((mv - yv) / (mv - mu))).otherwise(0.0))
+                data = data.withColumn("_pr", F.expr("1.0 / (1.0 + exp(-_eta))"))
+                w, z = "_m * _pr * (1 - _pr)", "_eta + (_y / _m - _pr) / (_pr * (1 - _pr))"
+                dev = ("2 * ((CASE WHEN _y > 0 THEN _y * ln(_y / (_m * _pr)) ELSE 0.0 END)"
+                       " + (CASE WHEN _m - _y > 0 THEN (_m - _y) * ln((_m - _y) / (_m - _m * _pr)) ELSE 0.0 END))")
             else:
-                w = F.col("_m")
-                z = F.col("_y") / F.col("_m")
-                dev = F.lit(0.0)
-            data = data.withColumn("_w", w).withColumn("_z", z).withColumn("_dev", dev)
+                w, z, dev = "_m", "_y / _m", "0.0"
+            data = data.selectExpr("*", f"{w} AS _w", f"{z} AS _z", f"{dev} AS _dev")
             sums = []
             for a in range(p):
                 for b in range(a, p):
-                    sums.append(F.sum(F.col("_w") * xs[a] * xs[b]).alias(f"_a{a}_{b}"))
-                sums.append(F.sum(F.col("_w") * xs[a] * F.col("_z")).alias(f"_c{a}"))
-            sums += [F.sum("_dev").alias("_dev"), F.sum("_rows").alias("_rows")]
+                    sums.append(f"sum(_w * _x{a} * _x{b}) AS _a{a}_{b}")
+                sums.append(f"sum(_w * _x{a} * _z) AS _c{a}")
+            sums += ["sum(_dev) AS _dev", "sum(_rows) AS _rows"]
             if fam == "gaussian":
-                sums += [F.sum("_yy").alias("_yy"), F.sum("_y").alias("_ysum")]
-            agg = (data.groupBy(*group).agg(*sums) if group else data.agg(*sums)).collect()
+                sums += ["sum(_yy) AS _yy", "sum(_y) AS _ysum"]
+            if group:
+                sums.append("first(_gkey) AS _gkey")
+            exprs_agg = [F.expr(s) for s in sums]
+            agg = (data.groupBy(*group).agg(*exprs_agg) if group else data.agg(*exprs_agg)).collect()
             any_open = False
             for r in agg:
                 key = tuple(r[c] for c in group)
+                if group:
+                    gkeys[key] = r["_gkey"]
                 A = np.zeros((p, p))
                 for a in range(p):
                     for b in range(a, p):
@@ -349,6 +360,11 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     return out
 
 
+def _num(v: float) -> str:
+    """A double as an exact SQL literal."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
 def _unconverged(terms, key, s) -> GroupFit:
     """A group that hit the iteration limit: last coefficients, no standard errors."""
     p = len(terms)
