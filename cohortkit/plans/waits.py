@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cohortkit.functions.columns import parse_number, strip_ws, whole_number_text
 from cohortkit.operators.glm import INTERCEPT, GlmFit, GlmSpec, fit_glm
-from cohortkit.sources.text_csv import split_fields
+from cohortkit.sources.text_csv import split_fields, unquote
 
 TIDY_KEYS = ["site", "year", "age", "sex", "region"]
 REGIONS = ["Fife", "Lothian", "Tayside"]
@@ -39,13 +39,13 @@ def file_year(file: str | F.Column = "file") -> F.Column:
 def headers(lines: DataFrame) -> DataFrame:
     """``file, names``: each file's header fields, trimmed."""
     return (lines.filter(F.col("line_no") == 1)
-            .select("file", F.transform(split_fields("line"), strip_ws).alias("names")))
+            .select("file", F.transform(split_fields("line"), lambda f: strip_ws(unquote(f))).alias("names")))
 
 
 def tidy_waits(lines: DataFrame) -> DataFrame:
     """One row per body line and region column: site, year, age, sex, region, q50, q25, q75."""
     body = (lines.filter((F.col("line_no") > 1) & (strip_ws("line") != ""))
-            .select("file", "line_no", split_fields("line").alias("fields")))
+            .select("file", "line_no", F.transform(split_fields("line"), unquote).alias("fields")))
     j = body.join(headers(lines), "file")
     cells = F.transform(
         F.slice("names", 2, F.greatest(F.size("names") - 1, F.lit(0))),
