@@ -296,3 +296,59 @@ TIDY_PACKED_HEADERS_SQL = """
 SELECT area, year, substr(col, 1, 1) AS sex, substr(col, 2) AS age, CAST(n AS BIGINT) AS n
 FROM (UNPIVOT tb_counts ON COLUMNS(* EXCLUDE (area, year)) INTO NAME col VALUE n)
 """
+
+# Waiting-time extracts held as lines: headers aligned by name, cells split at '(' and 'to'.
+_TIDY_WAITS = """
+WITH h AS (
+  SELECT file, list_transform(string_split(line, ','), lambda x: trim(x)) AS names
+  FROM wait_files WHERE line_no = 1),
+b AS (
+  SELECT file, line_no, string_split(line, ',') AS f FROM wait_files
+  WHERE line_no > 1 AND trim(line) <> ''),
+c AS (
+  SELECT file, trim(f[1]) AS age_sex, names[i] AS region, f[i] AS cell FROM (
+    SELECT b.file, b.f, h.names, unnest(generate_series(2, len(h.names))) AS i
+    FROM b JOIN h USING (file))),
+p AS (
+  SELECT file, age_sex, region, regexp_split_to_array(cell, '\\(|to') AS pieces FROM c),
+tidy AS (
+  SELECT regexp_extract(file, '^(.*)/[^/]*$', 1) AS site,
+         CAST(regexp_extract(file, 'yr([0-9]{4})', 1) AS INTEGER) AS year,
+         split_part(age_sex, '_', 1) AS age,
+         CASE WHEN strpos(age_sex, '_') > 0 THEN substr(age_sex, strpos(age_sex, '_') + 1) END AS sex,
+         region,
+         TRY_CAST(nullif(regexp_extract(regexp_replace(pieces[1], '[,\\s]', '', 'g'), '-?[0-9]*\\.?[0-9]+', 0), '') AS DOUBLE) AS q50,
+         TRY_CAST(nullif(regexp_extract(regexp_replace(pieces[2], '[,\\s]', '', 'g'), '-?[0-9]*\\.?[0-9]+', 0), '') AS DOUBLE) AS q25,
+         TRY_CAST(nullif(regexp_extract(regexp_replace(pieces[3], '[,\\s]', '', 'g'), '-?[0-9]*\\.?[0-9]+', 0), '') AS DOUBLE) AS q75
+  FROM p)
+"""
+
+TIDY_WAITS_SQL = _TIDY_WAITS + "SELECT * FROM tidy"
+
+WAITS_SUM_BY_REGION_SEX_SQL = _TIDY_WAITS + """
+SELECT region, sex, sum(q50) AS q50, sum(q25) AS q25, sum(q75) AS q75 FROM tidy GROUP BY ALL
+"""
+
+WAITS_MEDIAN_BY_YEAR_SQL = _TIDY_WAITS + """
+SELECT year, region, sex, median(q50) AS q50, median(q25) AS q25, median(q75) AS q75 FROM tidy GROUP BY ALL
+"""
+
+WAIT_FILE_PROFILE_SQL = """
+SELECT file, count(*) FILTER (WHERE line_no > 1) AS n_rows,
+       CAST(len(string_split(max(line) FILTER (WHERE line_no = 1), ',')) AS INTEGER) AS n_cols,
+       array_to_string(list_transform(string_split(max(line) FILTER (WHERE line_no = 1), ','), lambda x: trim(x)), ',')
+         AS header,
+       max(line) FILTER (WHERE line_no = 2) AS first_row
+FROM wait_files GROUP BY file
+"""
+
+TIDY_WEATHER_SQL = """
+WITH long AS (
+  SELECT id, year, month, lower(trim(element)) AS element, CAST(substr(d, 2) AS INTEGER) AS day,
+         TRY_CAST(nullif(regexp_extract(regexp_replace(txt, '[,\\s]', '', 'g'), '-?[0-9]*\\.?[0-9]+', 0), '')
+                  AS DOUBLE) AS v
+  FROM (UNPIVOT weather ON d1, d2, d3, d4, d5, d6, d7 INTO NAME d VALUE txt))
+SELECT id, year, month, day, max(v) FILTER (WHERE element = 'tmax') AS tmax,
+       max(v) FILTER (WHERE element = 'tmin') AS tmin, max(v) FILTER (WHERE element = 'prcp') AS prcp
+FROM long WHERE v IS NOT NULL GROUP BY ALL
+"""

@@ -45,6 +45,12 @@ CASES = {
     "delay_centered": sql.DELAY_CENTERED_SQL,
     "flight_column_summary": sql.FLIGHT_COLUMN_SUMMARY_SQL,
     "tidy_packed_headers": sql.TIDY_PACKED_HEADERS_SQL,
+    "tidy_waits": sql.TIDY_WAITS_SQL,
+    "stream_tidy_waits": sql.TIDY_WAITS_SQL,
+    "waits_sum_by_region_sex": sql.WAITS_SUM_BY_REGION_SEX_SQL,
+    "waits_median_by_year": sql.WAITS_MEDIAN_BY_YEAR_SQL,
+    "wait_file_profile": sql.WAIT_FILE_PROFILE_SQL,
+    "tidy_weather": sql.TIDY_WEATHER_SQL,
 }
 
 
