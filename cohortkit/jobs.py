@@ -33,7 +33,7 @@ def _current(t: Tables) -> DataFrame:
 
 
 def _episodes(spark, t: Tables, positions=cohort.ADMISSION_POSITIONS) -> DataFrame:
-    return cohort.matching_episodes(_current(t), t.adm_diag, _definition(spark), positions)
+    return cohort.matching_episodes(t.admission, t.adm_diag, _definition(spark), positions)
 
 
 def _events(spark, t: Tables, positions=cohort.ADMISSION_POSITIONS) -> DataFrame:

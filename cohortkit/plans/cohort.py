@@ -102,11 +102,20 @@ def matching_code_ids(diag: DataFrame, definition: DataFrame,
              .select(*keys, "codes_id").distinct())
 
 
-def matching_episodes(current: DataFrame, adm_diag: DataFrame, definition: DataFrame,
+def matching_episodes(admission: DataFrame, adm_diag: DataFrame, definition: DataFrame,
                       positions: Sequence[int] | None = ADMISSION_POSITIONS) -> DataFrame:
-    """Current episodes with a wanted code at the given positions, with the definition keys."""
+    """Current episodes with a wanted code at the given positions, with the definition keys.
+
+    ``admission`` may hold several loaded versions per episode. It is first cut to the
+    episodes having a wanted code (a semi-join on the episode id keeps or drops all
+    versions of an episode together), and only then reduced to the newest version, so
+    the version window sorts the few matching rows rather than the whole table. When
+    the matching ids turn out small, adaptive execution broadcasts them and the cut
+    happens in the scan tasks, before any shuffle of the admissions.
+    """
     ids = matching_code_ids(adm_diag, definition, positions).withColumnRenamed("codes_id", "adm_code_id")
-    return current.join(ids, "adm_code_id")
+    wanted = admission.join(ids.select("adm_code_id"), "adm_code_id", "left_semi")
+    return current_admissions(wanted).join(ids, "adm_code_id")
 
 
 def episodes_to_stays(episodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -161,7 +170,7 @@ def cohort_events(admission: DataFrame, adm_diag: DataFrame, death: DataFrame,
                   positions: Sequence[int] | None = ADMISSION_POSITIONS) -> DataFrame:
     """Incident events from the raw tables under a case definition (see ``incident_events``)."""
     keys = definition_keys(definition)
-    episodes = matching_episodes(current_admissions(admission), adm_diag, definition, positions)
+    episodes = matching_episodes(admission, adm_diag, definition, positions)
     return incident_events(index_admissions(episodes, keys),
                            matching_deaths(death, death_diag, definition), keys)
 
@@ -268,7 +277,7 @@ def fatality_groups_from_tables(admission: DataFrame, adm_diag: DataFrame, death
                                 positions: Sequence[int] | None = ADMISSION_POSITIONS) -> DataFrame:
     """Board-and-sex fatality table from raw tables under a case definition."""
     keys = definition_keys(definition)
-    episodes = matching_episodes(current_admissions(admission), adm_diag, definition, positions)
+    episodes = matching_episodes(admission, adm_diag, definition, positions)
     flags = fatality_flags(index_admissions(episodes, keys), death, keys)
     return case_fatality_by_group(flags, person_attributes(person, ("sex", "hb")), keys)
 
