@@ -149,6 +149,11 @@ def incidence_positions_1_2(spark: SparkSession, root: str) -> DataFrame:
     return _rates(spark, Tables(spark, root), positions=(1, 2))
 
 
+def incidence_by_board(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled incidence per board over the age and year window, with 95% limits."""
+    return cohort.board_incidence(_rates(spark, Tables(spark, root), include_zero=True))
+
+
 def case_fatality(spark: SparkSession, root: str) -> DataFrame:
     """Overall 30-day case fatality after the index admission."""
     t = Tables(spark, root)
@@ -206,6 +211,13 @@ def case_fatality_fitted(spark: SparkSession, root: str) -> DataFrame:
     return cohort_models.case_fatality_fitted(groups, fit)
 
 
+def case_fatality_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per board-and-sex group: the fatality model's fitted values, leverage and residuals."""
+    groups = _fatality_groups(spark, Tables(spark, root)).persist()
+    fit = cohort_models.fit_fatality_model(groups)
+    return cohort_models.case_fatality_rows(groups, fit)
+
+
 def _loo_models(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     definitions = cohort.leave_one_out_definitions(spark)
@@ -302,6 +314,12 @@ def diag_code_quality(spark: SparkSession, root: str) -> DataFrame:
     return records.diag_code_quality(t.adm_diag, t.death_diag)
 
 
+def code_position_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Wanted-code rows and records by table and diagnosis position."""
+    t = Tables(spark, root)
+    return records.code_position_counts(t.adm_diag, t.death_diag, _definition(spark))
+
+
 def episode_code_list(spark: SparkSession, root: str) -> DataFrame:
     """One line per episode listing its cleaned diagnosis codes."""
     return records.episode_code_list(Tables(spark, root).adm_diag)

@@ -215,6 +215,26 @@ def incidence_rates(counts: DataFrame, population: DataFrame, keys: Sequence[str
                       (F.lit(per) * F.col("events") / F.col("n")).alias("rate"))
 
 
+def board_incidence(rates_with_zeros: DataFrame, keys: Sequence[str] = (), per: float = RATE_PER,
+                    z: float = 1.96) -> DataFrame:
+    """Pooled incidence per board: events and person-years at risk, summed over every
+    stratum of the age and year window (the rows of ``incidence_rates`` with
+    ``include_zero=True``), the rate per ``per`` person-years and its limits.
+
+    The limits use Byar's approximation to the exact Poisson interval of the event
+    count, scaled by the person-years; with no events the lower limit is 0.
+    """
+    g = (rates_with_zeros.groupBy(*keys, "hb")
+         .agg(F.sum("events").cast("long").alias("events"), F.sum("n").alias("person_years")))
+    o = F.col("events").cast("double")
+    o1 = o + 1
+    lo = F.when(o > 0, o * F.pow(1 - 1 / (9 * o) - z / (3 * F.sqrt(o)), 3)).otherwise(0.0)
+    hi = o1 * F.pow(1 - 1 / (9 * o1) + z / (3 * F.sqrt(o1)), 3)
+    scale = F.lit(per) / F.col("person_years")
+    return g.select(*keys, "hb", "events", "person_years", (o * scale).alias("rate"),
+                    (lo * scale).alias("lci"), (hi * scale).alias("uci"))
+
+
 def rates_from_tables(admission: DataFrame, adm_diag: DataFrame, death: DataFrame,
                       death_diag: DataFrame, person: DataFrame, population: DataFrame,
                       definition: DataFrame, positions: Sequence[int] | None = ADMISSION_POSITIONS,

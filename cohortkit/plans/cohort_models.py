@@ -113,6 +113,40 @@ def case_fatality_fitted(groups: DataFrame, fit: GlmFit) -> DataFrame:
     return groups.withColumn("pred", F.bround(F.lit(100.0) * inverse_logit(fit.linear_predictor()), 1))
 
 
+def case_fatality_rows(groups: DataFrame, fit: GlmFit) -> DataFrame:
+    """Row diagnostics of the fatality model, one row per board-and-sex group.
+
+    ``fitted`` is the linear predictor (log-odds) and ``se_fit`` its standard error;
+    ``prob`` the fitted probability; ``resid`` the deviance residual; ``hat`` the
+    leverage ``w x'Vx`` with ``w = m p (1 - p)``; ``std_resid`` the deviance residual
+    over ``sqrt(1 - hat)``; ``cooksd`` Cook's distance from the Pearson residual; and
+    ``sigma`` the residual scale with the group left out. The dispersion is 1.
+    The group table is bounded by boards times sexes, so its one-row totals are
+    joined back by broadcast.
+    """
+    k = float(fit.n_parameters())
+    y, m = F.col("death_30_day").cast("double"), F.col("admission").cast("double")
+    r = (groups.withColumn("fitted", fit.linear_predictor())
+         .withColumn("se_fit", fit.linear_predictor_se())
+         .withColumn("prob", inverse_logit("fitted")))
+    mu = m * F.col("prob")
+    unit_dev = 2 * (F.when(y > 0, y * F.log(y / mu)).otherwise(0.0)
+                    + F.when(m - y > 0, (m - y) * F.log((m - y) / (m - mu))).otherwise(0.0))
+    w = m * F.col("prob") * (1 - F.col("prob"))
+    r = (r.withColumn("resid", F.signum(y - mu) * F.sqrt(F.greatest(unit_dev, F.lit(0.0))))
+         .withColumn("hat", w * F.col("se_fit") * F.col("se_fit"))
+         .withColumn("_pearson", (y - mu) / F.sqrt(w)))
+    totals = r.agg(F.sum(F.col("resid") * F.col("resid")).alias("_ss"),
+                   F.count(F.lit(1)).alias("_n"))
+    r = r.crossJoin(F.broadcast(totals))
+    loo = (F.col("_ss") - F.col("resid") ** 2 / (1 - F.col("hat"))) / (F.col("_n") - F.lit(k) - 1)
+    return r.select(
+        "hb", "sex", "death_30_day", "admission", "fitted", "se_fit", "prob", "resid", "hat",
+        (F.col("resid") / F.sqrt(1 - F.col("hat"))).alias("std_resid"),
+        (F.col("_pearson") ** 2 * F.col("hat") / (F.lit(k) * (1 - F.col("hat")) ** 2)).alias("cooksd"),
+        F.sqrt(loo).alias("sigma"))
+
+
 def coefficient_spread(coefs: DataFrame, by: Sequence[str] = ("term",)) -> DataFrame:
     """Box statistics of each term's estimate across scenarios."""
     return box_stats(coefs, list(by), "estimate")

@@ -190,3 +190,22 @@ def current_admissions_with_quarantine(admission: DataFrame) -> tuple[DataFrame,
     valid, quarantine = split_invalid_admissions(admission)
     return current_admissions(valid), quarantine
 
+
+
+def code_position_counts(adm_diag: DataFrame, death_diag: DataFrame, definition: DataFrame) -> DataFrame:
+    """Rows carrying a wanted code per source table and diagnosis position.
+
+    ``n_rows`` counts code rows (repeats included), ``n_records`` the distinct episode
+    or death code ids they belong to, and ``share`` is the position's part of the
+    table's wanted-code rows: where to cut the searched positions of a case definition.
+    """
+    wanted = F.broadcast(definition.select("code").distinct())
+    parts = []
+    for source, diag in (("adm_diag", adm_diag), ("death_diag", death_diag)):
+        parts.append(diag.select(F.lit(source).alias("source"), "pos", "codes_id",
+                                 clean_code("codes").alias("code")))
+    rows = parts[0].unionByName(parts[1]).join(wanted, "code")
+    per_id = rows.groupBy("source", "pos", "codes_id").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_id.groupBy("source", "pos").agg(F.sum("_n").cast("long").alias("n_rows"),
+                                            F.count(F.lit(1)).alias("n_records"))
+    return g.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("source")))

@@ -352,3 +352,32 @@ SELECT id, year, month, day, max(v) FILTER (WHERE element = 'tmax') AS tmax,
        max(v) FILTER (WHERE element = 'tmin') AS tmin, max(v) FILTER (WHERE element = 'prcp') AS prcp
 FROM long WHERE v IS NOT NULL GROUP BY ALL
 """
+
+# Pooled incidence per board over every stratum of the window, with Byar's limits.
+INCIDENCE_BY_BOARD_SQL = _cohort() + """,
+rz AS (
+  SELECT p.hb, p.n, coalesce(c.events, 0) AS events
+  FROM population p LEFT JOIN cnt c USING (hb, age, sex, year)
+  WHERE p.age <= 12 AND p.year >= 1995),
+b AS (SELECT hb, sum(events)::DOUBLE AS o, sum(n) AS person_years FROM rz GROUP BY hb)
+SELECT hb, CAST(o AS BIGINT) AS events, person_years, 100000.0 * o / person_years AS rate,
+       CASE WHEN o > 0 THEN o * pow(1 - 1 / (9 * o) - 1.96 / (3 * sqrt(o)), 3) ELSE 0 END
+         * 100000.0 / person_years AS lci,
+       (o + 1) * pow(1 - 1 / (9 * (o + 1)) + 1.96 / (3 * sqrt(o + 1)), 3) * 100000.0 / person_years AS uci
+FROM b
+"""
+
+# Wanted-code rows by table and position: rows, distinct code ids and share of the table's rows.
+CODE_POSITION_COUNTS_SQL = """
+WITH wanted(code) AS (VALUES ('C92.0'), ('C92.1'), ('C92.2'), ('C92.3'), ('C92.4'), ('C92.5'),
+                             ('C92.7'), ('C92.9')),
+r AS (
+  SELECT 'adm_diag' AS source, pos, codes_id FROM adm_diag
+  WHERE upper(trim(codes)) IN (SELECT code FROM wanted)
+  UNION ALL
+  SELECT 'death_diag', pos, codes_id FROM death_diag
+  WHERE upper(trim(codes)) IN (SELECT code FROM wanted)),
+g AS (SELECT source, pos, count(*) AS n_rows, count(DISTINCT codes_id) AS n_records
+      FROM r GROUP BY source, pos)
+SELECT source, pos, n_rows, n_records, n_rows / sum(n_rows) OVER (PARTITION BY source) AS share FROM g
+"""

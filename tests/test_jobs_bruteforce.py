@@ -164,3 +164,35 @@ def test_leave_one_code_out_has_eight_scenarios(spark, root):
         ["drp_C92." + d for d in "01234579"]
     spread = {r.term: r for r in jobs.coefficient_spread(spark, root).collect()}
     assert all(r.n == 8 for r in spread.values())
+
+
+def test_fatality_rows_match_numpy(spark, root):
+    rows = jobs.case_fatality_rows(spark, root).collect()
+    boards = sorted({r.hb for r in rows})
+    X = np.array([[1.0, float(r.sex)] + [float(r.hb == b) for b in boards[1:]] for r in rows])
+    y = np.array([float(r.death_30_day) for r in rows])
+    m = np.array([float(r.admission) for r in rows])
+    beta, _ = irls(X, y, "binomial", trials=m)
+    eta = X @ beta
+    pr = 1 / (1 + np.exp(-eta))
+    w = m * pr * (1 - pr)
+    cov = np.linalg.inv(X.T @ (w[:, None] * X))
+    hat = w * np.einsum("ij,jk,ik->i", X, cov, X)
+    mu = m * pr
+    with np.errstate(divide="ignore", invalid="ignore"):
+        dev = 2 * (np.where(y > 0, y * np.log(y / mu), 0.0)
+                   + np.where(m - y > 0, (m - y) * np.log((m - y) / (m - mu)), 0.0))
+    resid = np.sign(y - mu) * np.sqrt(np.maximum(dev, 0))
+    pearson = (y - mu) / np.sqrt(w)
+    k, n = X.shape[1], len(rows)
+    sigma = np.sqrt((np.sum(resid ** 2) - resid ** 2 / (1 - hat)) / (n - k - 1))
+    for i, r in enumerate(rows):
+        assert r.fitted == pytest.approx(eta[i], rel=1e-7, abs=1e-9)
+        assert r.prob == pytest.approx(pr[i], rel=1e-7)
+        assert r.hat == pytest.approx(hat[i], rel=1e-6)
+        assert r.resid == pytest.approx(resid[i], rel=1e-6, abs=1e-9)
+        assert r.std_resid == pytest.approx(resid[i] / np.sqrt(1 - hat[i]), rel=1e-6, abs=1e-9)
+        assert r.cooksd == pytest.approx(pearson[i] ** 2 * hat[i] / (k * (1 - hat[i]) ** 2),
+                                         rel=1e-6, abs=1e-12)
+        assert r.sigma == pytest.approx(sigma[i], rel=1e-6)
+    assert sum(hat) == pytest.approx(k, rel=1e-6)

@@ -22,6 +22,8 @@ CASES = {
     "stream_incidence_rates": sql.INCIDENCE_RATES_SQL,
     "incidence_rates_with_zeros": sql.INCIDENCE_RATES_WITH_ZEROS_SQL,
     "incidence_positions_1_2": sql.INCIDENCE_POSITIONS_1_2_SQL,
+    "incidence_by_board": sql.INCIDENCE_BY_BOARD_SQL,
+    "code_position_counts": sql.CODE_POSITION_COUNTS_SQL,
     "event_source_share": sql.EVENT_SOURCE_SHARE_SQL,
     "episodes_to_stays": sql.EPISODES_TO_STAYS_SQL,
     "index_first_episode_only": sql.INDEX_FIRST_EPISODE_ONLY_SQL,
