@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A comma outside double quotes: followed by an even number of quote characters.
@@ -40,15 +40,23 @@ def clean_names_column(c: Column) -> Column:
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under ``path`` as ``(file, line_no, line)``.
-
-    Lines are numbered per file in file order, using each split's start offset and
-    the row order inside the split. Quoted fields spanning lines are not supported.
+    """Read every file under ``path`` as ``(file, line_no, line)``, lines numbered from 1.
+
+    A large file is read as several splits, each by its own task. Lines are numbered
+    without gathering a file in one task: a first pass counts the lines of each split
+    (one row per split), a window over those few rows gives each split the number of
+    lines before it, and each line adds its place inside its split. A split's lines
+    are consecutive in ``monotonically_increasing_id``. Quoted fields spanning lines
+    are not supported.
     """
     raw = (spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("file").orderBy("_block", "_seq")
-    return raw.withColumn("line_no", F.row_number().over(w).cast("int")).select("file", "line_no", "line")
+    splits = raw.groupBy("file", "_block").agg(F.min("_seq").alias("_first"),
+                                               F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + 1
+    return raw.join(splits, ["file", "_block"]).select("file", line_no.cast("int").alias("line_no"), "line")

@@ -53,3 +53,26 @@ def test_parse_number_and_p_value_format(spark):
     p = spark.createDataFrame([(0.05,), (0.1234,), (0.0004,), (0.0007,), (1.0,)], "p double")
     assert [r.s for r in p.select(format_p_value(F.col("p")).alias("s")).collect()] == \
         ["0.05", "0.123", "<0.001", "0.001", "1"]
+
+
+def test_read_text_folder_numbers_lines_across_splits(spark, tmp_path):
+    from cohortkit.sources.text_csv import read_text_folder
+    # made-up extract files: a long one that is read as many splits, a short one and an empty line
+    big = [f"row {i},{i * 7}" for i in range(1, 3001)]
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "big.csv").write_text("\n".join(["h1,h2"] + big) + "\n")
+    (tmp_path / "a" / "small.csv").write_text("x,y\n\n1,2\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_folder(spark, str(tmp_path / "a"))
+        rows = df.collect()
+        n_splits = spark.read.text(str(tmp_path / "a")).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert n_splits > 5
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
+    assert sorted(by_file["big.csv"]) == list(enumerate(["h1,h2"] + big, 1))
+    assert sorted(by_file["small.csv"]) == [(1, "x,y"), (2, ""), (3, "1,2")]
