@@ -206,7 +206,10 @@ def incidence_rates(counts: DataFrame, population: DataFrame, keys: Sequence[str
     if include_zero:
         pop = pop.filter((F.col("age") <= max_age) & (F.col("year") >= min_year))
         if keys:
-            pop = pop.crossJoin(F.broadcast(counts.select(*keys).distinct()))
+            # each stratum once per scenario: the scenario keys (one per case
+            # definition) arrive as a scalar subquery and are exploded
+            scen = counts.agg(F.array_sort(F.collect_set(F.struct(*keys)))).scalar()
+            pop = pop.withColumn("_scen", F.explode(scen)).select("*", "_scen.*").drop("_scen")
         out = pop.join(counts, [*keys, *strata], "left").fillna(0, subset=["events"])
     else:
         out = counts.join(pop, strata)

@@ -56,15 +56,19 @@ def rate_ratio_table(coefs: DataFrame, keys: Sequence[str] = (), ci: str = "log"
 
 
 def complete_grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every combination of the distinct values of ``columns`` present in ``rows``.
+    """Every combination of the distinct values of ``columns`` present in ``rows`` (a
+    missing value counts as a value).
 
-    Each factor's distinct values are few (bounded by the strata of the population
-    grid), so the cross product is built from broadcast distinct lists.
+    One aggregation collects each column's distinct values (partial sets are merged
+    map-side), then the level lists are exploded one after another. The output is
+    the product of the level counts, bounded here by the strata of the population grid.
     """
-    grid = rows.select(columns[0]).distinct()
-    for c in columns[1:]:
-        grid = grid.crossJoin(F.broadcast(rows.select(c).distinct()))
-    return grid
+    levels = rows.agg(*[F.array_sort(F.collect_set(F.struct(F.col(c).alias("v")))).alias(c)
+                        for c in columns])
+    grid = levels
+    for c in columns:
+        grid = grid.withColumn(c, F.explode(c)).withColumn(c, F.col(c).getField("v"))
+    return grid.select(*columns)
 
 
 def predicted_rates(rates: DataFrame, fit: GlmFit, per: float = 100000.0) -> DataFrame:
@@ -121,8 +125,7 @@ def case_fatality_rows(groups: DataFrame, fit: GlmFit) -> DataFrame:
     leverage ``w x'Vx`` with ``w = m p (1 - p)``; ``std_resid`` the deviance residual
     over ``sqrt(1 - hat)``; ``cooksd`` Cook's distance from the Pearson residual; and
     ``sigma`` the residual scale with the group left out. The dispersion is 1.
-    The group table is bounded by boards times sexes, so its one-row totals are
-    joined back by broadcast.
+    The totals over all groups enter as scalar subqueries.
     """
     k = float(fit.n_parameters())
     y, m = F.col("death_30_day").cast("double"), F.col("admission").cast("double")
@@ -138,8 +141,8 @@ def case_fatality_rows(groups: DataFrame, fit: GlmFit) -> DataFrame:
          .withColumn("_pearson", (y - mu) / F.sqrt(w)))
     totals = r.agg(F.sum(F.col("resid") * F.col("resid")).alias("_ss"),
                    F.count(F.lit(1)).alias("_n"))
-    r = r.crossJoin(F.broadcast(totals))
-    loo = (F.col("_ss") - F.col("resid") ** 2 / (1 - F.col("hat"))) / (F.col("_n") - F.lit(k) - 1)
+    ss, n = totals.select("_ss").scalar(), totals.select("_n").scalar()
+    loo = (ss - F.col("resid") ** 2 / (1 - F.col("hat"))) / (n - F.lit(k) - 1)
     return r.select(
         "hb", "sex", "death_30_day", "admission", "fitted", "se_fit", "prob", "resid", "hat",
         (F.col("resid") / F.sqrt(1 - F.col("hat"))).alias("std_resid"),

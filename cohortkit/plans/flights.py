@@ -40,15 +40,18 @@ def delay_box_stats(flight: DataFrame) -> DataFrame:
 
 
 def rescale01(df: DataFrame, columns, keep=()) -> DataFrame:
-    """Min-max scale ``columns`` to [0, 1] over the whole table; null when max equals min."""
+    """Min-max scale ``columns`` to [0, 1] over the whole table; null when max equals min.
+
+    The bounds are scalar subqueries over one aggregation (Spark merges them into a
+    single job) and enter the projection as values: no join with the table.
+    """
     bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
                     *[F.max(c).alias(f"_hi_{c}") for c in columns])
-    j = df.crossJoin(F.broadcast(bounds))
     out = []
     for c in columns:
-        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        lo, hi = bounds.select(f"_lo_{c}").scalar(), bounds.select(f"_hi_{c}").scalar()
         out.append(F.when(hi != lo, (F.col(c) - lo) / (hi - lo)).alias(c))
-    return j.select(*keep, *out)
+    return df.select(*keep, *out)
 
 
 def delay_rescaled(flight: DataFrame) -> DataFrame:

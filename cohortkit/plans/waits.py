@@ -123,11 +123,10 @@ def waits_model_fit(spark, tidy: DataFrame, fit: GlmFit) -> DataFrame:
     stats = d.agg(F.count(F.lit(1)).alias("nobs"), F.sum(dev(F.col("y"), F.col("mu"))).alias("deviance"),
                   F.sum(F.col("y") * F.log("mu") - F.col("mu")).alias("_ll_part"),
                   F.avg("y").alias("_ybar"))
-    null_dev = d.crossJoin(F.broadcast(stats.select("_ybar"))) \
-        .agg(F.sum(dev(F.col("y"), F.col("_ybar"))).alias("null_deviance"))
+    null_dev = d.agg(F.sum(dev(F.col("y"), stats.select("_ybar").scalar())).alias("null_deviance"))
     lfact = (d.groupBy("y").agg(F.count(F.lit(1)).alias("_c"))
              .agg(F.sum(F.col("_c") * _log_factorial(F.col("y"))).alias("_lfact")))
-    out = stats.crossJoin(null_dev).crossJoin(lfact)
+    out = stats.select("*", null_dev.scalar().alias("null_deviance"), lfact.scalar().alias("_lfact"))
     ll = F.col("_ll_part") - F.col("_lfact")
     return out.select(
         "null_deviance", (F.col("nobs") - 1).alias("df_null"), ll.alias("log_lik"),

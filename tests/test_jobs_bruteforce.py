@@ -196,3 +196,23 @@ def test_fatality_rows_match_numpy(spark, root):
                                          rel=1e-6, abs=1e-12)
         assert r.sigma == pytest.approx(sigma[i], rel=1e-6)
     assert sum(hat) == pytest.approx(k, rel=1e-6)
+
+
+def test_predicted_rates_match_numpy(spark, root):
+    rates = jobs._rates(spark, Tables(spark, root)).collect()
+    boards = sorted({r.hb for r in rates})
+    X = np.array([[1.0, r.year / 10] + [float(r.hb == b) for b in boards[1:]] for r in rates])
+    y = np.array([float(r.events) for r in rates])
+    beta, _ = irls(X, y, "poisson", offset=np.log([r.n for r in rates]))
+    mu = np.exp(X @ beta + np.log([r.n for r in rates]))
+    cov = np.linalg.inv(X.T @ (mu[:, None] * X))
+    got = jobs.predicted_rates(spark, root).collect()
+    levels = [sorted({getattr(r, c) for r in rates}) for c in ("hb", "age", "sex", "year")]
+    assert len(got) == math.prod(len(v) for v in levels)
+    for r in got:
+        x = np.array([1.0, r.year / 10] + [float(r.hb == b) for b in boards[1:]])
+        fit = x @ beta + math.log(100000.0)
+        se = math.sqrt(x @ cov @ x)
+        assert r.rate == pytest.approx(math.exp(fit), rel=1e-6)
+        assert r.lci == pytest.approx(math.exp(fit - 1.96 * se), rel=1e-6)
+        assert r.uci == pytest.approx(math.exp(fit + 1.96 * se), rel=1e-6)

@@ -119,3 +119,27 @@ def test_gather_keeps_or_drops_missing(spark):
     df = spark.createDataFrame([(1, 1.0, None)], "id int, a double, b double")
     assert reshaping.gather(df, ["id"], ["a", "b"], "k", "v").count() == 2
     assert reshaping.gather(df, ["id"], ["a", "b"], "k", "v", drop_missing=True).count() == 1
+
+
+def test_complete_grid_has_every_level_combination_including_missing(spark):
+    from cohortkit.plans.cohort_models import complete_grid
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", None), ("a", 1)], "g string, x int")
+    got = sorted(((r.g, r.x) for r in complete_grid(df, ["g", "x"]).collect()), key=str)
+    want = sorted(((g, x) for g in ("a", "b") for x in (1, 2, None)), key=str)
+    assert got == want
+
+
+def test_zero_filled_rates_cover_every_stratum_for_each_scenario(spark):
+    from cohortkit.plans import cohort
+    pop = spark.createDataFrame(
+        [(hb, age, sex, year, 1000.0) for hb in ("A", "B") for age in (3, 20) for sex in (0, 1)
+         for year in (1990, 2000)], "hb string, age int, sex int, year int, n double")
+    counts = spark.createDataFrame([("s1", "A", 3, 0, 2000, 4), ("s2", "B", 3, 1, 2000, 1)],
+                                   "scenario string, hb string, age int, sex int, year int, events long")
+    out = cohort.incidence_rates(counts, pop, keys=["scenario"], include_zero=True).collect()
+    # the window keeps age <= 12 and year >= 1995: boards x sexes = 4 strata per scenario
+    assert sorted((r.scenario, r.hb, r.sex) for r in out) == sorted(
+        (s, hb, sx) for s in ("s1", "s2") for hb in ("A", "B") for sx in ("Male", "Female"))
+    by = {(r.scenario, r.hb, r.sex): r.events for r in out}
+    assert by[("s1", "A", "Male")] == 4 and by[("s2", "B", "Female")] == 1
+    assert sum(by.values()) == 5
