@@ -44,3 +44,29 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the output root."""
     return f"{output_root(spark)}/{name}/{new_run_id()}"
+
+
+def large_data_settings(shuffle_partitions: int = 20000) -> dict[str, str]:
+    """SQL settings for runs over very large tables (set them before the first job).
+
+    Adaptive execution re-plans each stage on the sizes it measured: it merges small
+    shuffle partitions up to the advisory size, splits skewed join partitions, and
+    turns a join into a broadcast only when the measured side is under the threshold.
+    ``shuffle_partitions`` is an upper bound that adaptive execution coalesces down;
+    size it near total shuffle bytes / 256 MB of the largest stage.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each SQL setting on the session (they apply to jobs started afterwards)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

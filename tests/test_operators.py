@@ -143,3 +143,16 @@ def test_zero_filled_rates_cover_every_stratum_for_each_scenario(spark):
     by = {(r.scenario, r.hb, r.sex): r.events for r in out}
     assert by[("s1", "A", "Male")] == 4 and by[("s2", "B", "Female")] == 1
     assert sum(by.values()) == 5
+
+
+def test_large_data_settings_apply(spark):
+    from cohortkit import session
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        session.apply_settings(spark, session.large_data_settings(shuffle_partitions=64))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
