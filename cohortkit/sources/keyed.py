@@ -1,17 +1,22 @@
 """A keyed Parquet table that takes batches of row versions and keeps the newest per key.
 
-Each merge writes a new immutable version folder and then a commit record naming
-the batch it applied. Readers only see committed versions, so a run stopped in the
-middle of a merge leaves the table as it was; the batch id in the commit record
-lets a restarted stream skip a batch it has already applied.
+Rows are spread over a fixed number of hash buckets of the key. Each merge writes
+only the buckets its batch touches, into a new immutable version folder, and then
+a commit record naming the batch it applied and, for every bucket, the version
+folder that holds its current rows. Untouched buckets are not rewritten: a small
+batch costs the size of the buckets it touches, not of the table. Readers only
+see committed versions, so a run stopped in the middle of a merge leaves the table
+as it was; the batch id in the commit record lets a restarted stream skip a batch
+it has already applied.
 
 Layout under ``path``::
 
-    data/v=<n>/        Parquet rows of version n
-    commits/v=<n>/     one JSON record: version, batch id, row count
+    data/v=<n>/_b=<bucket>/   Parquet rows of the buckets rewritten by version n
+    commits/v=<n>/            one JSON record: version, batch id, row count, and
+                              per bucket its holding version and row count
 
-Rows of a new version: the old version's rows whose key is absent from the batch
-pass through unchanged; keys present in both are decided by ``version_col``
+Rows of a touched bucket: the bucket's current rows whose key is absent from the
+batch pass through unchanged; keys present in both are decided by ``version_col``
 (greatest wins, old wins ties, so re-applying a batch changes nothing).
 """
 
@@ -19,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,30 +32,47 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch_id", T.StringType()),
     T.StructField("n_rows", T.LongType()),
+    T.StructField("bucket_version", T.ArrayType(T.LongType())),
+    T.StructField("bucket_rows", T.ArrayType(T.LongType())),
 ])
 
 
+def _read_commits(spark: SparkSession, path: str) -> list:
+    """Committed records under ``path``, oldest first (a handful of tiny JSON files)."""
+    try:
+        df = spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/commits")
+        return sorted(df.collect(), key=lambda r: r.version)
+    except Exception as e:  # no commit yet: the folder does not exist
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return []
+        raise
+
+
+def _write_commit(spark: SparkSession, path: str, version: int, batch_id: str, n_rows: int,
+                  bucket_version=None, bucket_rows=None) -> None:
+    (spark.createDataFrame([(version, batch_id, n_rows, bucket_version, bucket_rows)], _COMMIT_SCHEMA)
+     .coalesce(1).write.mode("overwrite").json(f"{path}/commits/v={version}"))
+
+
 class KeyedTable:
-    """Newest-version-wins table keyed by ``key`` and ordered by ``version_col``."""
+    """Newest-version-wins table keyed by ``key`` and ordered by ``version_col``.
+
+    ``buckets`` is fixed when the table is created; choose it so that one bucket is
+    a modest slice of the table (the unit a merge rewrites).
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str,
-                 version_col: str, schema: T.StructType):
+                 version_col: str, schema: T.StructType, buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
         self.version_col = version_col
         self.schema = schema
+        self.buckets = buckets
 
     # -- commits
     def commits(self) -> list:
-        """Committed records, oldest first (a handful of tiny JSON files)."""
-        try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/commits")
-            return sorted(df.collect(), key=lambda r: r.version)
-        except Exception as e:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        return _read_commits(self.spark, self.path)
 
     def applied(self, batch_id: str) -> bool:
         return any(r.batch_id == batch_id for r in self.commits())
@@ -59,12 +81,21 @@ class KeyedTable:
         c = self.commits()
         return c[-1].version if c else 0
 
+    def bucket_of(self) -> Column:
+        """The bucket of a row: a hash of its key."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, commit, wanted=None) -> DataFrame:
+        paths = [f"{self.path}/data/v={v}/_b={b}" for b, v in enumerate(commit.bucket_version)
+                 if v > 0 and (wanted is None or b in wanted)] if commit is not None else []
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def read(self) -> DataFrame:
         """Rows of the newest committed version (empty before the first commit)."""
-        v = self.current_version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+        c = self.commits()
+        return self._read_buckets(c[-1] if c else None)
 
     # -- merge
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
@@ -72,19 +103,35 @@ class KeyedTable:
         commits = self.commits()
         if any(r.batch_id == batch_id for r in commits):
             return False
-        version = (commits[-1].version if commits else 0) + 1
-        old = self.read().withColumn("_old", F.lit(1))
-        new = batch.select(*self.schema.fieldNames()).withColumn("_old", F.lit(0))
+        last = commits[-1] if commits else None
+        version = (last.version if last else 0) + 1
+        bucket_version = list(last.bucket_version) if last else [0] * self.buckets
+        bucket_rows = list(last.bucket_rows) if last else [0] * self.buckets
+        new = batch.select(*self.schema.fieldNames()).withColumn("_b", self.bucket_of())
+        # at most `buckets` values reach the driver
+        touched = sorted(r._b for r in new.select("_b").distinct().collect())
+        if not touched:
+            _write_commit(self.spark, self.path, version, batch_id, sum(bucket_rows),
+                          bucket_version, bucket_rows)
+            return True
+        old = (self._read_buckets(last, set(touched)).withColumn("_b", self.bucket_of())
+               .withColumn("_old", F.lit(1)))
         w = Window.partitionBy(*self.key).orderBy(F.col(self.version_col).desc_nulls_last(),
                                                   F.col("_old").desc())
-        merged = (old.unionByName(new).withColumn("_rn", F.row_number().over(w))
-                  .filter("_rn = 1").drop("_rn", "_old"))
+        merged = (old.unionByName(new.withColumn("_old", F.lit(0)))
+                  .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_old"))
         data_path = f"{self.path}/data/v={version}"
-        (merged.repartition(*self.key).sortWithinPartitions(*self.key)
-         .write.mode("overwrite").parquet(data_path))
-        n = self.spark.read.parquet(data_path).count()
-        (self.spark.createDataFrame([(version, batch_id, n)], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}"))
+        # range partitions over (bucket, key): each task writes a slice of one or two
+        # buckets, sorted by key, so a bucket is written by many tasks in parallel
+        (merged.repartitionByRange("_b", *self.key).sortWithinPartitions("_b", *self.key)
+         .write.mode("overwrite").partitionBy("_b").parquet(data_path))
+        counts = {r._b: r["count"] for r in
+                  self.spark.read.parquet(data_path).groupBy("_b").count().collect()}
+        for b in touched:
+            bucket_version[b] = version
+            bucket_rows[b] = int(counts.get(b, 0))
+        _write_commit(self.spark, self.path, version, batch_id, sum(bucket_rows),
+                      bucket_version, bucket_rows)
         return True
 
 
@@ -100,13 +147,15 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._log = KeyedTable(spark, path, [], "", schema)
 
     def commits(self) -> list:
-        return self._log.commits()
+        return _read_commits(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        c = self.commits()
+        if not c:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={c[-1].version}")
 
     def replace(self, df: DataFrame, batch_id: str) -> bool:
         """Store ``df`` as the new content unless ``batch_id`` was committed before."""
@@ -117,6 +166,5 @@ class SnapshotTable:
         data_path = f"{self.path}/data/v={version}"
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(data_path)
         n = self.spark.read.parquet(data_path).count()
-        (self.spark.createDataFrame([(version, batch_id, n)], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/v={version}"))
+        _write_commit(self.spark, self.path, version, batch_id, n)
         return True

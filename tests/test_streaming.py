@@ -88,3 +88,31 @@ def test_late_arrival_counts(spark, tmp_path):
     assert got.agg(F.sum("n_rows")).first()[0] == len(rows)
     late = sum(1 for r in rows if (r[7].date() - r[5]).days > 90)
     assert got.agg(F.sum("n_late")).first()[0] == late
+
+
+def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+    schema = "k long, v long, payload string"
+    from pyspark.sql import types as T
+    st = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()),
+                       T.StructField("payload", T.StringType())])
+    path = str(tmp_path / "kb")
+    t = KeyedTable(spark, path, "k", "v", st, buckets=8)
+    first = [(k, 1, f"a{k}") for k in range(100)]
+    assert t.merge(spark.createDataFrame(first, schema), "b1")
+    # one key gets a newer version, another an older one (ignored), and a new key arrives
+    second = [(7, 2, "b7"), (8, 0, "old8"), (500, 1, "new500")]
+    assert t.merge(spark.createDataFrame(second, schema), "b2")
+    want = {k: (v, p) for k, v, p in first}
+    for k, v, p in second:
+        if k not in want or v > want[k][0]:
+            want[k] = (v, p)
+    got = {r.k: (r.v, r.payload) for r in t.read().collect()}
+    assert got == want
+    touched = {r._b for r in spark.createDataFrame(second, schema).select(t.bucket_of().alias("_b")).collect()}
+    written = [d for d in os.listdir(os.path.join(path, "data", "v=2")) if d.startswith("_b=")]
+    assert sorted(int(d[3:]) for d in written) == sorted(touched) and len(touched) < 8
+    last = t.commits()[-1]
+    assert last.n_rows == len(want) and sum(last.bucket_rows) == len(want)
+    # the same batch again changes nothing
+    assert t.merge(spark.createDataFrame(second, schema), "b2") is False
