@@ -63,7 +63,8 @@ def admission_current(spark: SparkSession, root: str) -> DataFrame:
     folder = session.run_folder(spark, "admission_current")
     sinks.write_parquet(quarantine, folder + "/quarantine")
     table = KeyedTable(spark, folder + "/current", "adm_code_id", "loaded_at", SCHEMAS["admission"])
-    table.merge(cohort.current_admissions(valid), batch_id="full:" + root)
+    # the merge keeps the newest version of each episode id (copies tie harmlessly)
+    table.merge(valid, batch_id="full:" + root)
     return table.read().select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn",
                                "loaded_at")
 

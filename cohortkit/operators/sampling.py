@@ -3,7 +3,10 @@
 Each row's random number is a hash of the seed and the row's key, so the same seed
 and input give the same rows however the data is split. Sizes are exact:
 
-* ``sample_n``     - the n rows with the smallest hash (a top-n, merged per task)
+* ``sample_n``     - the n rows with the smallest hash. Up to ``TOP_N_ROWS`` rows
+                     this is a top-n merged per task; above it, rows under a hash
+                     threshold are kept and numbered across range partitions, so
+                     no task ever holds the whole sample
 * ``sample_fraction`` - ``round(f * count)`` rows, the count being one aggregate
 * ``resample``     - n draws with replacement: draw i picks the row numbered
                      ``1 + floor(u_i * N)`` in key order, joined on that number
@@ -12,6 +15,7 @@ and input give the same rows however the data is split. Sizes are exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,11 @@ from pyspark.sql import functions as F
 from cohortkit.operators.numbering import global_row_number
 
 _BITS = 53
+# Largest sample taken as a plain top-n: each task keeps up to this many rows and one
+# task merges them, so the bound caps the memory of that merge.
+TOP_N_ROWS = 200_000
+# Slack of the hash threshold, in standard deviations of the number of rows under it.
+_SLACK_SD = 8.0
 
 
 def hash_unit(seed: int, *cols: str | Column) -> Column:
@@ -28,17 +37,39 @@ def hash_unit(seed: int, *cols: str | Column) -> Column:
     return (h.bitwiseAND(F.lit((1 << _BITS) - 1))).cast("double") / F.lit(float(1 << _BITS))
 
 
-def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str]) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, each row equally likely; ``key`` must be unique."""
-    u = hash_unit(seed, *key)
-    return (df.withColumn("_u", u).orderBy("_u", *key).limit(int(n)).drop("_u"))
-
+def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str], total: int | None = None,
+             top_n_rows: int = TOP_N_ROWS) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, each row equally likely; ``key`` must be unique.
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
+    The chosen rows are those with the ``n`` smallest hash values (ties broken by
+    key), whichever plan is used. ``total`` is the row count when the caller knows it.
+    """
+    n = int(n)
+    withu = df.withColumn("_u", hash_unit(seed, *key))
+    if n <= top_n_rows:
+        return withu.orderBy("_u", *key).limit(n).drop("_u")
+    total = df.count() if total is None else int(total)
+    if n >= total:
+        return df
+    # The count of rows with hash below t is Binomial(total, t). Start t a few
+    # standard deviations above n / total so the first pass almost always keeps at
+    # least n rows; if not, widen t and try again.
+    t = (n + _SLACK_SD * math.sqrt(n) + 16) / total
+    while True:
+        cand = withu.filter(F.col("_u") < F.lit(min(t, 1.0)))
+        numbered = global_row_number(cand, ["_u", *key], "_k")
+        if t >= 1.0 or numbered.filter(F.col("_k") == n).limit(1).count() == 1:
+            break
+        t *= 2.0
+    return numbered.filter(F.col("_k") <= n).drop("_u", "_k")
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int, key: Sequence[str],
+                    top_n_rows: int = TOP_N_ROWS) -> DataFrame:
     """``round(fraction * rows)`` rows (half up) without repeats; ``key`` must be unique."""
     total = df.count()
     k = int(fraction * total + 0.5)
-    return sample_n(df, k, seed, key)
+    return sample_n(df, k, seed, key, total=total, top_n_rows=top_n_rows)
 
 
 def resample(df: DataFrame, n: int, seed: int, key: Sequence[str], name: str = "draw") -> DataFrame:

@@ -108,25 +108,36 @@ class KeyedTable:
         bucket_version = list(last.bucket_version) if last else [0] * self.buckets
         bucket_rows = list(last.bucket_rows) if last else [0] * self.buckets
         new = batch.select(*self.schema.fieldNames()).withColumn("_b", self.bucket_of())
-        # at most `buckets` values reach the driver
-        touched = sorted(r._b for r in new.select("_b").distinct().collect())
-        if not touched:
-            _write_commit(self.spark, self.path, version, batch_id, sum(bucket_rows),
-                          bucket_version, bucket_rows)
-            return True
-        old = (self._read_buckets(last, set(touched)).withColumn("_b", self.bucket_of())
-               .withColumn("_old", F.lit(1)))
-        w = Window.partitionBy(*self.key).orderBy(F.col(self.version_col).desc_nulls_last(),
-                                                  F.col("_old").desc())
+        if last is None:
+            # first load: nothing to read back, so the buckets written are the ones touched
+            touched = None
+            old_rows = self._read_buckets(None)
+        else:
+            # at most `buckets` values reach the driver
+            touched = sorted(r._b for r in new.select("_b").distinct().collect())
+            if not touched:
+                _write_commit(self.spark, self.path, version, batch_id, sum(bucket_rows),
+                              bucket_version, bucket_rows)
+                return True
+            old_rows = self._read_buckets(last, set(touched))
+        old = old_rows.withColumn("_b", self.bucket_of()).withColumn("_old", F.lit(1))
+        # One exchange serves both the choice of version and the write: range
+        # partitions over (bucket, key) hold every version of a key together, so the
+        # window (partitioned by bucket and key, the same groups as by key alone)
+        # needs no further shuffle, and each task writes a key-sorted slice of one or
+        # two buckets, so a bucket is written by many tasks in parallel.
+        w = Window.partitionBy("_b", *self.key).orderBy(F.col(self.version_col).desc_nulls_last(),
+                                                        F.col("_old").desc())
         merged = (old.unionByName(new.withColumn("_old", F.lit(0)))
+                  .repartitionByRange("_b", *self.key)
                   .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_old"))
         data_path = f"{self.path}/data/v={version}"
-        # range partitions over (bucket, key): each task writes a slice of one or two
-        # buckets, sorted by key, so a bucket is written by many tasks in parallel
-        (merged.repartitionByRange("_b", *self.key).sortWithinPartitions("_b", *self.key)
+        (merged.sortWithinPartitions("_b", *self.key)
          .write.mode("overwrite").partitionBy("_b").parquet(data_path))
         counts = {r._b: r["count"] for r in
                   self.spark.read.parquet(data_path).groupBy("_b").count().collect()}
+        if touched is None:
+            touched = sorted(counts)
         for b in touched:
             bucket_version[b] = version
             bucket_rows[b] = int(counts.get(b, 0))

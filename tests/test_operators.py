@@ -82,6 +82,20 @@ def test_sampling_is_exact_repeatable_and_partition_free(spark):
     assert c != a
 
 
+@pytest.mark.parametrize("n", [1, 37, 100, 1999, 2000, 2500])
+def test_sampling_threshold_plan_matches_top_n(spark, n):
+    # keys with a gap and a null-free string column; the threshold plan (forced by a
+    # top-n bound of 0) must pick exactly the rows of the top-n plan
+    df = spark.createDataFrame([(i * 3 + 1, f"p{i:05d}") for i in range(2000)], "id long, chi string")
+    top = sorted(tuple(r) for r in sampling.sample_n(df, n, 7, ["id"]).collect())
+    spread = sampling.sample_n(df.repartition(5), n, 7, ["id"], top_n_rows=0)
+    got = sorted(tuple(r) for r in spread.collect())
+    assert got == top and len(got) == min(n, 2000)
+    assert spread.columns == ["id", "chi"]
+    frac = sampling.sample_fraction(df, 0.3, 7, ["id"], top_n_rows=0).collect()
+    assert len(frac) == 600 and len({r.id for r in frac}) == 600
+
+
 def test_resample_draws_with_replacement(spark):
     df = spark.createDataFrame([(i,) for i in range(50)], "id long")
     out = sampling.resample(df, 500, 9, ["id"]).collect()
