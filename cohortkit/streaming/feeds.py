@@ -10,9 +10,9 @@ committed is skipped, so no batch is applied twice.
   so the final table does not depend on arrival order or batch sizes.
 * ``run_late_arrivals``     - streaming aggregation per arrival day (state kept by
   Spark), upserted per day.
-* ``run_incidence_rates``   - keeps the current-version table and, after each batch,
-  recomputes the rates table from it and the static tables; a late version that
-  moves a person's event moves the count with it.
+* ``run_incidence_rates``   - keeps the current versions of the episodes that carry a
+  wanted code and, after each batch, recomputes the rates table from them; a late
+  version that moves a person's event moves the count with it.
 * ``run_tidy_waits``        - tidies each arriving file and adds its rows once; a file
   seen again adds nothing.
 """
@@ -81,7 +81,8 @@ def run_admission_current(spark: SparkSession, stream: DataFrame, table_path: st
     table = current_table(spark, table_path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(cohort.current_admissions(batch), batch_id=f"epoch-{epoch}")
+        # the merge keeps the newest version per episode id, within the batch as well
+        table.merge(batch, batch_id=f"epoch-{epoch}")
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -116,22 +117,41 @@ def run_late_arrivals(spark: SparkSession, stream: DataFrame, table_path: str, c
     return query
 
 
+def _stored_once(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """``df`` written once under ``path`` (a restart reuses the stored copy) and read back."""
+    table = SnapshotTable(spark, path, df.schema)
+    table.replace(df, batch_id="static")
+    return table.read()
+
+
 def run_incidence_rates(spark: SparkSession, stream: DataFrame, static: dict[str, DataFrame],
                         folder: str, checkpoint: str, available_now: bool = True):
     """Keep the rates table current while admission versions arrive.
 
     ``static`` holds ``adm_diag``, ``death``, ``death_diag``, ``person`` and ``population``.
+    Whether an episode carries a wanted code depends on its id alone (codes are keyed
+    by episode id), so the stream keeps only the current versions of wanted episodes:
+    a batch is cut to them by a semi-join before its merge. The wanted ids, matching
+    deaths and person attributes come from the static tables and are stored once per
+    stream, so a batch costs its own size plus the cohort, never a pass over all
+    admissions or diagnosis codes.
     """
+    definition = cohort.case_definition(spark)
+    ids = _stored_once(spark, folder + "/wanted_ids",
+                       cohort.matching_code_ids(static["adm_diag"], definition, cohort.ADMISSION_POSITIONS)
+                       .withColumnRenamed("codes_id", "adm_code_id"))
+    deaths = _stored_once(spark, folder + "/matching_deaths",
+                          cohort.matching_deaths(static["death"], static["death_diag"], definition))
+    persons = _stored_once(spark, folder + "/persons", cohort.person_attributes(static["person"]))
     table = current_table(spark, folder + "/current")
     rates = SnapshotTable(spark, folder + "/rates", RATES_SCHEMA)
-    definition = cohort.case_definition(spark)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(cohort.current_admissions(batch), batch_id=f"epoch-{epoch}")
-        current = table.read()
-        r = cohort.rates_from_tables(current, static["adm_diag"], static["death"], static["death_diag"],
-                                     static["person"], static["population"], definition)
-        rates.replace(r, batch_id=f"epoch-{epoch}")
+        table.merge(batch.join(ids, "adm_code_id", "left_semi"), batch_id=f"epoch-{epoch}")
+        episodes = table.read().join(ids, "adm_code_id")
+        events = cohort.incident_events(cohort.index_admissions(episodes), deaths)
+        counts = cohort.stratified_counts(events, persons)
+        rates.replace(cohort.incidence_rates(counts, static["population"]), batch_id=f"epoch-{epoch}")
 
     return _run(stream, handle, checkpoint, available_now)
 

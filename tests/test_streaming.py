@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit.plans import cohort
@@ -116,3 +117,29 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert last.n_rows == len(want) and sum(last.bucket_rows) == len(want)
     # the same batch again changes nothing
     assert t.merge(spark.createDataFrame(second, schema), "b2") is False
+
+
+def test_stream_rates_match_batch_over_several_batches(spark, tmp_path, data_dir):
+    import os
+
+    from cohortkit import jobs
+    from cohortkit.sources.tables import Tables
+
+    root = os.path.join(data_dir, "odd")
+    t = Tables(spark, root)
+    landing = str(tmp_path / "landing")
+    # newest loads land first, so later batches bring older versions that must not win
+    adm = t.admission.withColumn("_part", F.dense_rank().over(Window.orderBy(F.col("loaded_at").desc())) % 3)
+    for k in range(3):
+        (adm.filter(F.col("_part") == k).drop("_part").coalesce(1)
+         .write.parquet(f"{landing}/part{k}"))
+    stream = (spark.readStream.schema(SCHEMAS["admission"]).option("maxFilesPerTrigger", 1)
+              .parquet(landing + "/*"))
+    static = {"adm_diag": t.adm_diag, "death": t.death, "death_diag": t.death_diag,
+              "person": t.person, "population": t.population}
+    folder = str(tmp_path / "rates")
+    feeds.run_incidence_rates(spark, stream, static, folder, str(tmp_path / "ck"))
+    got = feeds.SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).read()
+    assert len(feeds.SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).commits()) >= 2
+    want = jobs.incidence_rates(spark, root)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
