@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import SEX_LABELS, age_at, clean_code, label_levels
+from cohortkit.operators.joins import bounded_broadcast, stored_with_count
 from cohortkit.operators.rows import first_per_group, latest_per_key
 
 # Case definition of childhood leukaemia: ICD-10 codes C92.0-C92.5, C92.7 and C92.9.
@@ -109,11 +110,13 @@ def matching_episodes(admission: DataFrame, adm_diag: DataFrame, definition: Dat
     ``admission`` may hold several loaded versions per episode. It is first cut to the
     episodes having a wanted code (a semi-join on the episode id keeps or drops all
     versions of an episode together), and only then reduced to the newest version, so
-    the version window sorts the few matching rows rather than the whole table. When
-    the matching ids turn out small, adaptive execution broadcasts them and the cut
-    happens in the scan tasks, before any shuffle of the admissions.
+    the version window sorts the few matching rows rather than the whole table. The
+    matching ids are stored once and counted; under a fixed bound they are broadcast,
+    so the cut happens in the admission scan tasks, before any shuffle.
     """
-    ids = matching_code_ids(adm_diag, definition, positions).withColumnRenamed("codes_id", "adm_code_id")
+    ids, n_ids = stored_with_count(
+        matching_code_ids(adm_diag, definition, positions).withColumnRenamed("codes_id", "adm_code_id"))
+    ids = bounded_broadcast(ids, n_ids)
     wanted = admission.join(ids.select("adm_code_id"), "adm_code_id", "left_semi")
     return current_admissions(wanted).join(ids, "adm_code_id")
 
@@ -139,8 +142,10 @@ def matching_deaths(death: DataFrame, death_diag: DataFrame, definition: DataFra
     ``death_diag``: they share no number space with episode ids.
     """
     keys = definition_keys(definition)
-    ids = matching_code_ids(death_diag, definition).withColumnRenamed("codes_id", "death_code_id")
-    people = death.select("chi", "death_code_id").join(ids, "death_code_id").select(*keys, "chi").distinct()
+    ids, n_ids = stored_with_count(
+        matching_code_ids(death_diag, definition).withColumnRenamed("codes_id", "death_code_id"))
+    people = (death.select("chi", "death_code_id").join(bounded_broadcast(ids, n_ids), "death_code_id")
+              .select(*keys, "chi").distinct())
     return people.join(earliest_deaths(death), "chi")
 
 

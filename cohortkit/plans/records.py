@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import clean_code, code_fault
+from cohortkit.operators.joins import bounded_broadcast, stored_with_count
 from cohortkit.operators.numbering import conditional_row_number
 from cohortkit.operators.quantiles import exact_quantiles
 from cohortkit.plans.cohort import current_admissions, matching_code_ids, person_board
@@ -109,8 +110,9 @@ def death_cause_counts(death: DataFrame, death_diag: DataFrame) -> DataFrame:
 def matched_death_numbers(death: DataFrame, death_diag: DataFrame, definition: DataFrame) -> DataFrame:
     """Every person in ``death`` with earliest ``dod``, ``matched`` flag and consecutive
     ``case_no`` (by dod, then chi) for the matched ones."""
-    ids = matching_code_ids(death_diag, definition).withColumnRenamed("codes_id", "death_code_id")
-    hits = (death.select("chi", "death_code_id").join(ids, "death_code_id")
+    ids, n_ids = stored_with_count(
+        matching_code_ids(death_diag, definition).withColumnRenamed("codes_id", "death_code_id"))
+    hits = (death.select("chi", "death_code_id").join(bounded_broadcast(ids, n_ids), "death_code_id")
             .select("chi").distinct().withColumn("matched", F.lit(True)))
     people = (death.groupBy("chi").agg(F.min("dod").alias("dod"))
               .join(hits, "chi", "left").fillna(False, subset=["matched"]))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.joins import bounded_broadcast
 from cohortkit.plans import cohort, waits
 from cohortkit.sources.keyed import KeyedTable, SnapshotTable
 from cohortkit.sources.tables import SCHEMAS
@@ -117,11 +118,12 @@ def run_late_arrivals(spark: SparkSession, stream: DataFrame, table_path: str, c
     return query
 
 
-def _stored_once(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
-    """``df`` written once under ``path`` (a restart reuses the stored copy) and read back."""
+def _stored_once(spark: SparkSession, path: str, df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written once under ``path`` (a restart reuses the stored copy), read back,
+    with its row count."""
     table = SnapshotTable(spark, path, df.schema)
     table.replace(df, batch_id="static")
-    return table.read()
+    return table.read(), int(table.commits()[-1].n_rows)
 
 
 def run_incidence_rates(spark: SparkSession, stream: DataFrame, static: dict[str, DataFrame],
@@ -137,12 +139,14 @@ def run_incidence_rates(spark: SparkSession, stream: DataFrame, static: dict[str
     admissions or diagnosis codes.
     """
     definition = cohort.case_definition(spark)
-    ids = _stored_once(spark, folder + "/wanted_ids",
-                       cohort.matching_code_ids(static["adm_diag"], definition, cohort.ADMISSION_POSITIONS)
-                       .withColumnRenamed("codes_id", "adm_code_id"))
-    deaths = _stored_once(spark, folder + "/matching_deaths",
-                          cohort.matching_deaths(static["death"], static["death_diag"], definition))
-    persons = _stored_once(spark, folder + "/persons", cohort.person_attributes(static["person"]))
+    ids, n_ids = _stored_once(spark, folder + "/wanted_ids",
+                              cohort.matching_code_ids(static["adm_diag"], definition,
+                                                       cohort.ADMISSION_POSITIONS)
+                              .withColumnRenamed("codes_id", "adm_code_id"))
+    ids = bounded_broadcast(ids, n_ids)
+    deaths, _ = _stored_once(spark, folder + "/matching_deaths",
+                             cohort.matching_deaths(static["death"], static["death_diag"], definition))
+    persons, _ = _stored_once(spark, folder + "/persons", cohort.person_attributes(static["person"]))
     table = current_table(spark, folder + "/current")
     rates = SnapshotTable(spark, folder + "/rates", RATES_SCHEMA)
 
