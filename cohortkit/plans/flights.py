@@ -2,9 +2,9 @@
 rescaling, centring, column summaries and a least-squares line per carrier.
 
 Whole-table statistics (bounds for rescaling) are a one-row aggregate broadcast
-back; per-carrier means are an aggregate joined back rather than a window, so a
-carrier holding a third of the flights is combined map-side instead of landing in
-one window task.
+back; per-carrier means are an aggregate joined back (by broadcast under a row bound)
+rather than a window, so a carrier holding a third of the flights is combined
+map-side instead of landing in one window task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.glm import GlmSpec, fit_glm
+from cohortkit.operators.joins import bounded_broadcast, stored_with_count
 from cohortkit.operators.quantiles import box_stats, column_summary, trimmed_mean
 
 DELAYS = ["dep_delay", "arr_delay"]
@@ -59,9 +60,15 @@ def delay_rescaled(flight: DataFrame) -> DataFrame:
 
 
 def center_by_group(df: DataFrame, by, columns, keep=()) -> DataFrame:
-    """Subtract each group's mean (of non-null values) from ``columns``."""
-    means = df.groupBy(*by).agg(*[F.avg(c).alias(f"_m_{c}") for c in columns])
-    j = df.join(means, list(by))
+    """Subtract each group's mean (of non-null values) from ``columns``.
+
+    The means table has one row per group; it is stored and counted, and broadcast
+    when under the row bound, so the rows are centred in their scan tasks and a hot
+    group never meets a shuffle.
+    """
+    means, n_groups = stored_with_count(
+        df.groupBy(*by).agg(*[F.avg(c).alias(f"_m_{c}") for c in columns]))
+    j = df.join(bounded_broadcast(means, n_groups), list(by))
     return j.select(*keep, *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in columns])
 
 
