@@ -132,7 +132,7 @@ def event_source_share(spark: SparkSession, root: str) -> DataFrame:
 def stratified_counts(spark: SparkSession, root: str) -> DataFrame:
     """Incident childhood cases by board, age, sex and year."""
     t = Tables(spark, root)
-    return cohort.stratified_counts(_events(spark, t), cohort.person_attributes(t.person))
+    return cohort.stratified_counts_from_tables(_events(spark, t), t.person)
 
 
 def incidence_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,17 @@ def earliest_deaths(death: DataFrame) -> DataFrame:
     return death.groupBy("chi").agg(F.min("dod").alias("dod"))
 
 
+def for_persons(table: DataFrame, persons: DataFrame, n_rows: int) -> DataFrame:
+    """Rows of ``table`` whose ``chi`` occurs in ``persons``, a table of at most ``n_rows`` rows.
+
+    Per-person summaries (attributes, earliest death) depend only on that person's own
+    rows, so a large table can be cut to a cohort's persons before it is aggregated.
+    Under the broadcast bound the cut happens in the scan tasks, and only cohort rows
+    reach a shuffle.
+    """
+    return table.join(bounded_broadcast(persons.select("chi").distinct(), n_rows), "chi", "left_semi")
+
+
 # ---------------------------------------------------------------- matching
 
 def matching_code_ids(diag: DataFrame, definition: DataFrame,
@@ -144,9 +155,10 @@ def matching_deaths(death: DataFrame, death_diag: DataFrame, definition: DataFra
     keys = definition_keys(definition)
     ids, n_ids = stored_with_count(
         matching_code_ids(death_diag, definition).withColumnRenamed("codes_id", "death_code_id"))
-    people = (death.select("chi", "death_code_id").join(bounded_broadcast(ids, n_ids), "death_code_id")
-              .select(*keys, "chi").distinct())
-    return people.join(earliest_deaths(death), "chi")
+    people, n_people = stored_with_count(
+        death.select("chi", "death_code_id").join(bounded_broadcast(ids, n_ids), "death_code_id")
+        .select(*keys, "chi").distinct())
+    return people.join(earliest_deaths(for_persons(death, people, n_people)), "chi")
 
 
 def incident_events(index_adm: DataFrame, deaths: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -182,6 +194,18 @@ def cohort_events(admission: DataFrame, adm_diag: DataFrame, death: DataFrame,
 
 # ---------------------------------------------------------------- counts and rates
 
+def stratified_counts_from_tables(events: DataFrame, person: DataFrame, keys: Sequence[str] = (),
+                                  **limits) -> DataFrame:
+    """``stratified_counts`` with person attributes taken from the raw person table.
+
+    The events (one row per case) are stored and counted, and the person table is cut
+    to the cases' persons before its per-person aggregation.
+    """
+    events, n_events = stored_with_count(events.select(*keys, "chi", "do_event"))
+    persons = person_attributes(for_persons(person, events, n_events))
+    return stratified_counts(events, persons, keys, **limits)
+
+
 def stratified_counts(events: DataFrame, persons: DataFrame, keys: Sequence[str] = (),
                       max_age: int = MAX_AGE, min_year: int = MIN_YEAR,
                       age_method: str = "round") -> DataFrame:
@@ -250,7 +274,7 @@ def rates_from_tables(admission: DataFrame, adm_diag: DataFrame, death: DataFram
     """The whole incidence pipeline from raw tables to the rates table."""
     keys = definition_keys(definition)
     events = cohort_events(admission, adm_diag, death, death_diag, definition, positions)
-    counts = stratified_counts(events, person_attributes(person), keys)
+    counts = stratified_counts_from_tables(events, person, keys)
     return incidence_rates(counts, population, keys, include_zero=include_zero)
 
 
@@ -264,10 +288,18 @@ def event_source_share(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 # ---------------------------------------------------------------- case fatality
 
 def fatality_flags(index_adm: DataFrame, death: DataFrame, keys: Sequence[str] = (),
-                   within_days: int = 30, min_days: int | None = None) -> DataFrame:
+                   within_days: int = 30, min_days: int | None = None,
+                   n_index: int | None = None) -> DataFrame:
     """Index admissions with ``death_30_day``: 1 when the earliest death from any cause
-    falls at most ``within_days`` after discharge (no lower bound unless ``min_days``)."""
-    d = index_adm.select(*keys, "chi", "dodis").join(earliest_deaths(death), "chi", "left")
+    falls at most ``within_days`` after discharge (no lower bound unless ``min_days``).
+
+    The index admissions are stored and counted (unless ``n_index`` says they already
+    are), and deaths are cut to their persons before the earliest death is taken.
+    """
+    idx = index_adm.select(*keys, "chi", "dodis")
+    if n_index is None:
+        idx, n_index = stored_with_count(idx)
+    d = idx.join(earliest_deaths(for_persons(death, idx, n_index)), "chi", "left")
     gap = F.datediff("dod", "dodis")
     cond = F.col("dod").isNotNull() & F.col("dodis").isNotNull() & (gap <= within_days)
     if min_days is not None:
@@ -306,6 +338,8 @@ def fatality_groups_from_tables(admission: DataFrame, adm_diag: DataFrame, death
     """Board-and-sex fatality table from raw tables under a case definition."""
     keys = definition_keys(definition)
     episodes = matching_episodes(admission, adm_diag, definition, positions)
-    flags = fatality_flags(index_admissions(episodes, keys), death, keys)
-    return case_fatality_by_group(flags, person_attributes(person, ("sex", "hb")), keys)
+    idx, n_index = stored_with_count(index_admissions(episodes, keys).select(*keys, "chi", "dodis"))
+    flags = fatality_flags(idx, death, keys, n_index=n_index)
+    persons = person_attributes(for_persons(person, idx, n_index), ("sex", "hb"))
+    return case_fatality_by_group(flags, persons, keys)
 
