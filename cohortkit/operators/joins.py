@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from cohortkit.session import checkpoint_dir
 
 # Key sets up to this many rows are broadcast: a few tens of bytes per row, so the
-# hashed copy each executor holds stays near 100 MB at the bound.
+# hashed copy each executor holds stays near 100 MB at the bound. A session can set
+# its own bound with the setting named by BROADCAST_ROWS_CONF.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_CONF = "cohortkit.broadcast.rows"
 
 
 def stored_with_count(df: DataFrame) -> tuple[DataFrame, int]:
@@ -29,6 +31,14 @@ def stored_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def bounded_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is at most ``max_rows``."""
+def broadcast_rows(spark) -> int:
+    """The session's broadcast bound in rows (``cohortkit.broadcast.rows``, else the default)."""
+    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)))
+
+
+def bounded_broadcast(df: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is at most ``max_rows``
+    (default: the session's bound)."""
+    if max_rows is None:
+        max_rows = broadcast_rows(df.sparkSession)
     return F.broadcast(df) if rows <= max_rows else df

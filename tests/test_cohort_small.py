@@ -111,3 +111,24 @@ def test_pool_boards_recomputes_rate(spark, tables):
     pooled = cohort_models.pool_boards(rates, "Lothian")
     labels = {r.hb for r in pooled.collect()}
     assert labels == {"Lothian", "Rest of Scotland"}
+
+
+def test_cohort_jobs_agree_above_the_broadcast_bound(spark, data_dir):
+    # with a bound of 0 rows every cohort-sized table is joined by shuffle instead of
+    # broadcast; the results must not change
+    import os
+
+    from cohortkit import jobs
+    from cohortkit.operators.joins import BROADCAST_ROWS_CONF
+
+    root = os.path.join(data_dir, "odd")
+    names = ["incidence_rates", "case_fatality_by_group", "match_deaths", "matched_death_numbers",
+             "delay_centered", "case_fatality"]
+    want = {n: sorted(tuple(r) for r in getattr(jobs, n)(spark, root).collect()) for n in names}
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    try:
+        for n in names:
+            df = getattr(jobs, n)(spark, root)
+            assert sorted(tuple(r) for r in df.collect()) == want[n], n
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
