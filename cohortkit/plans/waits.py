@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cohortkit.functions.columns import parse_number, strip_ws, whole_number_text
 from cohortkit.operators.glm import INTERCEPT, GlmFit, GlmSpec, fit_glm
+from cohortkit.operators.joins import bounded_broadcast, stored_with_count
 from cohortkit.sources.text_csv import split_fields, unquote
 
 TIDY_KEYS = ["site", "year", "age", "sex", "region"]
@@ -46,7 +47,10 @@ def tidy_waits(lines: DataFrame) -> DataFrame:
     """One row per body line and region column: site, year, age, sex, region, q50, q25, q75."""
     body = (lines.filter((F.col("line_no") > 1) & (strip_ws("line") != ""))
             .select("file", "line_no", F.transform(split_fields("line"), unquote).alias("fields")))
-    j = body.join(headers(lines), "file")
+    # one header row per file: stored, counted and broadcast under the row bound, so
+    # body lines are tidied where they are read and a large file is never one task
+    heads, n_files = stored_with_count(headers(lines))
+    j = body.join(bounded_broadcast(heads, n_files), "file")
     cells = F.transform(
         F.slice("names", 2, F.greatest(F.size("names") - 1, F.lit(0))),
         lambda n, i: F.struct(n.alias("region"), F.try_element_at(F.col("fields"), (i + 2).cast("int")).alias("cell")))

@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import bounded_broadcast, stored_with_count
+
 # A comma outside double quotes: followed by an even number of quote characters.
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -58,5 +60,9 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # one row per split: stored, counted and broadcast under the row bound, so lines
+    # are numbered where they are read, with no shuffle of the text
+    splits, n_splits = stored_with_count(splits)
     line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + 1
-    return raw.join(splits, ["file", "_block"]).select("file", line_no.cast("int").alias("line_no"), "line")
+    return (raw.join(bounded_broadcast(splits, n_splits), ["file", "_block"])
+            .select("file", line_no.cast("int").alias("line_no"), "line"))
