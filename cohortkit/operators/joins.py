@@ -5,17 +5,19 @@ that set is small, broadcasting it cuts the large table inside its scan tasks, b
 any shuffle. Adaptive execution alone switches to a broadcast only after both sides
 of the join have been shuffled, which at scale means moving the whole large table to
 keep a small part of it. So the key set is stored once (a checkpoint under the
-session's checkpoint folder, which also cuts its lineage), its row count is checked
+session's checkpoint folder, which also cuts its lineage; cached when the session
+names no such folder), its row count is checked
 against a fixed bound, and it is broadcast only under that bound; above it the join
 stays a shuffle join, planned as usual.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.session import checkpoint_dir
+from cohortkit.session import has_checkpoint_dir
 
 # Key sets up to this many rows are broadcast: a few tens of bytes per row, so the
 # hashed copy each executor holds stays near 100 MB at the bound. A session can set
@@ -25,9 +27,15 @@ BROADCAST_ROWS_CONF = "cohortkit.broadcast.rows"
 
 
 def stored_with_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """``df`` written once to the checkpoint folder, and its row count."""
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    """``df`` written once to the checkpoint folder, and its row count.
+
+    Without a configured checkpoint folder the rows are cached instead (memory, then
+    local disk); a lost executor's part is then recomputed from the lineage.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        stored = df.checkpoint(eager=True)
+    else:
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     return stored, stored.count()
 
 

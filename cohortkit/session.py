@@ -28,6 +28,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether this session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for written tables: ``cohortkit.output.dir`` or ``<checkpoint dir>/cohortkit``."""
     path = spark.conf.get(OUTPUT_CONF, None)

@@ -170,3 +170,23 @@ def test_large_data_settings_apply(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+
+
+def test_stored_with_count_and_bounded_broadcast(spark, monkeypatch):
+    from cohortkit.operators import joins
+
+    df = spark.createDataFrame([(i % 5, f"k{i}") for i in range(50)], "g int, k string")
+    stored, n = joins.stored_with_count(df.filter("g < 3"))
+    assert n == 30 and sorted(tuple(r) for r in stored.collect()) == sorted(
+        tuple(r) for r in df.filter("g < 3").collect())
+    # without a checkpoint folder the rows are cached instead
+    monkeypatch.setattr(joins, "has_checkpoint_dir", lambda s: False)
+    cached, m = joins.stored_with_count(df.filter("g >= 3"))
+    assert m == 20 and cached.storageLevel.useMemory
+    cached.unpersist()
+    small = spark.createDataFrame([(1,)], "g int")
+    under = df.join(joins.bounded_broadcast(small, 1, max_rows=1), "g")
+    over = df.join(joins.bounded_broadcast(small, 2, max_rows=1), "g")
+    assert "broadcast" in under._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in over._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(tuple(r) for r in under.collect()) == sorted(tuple(r) for r in over.collect())
