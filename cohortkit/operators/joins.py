@@ -32,10 +32,14 @@ def stored_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     Without a configured checkpoint folder the rows are cached instead (memory, then
     local disk); a lost executor's part is then recomputed from the lineage.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        stored = df.checkpoint(eager=True)
-    else:
+    if not has_checkpoint_dir(df.sparkSession):
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        return stored, stored.count()
+    # writing a checkpoint is a second job over the rows; caching them first keeps
+    # that job from computing the whole plan again
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
     return stored, stored.count()
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,10 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
               .withColumn("_local", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    # cached first, so writing the checkpoint does not sort the rows a second time
+    cached = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = cached.checkpoint(eager=True)
+    cached.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
