@@ -51,9 +51,9 @@ def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str], total: int |
     total = df.count() if total is None else int(total)
     if n >= total:
         return df
-    # The count of rows with hash below t is Binomial(total, t). Start t a few
-    # standard deviations above n / total so the first pass almost always keeps at
-    # least n rows; if not, widen t and try again.
+    # The count of rows with hash below t is Binomial(total, t). Start t about
+    # _SLACK_SD standard deviations (sqrt(n)) above n / total, so the first pass keeps
+    # at least n rows with near certainty; if it does not, widen t and try again.
     t = (n + _SLACK_SD * math.sqrt(n) + 16) / total
     while True:
         cand = withu.filter(F.col("_u") < F.lit(min(t, 1.0)))
