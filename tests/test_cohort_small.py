@@ -132,3 +132,26 @@ def test_cohort_jobs_agree_above_the_broadcast_bound(spark, data_dir):
             assert sorted(tuple(r) for r in df.collect()) == want[n], n
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
+def test_person_cut_gives_the_same_attributes_with_a_hot_person(spark):
+    # made-up persons: "hot" holds a third of all rows; "mixed" disagrees on sex,
+    # "blank" has no board, "other" is not in the cohort
+    rows = [("hot", D(2001, 1, 1), 0, "Fife")] * 60
+    rows += [("mixed", D(2002, 2, 2), 0, "Lothian"), ("mixed", D(2002, 2, 2), 1, "Lothian"),
+             ("blank", D(2003, 3, 3), 1, None)]
+    rows += [(f"p{i}", D(2000, 1, 1 + i % 28), i % 2, "Fife") for i in range(117)]
+    rows += [("other", D(1999, 9, 9), 1, "Fife")]
+    person = spark.createDataFrame(rows, "chi string, dob date, sex int, hb string")
+    cohort_rows = [("hot",), ("mixed",), ("blank",)] + [(f"p{i}",) for i in range(0, 117, 3)]
+    members = spark.createDataFrame(cohort_rows, "chi string")
+    everyone = cohort.person_attributes(person).join(members, "chi", "left_semi")
+    for bound in ("0", "1000"):
+        spark.conf.set("cohortkit.broadcast.rows", bound)
+        try:
+            cut = cohort.person_attributes(cohort.for_persons(person, members, len(cohort_rows)))
+            assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in everyone.collect())
+        finally:
+            spark.conf.unset("cohortkit.broadcast.rows")
+    got = {r.chi for r in everyone.collect()}
+    assert "hot" in got and "mixed" not in got and "blank" not in got and "other" not in got
