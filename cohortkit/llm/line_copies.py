@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import counted, stored
 from cohortkit.llm.text_arrays import TextArrays, chunks, mix
 
 #: Shorter lines repeat by chance and stay.
@@ -116,7 +116,7 @@ def _near_earlier(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places (``id``, ``line``) of first lines that are one edit away from an earlier one."""
     halves = firsts.select("at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    alike = halves.join(shared, "half", "left_semi").select("at").distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines"))
+    alike = counted(halves.join(shared, "half", "left_semi").select("at").distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines")), "alike_lines")
     words = stored(texts.join(alike, "id").mapInArrow(_line_words, "id long, line int, words array<long>").distinct(), "similar_lines")
 
     at = F.struct("id", "line").alias("at")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import counted
 from cohortkit.llm.text_arrays import mix
 
 #: Words in a block, and slots in an output shard.
@@ -154,6 +155,7 @@ def mix_sources(docs: DataFrame, sources: DataFrame, id_column: str = "doc_id",
     parts = placed.groupBy("_of", "_part").agg(F.sum("_size").alias("size"))
     earlier = Window.partitionBy("_of").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("_of").alias("of"), F.col("_part").alias("part"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    parts = counted(parts, "source_parts")  # one row for each source and part
     inside = Window.partitionBy("_of", "_part").orderBy(id_column, F.xxhash64(text_column)).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("_start", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     placed = (placed.join(parts, placed["_of"].eqNullSafe(parts["of"]) & (placed["_part"] == parts["part"]))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import counted, stored
 from cohortkit.llm.text_arrays import TextArrays, chunks, mix
 
 BINS = 128
@@ -88,7 +88,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     hubs = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     pairs = stored(buckets.join(hubs, "key").where("id > hub").select("hub", "id").distinct(), "star_pairs")
 
-    paired = pairs.select("id").union(pairs.select("hub")).distinct()
+    paired = counted(pairs.select("id").union(pairs.select("hub")).distinct(), "paired_ids")
     sets = stored(docs.join(paired, "id", "left_semi").mapInArrow(_set_builder(width), "id long, n long, shingles array<long>"),
                   "shingle_sets")
     joined = connected_components(_confirmed(pairs, sets, percent))

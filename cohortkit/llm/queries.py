@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import archives, cleaning, languages, line_copies, mixing, near_copies, pieces, toxicity, url_filters, vectors
-from cohortkit.llm.storage import table
+from cohortkit.llm.storage import counted, table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Site rules for the crawl: all of net/ is out but for English pages, and so on.
@@ -98,7 +98,7 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """A toxicity model of the labelled documents not held out."""
-    labels = table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
+    labels = counted(table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null"), "toxic_labels")
     docs = table(spark, root, "documents").select("doc_id", "text").where(~_held_out())
     return toxicity.train(docs.join(labels, "doc_id"))
 

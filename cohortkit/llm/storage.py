@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.operators.joins import bounded_broadcast
 from cohortkit.session import run_folder
 
 
@@ -18,6 +19,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored and counted, for a join with texts: up to the session's bound of rows it is
+    sent to all executors, so that the texts are not shuffled; beyond it the join shuffles."""
+    df = stored(df, name)
+    return bounded_broadcast(df, df.count())
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")

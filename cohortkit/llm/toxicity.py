@@ -25,7 +25,7 @@ BEGINNINGS = (4, 5)
 #: Terms that the machine keeps at most: those whose share of texts differs most surely.
 TERMS = 1024
 #: Standard errors by which a term's shares must differ.
-LEAST_SURE = 5.0
+LEAST_SURE = 4.5
 #: Labelled texts that the machine is fitted on. Term counts cover all labelled texts.
 FIT_ROWS = 20_000
 
@@ -49,7 +49,7 @@ class ToxicityModel:
 
 def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of every word and word beginning, repeats included."""
-    arrays = TextArrays(texts)
+    arrays = TextArrays([(t or "").lower() for t in texts])  # words shouted with accents, too
     text = np.repeat(np.arange(len(texts)), np.diff(arrays.first_word))
     arrays.trim_marks()
     hashes = [arrays.hashes(), *(mix(arrays.hashes(k) + np.uint64(k)) for k in BEGINNINGS)]
