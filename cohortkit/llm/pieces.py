@@ -14,6 +14,7 @@ step, the ids equal those of merging, and prefixes can still be shared.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from cohortkit.llm.text_arrays import chunks
 UNIGRAM, BYTE_PAIRS = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 #: Words and pairs of pieces remembered by a Python worker; past this, it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: What a character without a piece costs a unigram path, below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 #: Spaces with the characters after them, spaces at a line's end, or a line break.
@@ -62,6 +63,9 @@ class PieceCoder:
             raise ValueError("a piece of this model reaches over the limits of words")
         self.byte_ids = [byte_ids[b] for b in range(256)]
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # length of the longest piece with this end of two characters
+        for text in self.ids:
+            self.reach[text[-2:]] = max(len(text), self.reach.get(text[-2:], 0))
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.words: dict[str, bytes] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
@@ -105,7 +109,7 @@ class PieceCoder:
             piece = word[starts[end]:end]
             ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in reversed(piece.encode())]
             end = starts[end]
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def _best_score(self, word: str, end: int, states: list) -> tuple[int, float]:
         best, score = end - 1, states[end - 1] + self.scores.get(word[end - 1:end], self.unknown)
@@ -116,20 +120,20 @@ class PieceCoder:
 
     def _merge_consistent(self, word: str, end: int, states: list) -> tuple[int, str]:
         """The one last piece of ``word[:end]`` that merging leaves; a state is that piece."""
-        for start in range(max(0, end - self.longest), end - 1):
+        reach = self.reach.get(word[max(0, end - 2):end], 0)
+        for start in range(max(0, end - reach), end - 1):
             piece = word[start:end]
-            if piece in self.ids and self._stay_apart(states[start], piece):
-                return start, piece
+            if piece in self.ids:
+                apart = self.neighbours.get((states[start], piece))
+                if self._stay_apart(states[start], piece) if apart is None else apart:
+                    return start, piece
         return end - 1, word[end - 1:end]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` ends with exactly these two pieces."""
-        found = self.neighbours.get((left, right))
-        if found is None:
-            if len(self.neighbours) > REMEMBERED:
-                self.neighbours = {}
-            found = self._merged(left + right) == ([left, right] if left else [right])
-            self.neighbours[left, right] = found
+        if len(self.neighbours) > REMEMBERED:
+            self.neighbours = {}
+        found = self.neighbours[left, right] = self._merged(left + right) == ([left, right] if left else [right])
         return found
 
     def _merged(self, text: str) -> list[str]:

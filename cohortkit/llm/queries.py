@@ -27,10 +27,10 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
     variable TOKENIZER_DIR names.
     """
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    docs = table(spark, root, "documents").select("doc_id", "text")
-    decoded = pieces.decode_ids(pieces.encode_texts(docs, model), model)
+    docs = table(spark, root, "documents").select("doc_id", "text", F.sha1(F.col("text").cast("binary")).alias("digest"))
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, model).drop("text"), model)
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+                          F.sha1(F.col("decoded").cast("binary")).eqNullSafe(F.col("digest")).alias("restored"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
