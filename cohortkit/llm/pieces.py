@@ -27,8 +27,8 @@ from cohortkit.llm.text_arrays import chunks
 
 UNIGRAM, BYTE_PAIRS = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-#: Words and pairs of pieces remembered by a Python worker; past this, it starts anew.
-REMEMBERED = 300_000
+#: Words and pairs of pieces remembered by a Python worker; past this, it keeps the words of the texts at hand.
+REMEMBERED = 500_000
 #: What a character without a piece costs a unigram path, below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 #: Spaces with the characters after them, spaces at a line's end, or a line break.
@@ -75,8 +75,7 @@ class PieceCoder:
         split = [WORDS.findall(self.prefix + t) if t else [] for t in texts]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words = {}
-            new = set().union(*split)
+            self.words = {w: self.words[w] for w in set().union(*split).difference(new)}
         self._learn(sorted(new))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
