@@ -26,7 +26,7 @@ def clean_code(c: str | Column) -> Column:
 
 
 # Canonical diagnosis code: a capital letter, two digits, optionally a dot and one digit.
-CANONICAL_CODE = r"^[A-Z][0-9]{2}(\.[0-9])?$"
+CANONICAL_CODE = r"^[A-Z][0-9]{2}(\.[0-9])?\z"
 
 
 def code_fault(c: str | Column) -> Column:
@@ -35,7 +35,7 @@ def code_fault(c: str | Column) -> Column:
     return (F.when(c.rlike(CANONICAL_CODE), F.lit(None).cast("string"))
             .when(c.rlike(r"^\s|\s$"), F.lit("space"))
             .when(F.upper(c).rlike(CANONICAL_CODE), F.lit("case"))
-            .when(c.rlike(r"^[A-Za-z][0-9]{3}$"), F.lit("no_dot"))
+            .when(c.rlike(r"^[A-Za-z][0-9]{3}\z"), F.lit("no_dot"))
             .otherwise(F.lit("other")))
 
 
@@ -88,24 +88,3 @@ def whole_number_text(c: str | Column) -> Column:
     """Number as text, whole numbers without decimals (1.0 -> '1', 2.5 -> '2.5')."""
     c = _col(c)
     return F.when(c == F.floor(c), c.cast("long").cast("string")).otherwise(c.cast("string"))
-
-
-def fill_missing(a: str | Column, b: str | Column) -> Column:
-    """First non-missing value."""
-    return F.coalesce(_col(a), _col(b))
-
-
-def if_else(cond: Column, yes: Column, no: Column) -> Column:
-    """Conditional where a missing condition gives a missing value (R's ``if_else``)."""
-    return F.when(cond, yes).when(~cond, no)
-
-
-def is_in(c: str | Column, values) -> Column:
-    """Membership that is false, not null, for a missing value (R's ``%in%``)."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
-
-
-def clip_lower(c: str | Column, lo, skip_nulls: bool = False) -> Column:
-    """Element-wise maximum with ``lo``; null stays null unless ``skip_nulls``."""
-    g = F.greatest(_col(c), F.lit(lo))
-    return g if skip_nulls else F.when(_col(c).isNotNull(), g)

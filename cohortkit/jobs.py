@@ -54,17 +54,20 @@ def _fatality_groups(spark, t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest and registries
 
-def admission_current(spark: SparkSession, root: str) -> DataFrame:
+def admission_current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the admission feed into a table keyed by episode id (newest load wins);
-    rows discharged before admission go to a quarantine table."""
+    rows discharged before admission go to a quarantine table.
+
+    With the ``folder`` of an earlier run, the feed is merged into that run's table; rows
+    that it has already change nothing."""
     from cohortkit.sources.keyed import KeyedTable
     t = Tables(spark, root)
     valid, quarantine = records.split_invalid_admissions(t.admission)
-    folder = session.run_folder(spark, "admission_current")
-    sinks.write_parquet(quarantine, folder + "/quarantine")
+    folder, run = folder or session.run_folder(spark, "admission_current"), session.new_run_id()
+    sinks.write_parquet(quarantine, f"{folder}/quarantine/run={run}")
     table = KeyedTable(spark, folder + "/current", "adm_code_id", "loaded_at", SCHEMAS["admission"])
     # the merge keeps the newest version of each episode id (copies tie harmlessly)
-    table.merge(valid, batch_id="full:" + root)
+    table.merge(valid, batch_id=run)
     return table.read().select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn",
                                "loaded_at")
 
@@ -452,7 +455,7 @@ def publish_wide(spark: SparkSession, root: str) -> DataFrame:
     """Tidy waits packed back into wide CSV files, one folder per site and year."""
     from cohortkit.plans import waits
     wide = waits.publish_wide(_tidy(spark, root)).persist()
-    sinks.write_csv(wide, session.run_folder(spark, "publish_wide"), partition_by=["site", "year"])
+    sinks.write_csv(wide.repartition("site", "year"), session.run_folder(spark, "publish_wide"), partition_by=["site", "year"])
     return wide
 
 
@@ -514,51 +517,50 @@ def delay_linear_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _stream_folder(spark, name):
-    return session.run_folder(spark, name)
-
+# Each stream keeps its table and checkpoint in ``folder``. Called again with the same
+# folder it goes on where it stopped; without one it starts anew in a fresh folder.
 
-def stream_admission_current(spark: SparkSession, root: str) -> DataFrame:
+def stream_admission_current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The admission feed streamed into the current-version table until caught up."""
     from cohortkit.streaming import feeds
-    folder = _stream_folder(spark, "stream_admission_current")
-    feeds.run_admission_current(spark, feeds.file_stream(spark, root, "admission", "admission.parquet"),
+    folder = folder or session.run_folder(spark, "stream_admission_current")
+    feeds.run_admission_current(spark, feeds.table_stream(spark, root, "admission"),
                                 folder + "/current", folder + "/checkpoint")
     return feeds.current_table(spark, folder + "/current").read() \
         .select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn", "loaded_at")
 
 
-def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Arrival-day latency counts of the admission feed, maintained as a stream."""
     from cohortkit.sources.keyed import KeyedTable
     from cohortkit.streaming import feeds
-    folder = _stream_folder(spark, "stream_late_arrivals")
-    feeds.run_late_arrivals(spark, feeds.file_stream(spark, root, "admission", "admission.parquet"),
+    folder = folder or session.run_folder(spark, "stream_late_arrivals")
+    feeds.run_late_arrivals(spark, feeds.table_stream(spark, root, "admission"),
                             folder + "/table", folder + "/checkpoint")
     return KeyedTable(spark, folder + "/table", "load_date", "_epoch", feeds.LATE_SCHEMA).read() \
         .drop("_epoch")
 
 
-def stream_incidence_rates(spark: SparkSession, root: str) -> DataFrame:
+def stream_incidence_rates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The incidence rate table kept current while admission versions stream in."""
     from cohortkit.sources.keyed import SnapshotTable
     from cohortkit.streaming import feeds
     t = Tables(spark, root)
-    folder = _stream_folder(spark, "stream_incidence_rates")
+    folder = folder or session.run_folder(spark, "stream_incidence_rates")
     static = {"adm_diag": t.adm_diag, "death": t.death, "death_diag": t.death_diag,
               "person": t.person, "population": t.population}
-    feeds.run_incidence_rates(spark, feeds.file_stream(spark, root, "admission", "admission.parquet"),
+    feeds.run_incidence_rates(spark, feeds.table_stream(spark, root, "admission"),
                               static, folder, folder + "/checkpoint")
     return SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).read()
 
 
-def stream_tidy_waits(spark: SparkSession, root: str) -> DataFrame:
+def stream_tidy_waits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Waiting-time extract files tidied as they land, each file's rows added once."""
     from cohortkit.sources.keyed import KeyedTable
     from cohortkit.plans import waits
     from cohortkit.streaming import feeds
-    folder = _stream_folder(spark, "stream_tidy_waits")
-    feeds.run_tidy_waits(spark, feeds.file_stream(spark, root, "wait_files", "wait_files.parquet"),
+    folder = folder or session.run_folder(spark, "stream_tidy_waits")
+    feeds.run_tidy_waits(spark, feeds.table_stream(spark, root, "wait_files"),
                          folder + "/table", folder + "/checkpoint")
     return KeyedTable(spark, folder + "/table", waits.TIDY_KEYS, "_seen", feeds.TIDY_SCHEMA).read() \
         .drop("_seen")

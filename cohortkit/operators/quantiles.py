@@ -74,14 +74,19 @@ def trimmed_mean(df: DataFrame, keys: Sequence[str], value: str, trim: float = 0
     freq = value_frequencies(df, keys, value)
     if trim >= 0.5:
         q = quantiles_from_frequencies(freq, keys, value, {"trimmed_mean": 0.5})
-        n = freq.groupBy(*keys).agg(F.sum("_c").alias("n"))
-        return n.join(q, list(keys)).select(*keys, "n", "trimmed_mean")
+        return _with_empty_groups(df, q, keys, value)
     g = F.floor(F.col("_n") * F.lit(float(trim)))
     first, last = g + 1, F.col("_n") - g
     kept = F.greatest(F.lit(0), F.least(F.col("_end"), last) - F.greatest(F.col("_start"), first) + 1)
-    return (freq.groupBy(*keys)
-            .agg(F.sum("_c").alias("n"),
-                 (F.sum(kept * F.col(value)) / F.sum(kept)).alias("trimmed_mean")))
+    means = freq.groupBy(*keys).agg((F.sum(kept * F.col(value)) / F.sum(kept)).alias("trimmed_mean"))
+    return _with_empty_groups(df, means, keys, value)
+
+
+def _with_empty_groups(df: DataFrame, means: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``means`` with every group of ``df`` and its number of values, groups without any included."""
+    counts = df.groupBy(*keys).agg(F.count(value).alias("n")).alias("c")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
+    return counts.join(means.alias("m"), same, "left").select(*[f"c.{k}" for k in keys], "n", "trimmed_mean")
 
 
 def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

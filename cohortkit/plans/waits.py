@@ -34,7 +34,7 @@ def file_site(file: str | F.Column = "file") -> F.Column:
 def file_year(file: str | F.Column = "file") -> F.Column:
     """The four digits after 'yr' in a file name."""
     c = F.col(file) if isinstance(file, str) else file
-    return F.regexp_extract(c, r"yr([0-9]{4})", 1).cast("int")
+    return F.regexp_extract(c, r"yr([0-9]{4})", 1).try_cast("int")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -173,8 +173,12 @@ def packed_cell(q50: str = "q50", q25: str = "q25", q75: str = "q75") -> F.Colum
     return F.when(parts[0].isNull() | parts[1].isNull() | parts[2].isNull(), F.lit("NA")).otherwise(text)
 
 
-def publish_wide(tidy: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
-    """Back to one wide row per site, year and age_sex with a packed cell per region."""
+def publish_wide(tidy: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
+    """Back to one wide row per site, year and age_sex with a packed cell per region: by
+    default the usual regions, then any other that the data hold."""
+    if regions is None:
+        found = [r.region for r in tidy.select("region").where("region is not null").distinct().collect()]
+        regions = REGIONS + sorted(set(found) - set(REGIONS))
     t = tidy.withColumn("age_sex", F.concat_ws("_", "age", "sex")).withColumn("_cell", packed_cell())
     g = t.groupBy("site", "year", "age_sex").agg(
         *[F.max(F.when(F.col("region") == r, F.col("_cell"))).alias(r) for r in regions])

@@ -135,7 +135,7 @@ class KeyedTable:
         (merged.sortWithinPartitions("_b", *self.key)
          .write.mode("overwrite").partitionBy("_b").parquet(data_path))
         counts = {r._b: r["count"] for r in
-                  self.spark.read.parquet(data_path).groupBy("_b").count().collect()}
+                  self.spark.read.schema(merged.schema).parquet(data_path).groupBy("_b").count().collect()}
         if touched is None:
             touched = sorted(counts)
         for b in touched:
@@ -176,6 +176,6 @@ class SnapshotTable:
         version = (commits[-1].version if commits else 0) + 1
         data_path = f"{self.path}/data/v={version}"
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(data_path)
-        n = self.spark.read.parquet(data_path).count()
+        n = self.spark.read.schema(self.schema).parquet(data_path).count()
         _write_commit(self.spark, self.path, version, batch_id, n)
         return True

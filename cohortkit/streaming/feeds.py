@@ -60,6 +60,19 @@ def file_stream(spark: SparkSession, folder: str, table: str, pattern: str | Non
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``<root>/<table>.parquet``, a single file or a folder that part files land in."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return file_stream(spark, path.toString(), table, "*.parquet", max_files_per_trigger)
+    return file_stream(spark, root, table, f"{table}.parquet", max_files_per_trigger)
+
+
+def _batch_id(checkpoint: str, epoch: int) -> str:
+    """Names a batch of one stream; a stream with another checkpoint counts from 0 again."""
+    return f"{checkpoint}:{epoch}"
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True):
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint))
@@ -83,7 +96,7 @@ def run_admission_current(spark: SparkSession, stream: DataFrame, table_path: st
 
     def handle(batch: DataFrame, epoch: int) -> None:
         # the merge keeps the newest version per episode id, within the batch as well
-        table.merge(batch, batch_id=f"epoch-{epoch}")
+        table.merge(batch, batch_id=_batch_id(checkpoint, epoch))
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -106,7 +119,7 @@ def run_late_arrivals(spark: SparkSession, stream: DataFrame, table_path: str, c
     table = KeyedTable(spark, table_path, "load_date", "_epoch", LATE_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch.withColumn("_epoch", F.lit(epoch).cast("long")), batch_id=f"epoch-{epoch}")
+        table.merge(batch.withColumn("_epoch", F.lit(epoch).cast("long")), batch_id=_batch_id(checkpoint, epoch))
 
     counts = late_arrival_counts(stream)
     q = (counts.writeStream.outputMode("update").foreachBatch(handle)
@@ -151,11 +164,11 @@ def run_incidence_rates(spark: SparkSession, stream: DataFrame, static: dict[str
     rates = SnapshotTable(spark, folder + "/rates", RATES_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch.join(ids, "adm_code_id", "left_semi"), batch_id=f"epoch-{epoch}")
+        table.merge(batch.join(ids, "adm_code_id", "left_semi"), batch_id=_batch_id(checkpoint, epoch))
         episodes = table.read().join(ids, "adm_code_id")
         events = cohort.incident_events(cohort.index_admissions(episodes), deaths)
         counts = cohort.stratified_counts(events, persons)
-        rates.replace(cohort.incidence_rates(counts, static["population"]), batch_id=f"epoch-{epoch}")
+        rates.replace(cohort.incidence_rates(counts, static["population"]), batch_id=_batch_id(checkpoint, epoch))
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -169,6 +182,6 @@ def run_tidy_waits(spark: SparkSession, stream: DataFrame, table_path: str, chec
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tidy = waits.tidy_waits(batch).withColumn("_seen", F.lit(0).cast("long"))
-        table.merge(tidy, batch_id=f"epoch-{epoch}")
+        table.merge(tidy, batch_id=_batch_id(checkpoint, epoch))
 
     return _run(stream, handle, checkpoint, available_now)

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import code_fault
 from cohortkit.operators import numbering, quantiles, sampling
+from cohortkit.operators.quantiles import trimmed_mean
 from cohortkit.operators.rows import first_per_group, latest_per_key
 from cohortkit.plans import reshaping
 
@@ -190,3 +192,12 @@ def test_stored_with_count_and_bounded_broadcast(spark, monkeypatch):
     assert "broadcast" in under._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in over._jdf.queryExecution().analyzed().toString().lower()
     assert sorted(tuple(r) for r in under.collect()) == sorted(tuple(r) for r in over.collect())
+
+
+def test_edge_values_of_codes_and_trimmed_means(spark):
+    codes = spark.createDataFrame([("C92.1",), ("C92.1\n",), ("c92.1",), ("C921",)], "code string")
+    assert [r[0] for r in codes.select(code_fault("code")).collect()] == [None, "space", "case", "no_dot"]
+    delays = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), (None, 2.0)], "carrier string, delay double")
+    for trim in (0.1, 0.5):
+        got = {r.carrier: (r.n, r.trimmed_mean) for r in trimmed_mean(delays, ["carrier"], "delay", trim).collect()}
+        assert got == {"a": (2, 2.0), "b": (0, None), None: (1, 2.0)}

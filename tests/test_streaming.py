@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortkit import jobs
 from cohortkit.plans import cohort
-from cohortkit.sources.keyed import KeyedTable
+from cohortkit.sources.keyed import KeyedTable, SnapshotTable
 from cohortkit.sources.tables import SCHEMAS
 from cohortkit.streaming import feeds
 
@@ -143,3 +144,28 @@ def test_stream_rates_match_batch_over_several_batches(spark, tmp_path, data_dir
     assert len(feeds.SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).commits()) >= 2
     want = jobs.incidence_rates(spark, root)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_streams_read_folder_tables_and_resume(spark, sf001, tmp_path):
+    """A table of part files gives the batch result, and a later part is picked up once."""
+    rows = spark.read.parquet(f"{sf001}/admission.parquet")
+    parts = [rows.where(F.pmod(F.xxhash64("adm_code_id"), F.lit(4)) == k) for k in range(4)]
+    root, folder = str(tmp_path / "root"), str(tmp_path / "stream")
+    for part in parts[:3]:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/admission.parquet")
+    want = lambda: jobs.admission_current(spark, root).count()
+    first = jobs.stream_admission_current(spark, root, folder).count()
+    assert first == want() > 0
+    parts[3].coalesce(1).write.mode("append").parquet(f"{root}/admission.parquet")
+    again = jobs.stream_admission_current(spark, root, folder)
+    assert again.count() == want() == jobs.admission_current(spark, sf001).count() > first
+    assert again.select("adm_code_id").distinct().count() == again.count()
+
+
+def test_empty_first_batch_does_not_stop_a_table(spark, tmp_path):
+    rows = spark.range(3).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v"))
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "k", "v", rows.schema)
+    whole = SnapshotTable(spark, str(tmp_path / "whole"), rows.schema)
+    for batch, name in ((rows.limit(0), "a"), (rows, "b")):
+        assert keyed.merge(batch, name) and whole.replace(batch, name)
+    assert keyed.read().count() == whole.read().count() == 3
