@@ -106,7 +106,7 @@ def _tokens(text: Column) -> Column:
 
 def word_count(text_column: str) -> Column:
     """Number of words in a text, 0 for null."""
-    return F.size(_tokens(F.col(text_column))).cast("long")
+    return F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(r"[^\x20\x09-\x0D]++")).cast("long")
 
 
 def source_sizes(docs: DataFrame, text_column: str = "text", source_column: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -170,6 +170,7 @@ def mix_sources(docs: DataFrame, sources: DataFrame, id_column: str = "doc_id",
     texts = F.transform(F.array(_tokens(F.col(text_column))), lambda t: F.transform("_spans", lambda s: F.array_join(
         F.slice(t, (s["part"] - F.col("_start") + 1).cast("int"), s["words"].cast("int")), "")))[0]
     pieces = pieces.select(*others, "_of", F.explode(F.arrays_zip(F.col("_spans").alias("span"), texts.alias("text"))).alias("_piece"))
-    mixed = pieces.join(slots, pieces["_of"].eqNullSafe(slots["of"]) & (F.col("_piece.span.block") == slots["block"]))
+    # slots grow with the words of the corpus, which their estimated size does not show
+    mixed = pieces.join(slots.hint("merge"), pieces["_of"].eqNullSafe(slots["of"]) & (F.col("_piece.span.block") == slots["block"]))
     return mixed.select(*[F.col("_piece.text").alias(c) if c == text_column else F.col(c) for c in docs.columns],
                         "shard", "place", F.col("_piece.span.part").alias("part"), F.col("_piece.span.words").alias("words"))
