@@ -407,6 +407,14 @@ def tidy_waits(spark: SparkSession, root: str) -> DataFrame:
         .select("site", "year", "age", "sex", "region", "q50", "q25", "q75")
 
 
+def load_wait_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Published CSV extracts, ``folder/<site>/yr<year>.csv``, as one long numeric table (stored)."""
+    from cohortkit.plans import waits
+    from cohortkit.sources.text_csv import read_text_folder
+    lines = read_text_folder(spark, folder).withColumn("file", F.regexp_extract("file", "([^/]*/[^/]*)$", 1))
+    return _stored(spark, "load_wait_folder", waits.tidy_waits(lines))
+
+
 def wait_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each extract's shape, header and first row."""
     from cohortkit.plans import waits

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import bounded_broadcast, stored_with_count
+from cohortkit.session import run_folder
 
 # A comma outside double quotes: followed by an even number of quote characters.
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -42,21 +43,23 @@ def clean_names_column(c: Column) -> Column:
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under ``path`` as ``(file, line_no, line)``, lines numbered from 1.
-
-    A large file is read as several splits, each by its own task. Lines are numbered
-    without gathering a file in one task: a first pass counts the lines of each split
-    (one row per split), a window over those few rows gives each split the number of
-    lines before it, and each line adds its place inside its split. A split's lines
-    are consecutive in ``monotonically_increasing_id``. Quoted fields spanning lines
-    are not supported.
+    """Read every file below ``path`` as ``(file, line_no, line)``, lines numbered from 1.
+
+    A large file is read as several splits, each by its own task, so the lines are stored
+    once under the session's output root, each with its split and its place there. Line
+    numbers then follow from that stored table alone: the lines of each split are counted
+    (one row per split), and a window over those few rows gives each split the number of
+    lines before it. No setting that divides files differently on a later read can lose or
+    double a line. Quoted fields spanning lines are not supported.
     """
-    raw = (spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
-    splits = raw.groupBy("file", "_block").agg(F.min("_seq").alias("_first"),
-                                               F.count(F.lit(1)).alias("_n"))
+    stored = run_folder(spark, "text_lines")
+    # a split's lines are consecutive in monotonically_increasing_id
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line"))
+    lines.write.parquet(stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
+    splits = lines.groupBy("file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -64,5 +67,5 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     # are numbered where they are read, with no shuffle of the text
     splits, n_splits = stored_with_count(splits)
     line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + 1
-    return (raw.join(bounded_broadcast(splits, n_splits), ["file", "_block"])
+    return (lines.join(bounded_broadcast(splits, n_splits), ["file", "_block"])
             .select("file", line_no.cast("int").alias("line_no"), "line"))

@@ -76,3 +76,23 @@ def test_read_text_folder_numbers_lines_across_splits(spark, tmp_path):
         by_file.setdefault(r.file.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
     assert sorted(by_file["big.csv"]) == list(enumerate(["h1,h2"] + big, 1))
     assert sorted(by_file["small.csv"]) == [(1, "x,y"), (2, ""), (3, "1,2")]
+
+
+def test_load_wait_folder_keeps_every_line_when_splits_change(spark, tmp_path):
+    from cohortkit import jobs
+    from cohortkit.sources.text_csv import read_text_folder
+    # made-up extracts: one long enough to be read as many splits
+    for site, n in (("s1", 2000), ("s2", 1)):
+        (tmp_path / site).mkdir()
+        (tmp_path / site / "yr2001.csv").write_text("age_sex,Fife\n" + "".join(f"{k} to 99_f,{k} (1 to 2)\n" for k in range(n)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        lines = read_text_folder(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        assert lines.count() == 2003
+        rows = jobs.load_wait_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.site, r.year, r.region, r.q50) for r in rows) == \
+        [("s1", 2001, "Fife", float(k)) for k in range(2000)] + [("s2", 2001, "Fife", 0.0)]
