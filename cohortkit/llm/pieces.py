@@ -63,9 +63,9 @@ class PieceCoder:
             raise ValueError("a piece of this model reaches over the limits of words")
         self.byte_ids = [byte_ids[b] for b in range(256)]
         self.longest = max(map(len, self.ids))
-        self.reach: dict[str, int] = {}  # length of the longest piece with this end of two characters
+        self.reach: dict[str, int] = {}  # length of the longest piece with this end of three characters, or of two
         for text in self.ids:
-            self.reach[text[-2:]] = max(len(text), self.reach.get(text[-2:], 0))
+            self.reach[text[-3:]] = max(len(text), self.reach.get(text[-3:], 0))
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.words: dict[str, bytes] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
@@ -119,7 +119,7 @@ class PieceCoder:
 
     def _merge_consistent(self, word: str, end: int, states: list) -> tuple[int, str]:
         """The one last piece of ``word[:end]`` that merging leaves; a state is that piece."""
-        reach = self.reach.get(word[max(0, end - 2):end], 0)
+        reach = self.reach.get(word[max(0, end - 3):end]) or self.reach.get(word[max(0, end - 2):end], 0)
         for start in range(max(0, end - reach), end - 1):
             piece = word[start:end]
             if piece in self.ids:
