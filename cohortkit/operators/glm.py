@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.distributions import normal_two_sided_p, student_t_two_sided_p
+from cohortkit.operators.joins import bounded_broadcast
 
 INTERCEPT = "(Intercept)"
 # Up to this many groups, coefficients travel inside the plan as literals.
@@ -156,7 +157,6 @@ def _design(df: DataFrame, spec: GlmSpec, group: Sequence[str]):
         for r in df.select(*group, f).distinct().collect():
             key = tuple(r[c] for c in group)
             levels_by_group.setdefault(key, {}).setdefault(f, []).append(r[f])
-    keys = sorted(levels_by_group) if levels_by_group else None
     terms, exprs = [], []
     if spec.intercept:
         terms.append(INTERCEPT)
@@ -173,7 +173,7 @@ def _design(df: DataFrame, spec: GlmSpec, group: Sequence[str]):
         for lv in all_levels[f]:
             terms.append(f"{f}{lv}")
             exprs.append(F.when(F.col(f) == F.lit(lv), 1.0).otherwise(0.0))
-    return levels_by_group, keys, terms, exprs, all_levels
+    return levels_by_group, terms, exprs, all_levels
 
 
 def _active_mask(spec: GlmSpec, terms: list[str], n_numeric: int, all_levels, group_levels) -> np.ndarray:
@@ -222,7 +222,7 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
         aggs = [F.sum(y).alias("_y"), F.sum(y * y).alias("_yy"), F.count(F.lit(1)).cast("double").alias("_m")]
     aggs.append(F.count(F.lit(1)).alias("_rows"))
     collapsed = base.groupBy(*pattern).agg(*aggs).cache()
-    levels_by_group, _, terms, exprs, all_levels = _design(collapsed, spec_n, group)
+    levels_by_group, terms, exprs, all_levels = _design(collapsed, spec_n, group)
     p = len(terms)
     x_cols = [e.alias(f"_x{j}") for j, e in enumerate(exprs)]
     gkey = [F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
@@ -242,7 +242,7 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     gkeys: dict = {}
     state: dict = {}  # key -> (beta, dev_old, converged, iterations)
     group_types = [t for _, t in types]
-    beta_schema = T.StructType([*[T.StructField(c, t) for c, t in types],
+    beta_schema = T.StructType([T.StructField("_gkey", T.StringType()),
                                 *[T.StructField(f"_b{j}", T.DoubleType()) for j in range(p)]])
     try:
         for it in range(max_iter + 1):
@@ -268,9 +268,10 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
                     data = cells.withColumn("_b", F.element_at(F.create_map(*entries), F.col("_gkey")))
                     terms_sql = [f"_x{j} * _b[{j}]" for j in range(p)]
                 else:
-                    rows = [(*k, *[float(b) for b in st[0]]) for k, st in state.items()]
+                    # the text key, unlike the group columns, is never null
+                    rows = [(gkeys[k], *[float(b) for b in st[0]]) for k, st in state.items()]
                     betas = spark.createDataFrame(rows, beta_schema)
-                    data = cells.join(F.broadcast(betas), group)
+                    data = cells.join(bounded_broadcast(betas, len(rows)), "_gkey")
                     terms_sql = [f"_x{j} * _b{j}" for j in range(p)]
                 eta = " + ".join(terms_sql) + (" + ln(_m)" if fam == "poisson" else "")
             data = data.withColumn("_eta", F.expr(eta))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions.distributions import normal_two_sided_p, student_t_two_sided_p
+from cohortkit.operators import glm
 from cohortkit.operators.glm import GlmSpec, fit_glm
 
 ROWS = [(0, 2.0, 100.0), (0, 8.0, 300.0), (1, 9.0, 200.0), (1, 11.0, 200.0)]
@@ -85,3 +86,15 @@ def test_score_equation_at_convergence(spark):
 def test_distribution_tails():
     assert normal_two_sided_p(1.959963984540054) == pytest.approx(0.05, abs=1e-12)
     assert student_t_two_sided_p(2.0, 10) == pytest.approx(0.07338803, abs=1e-7)
+
+
+def test_null_group_is_fitted_alike_above_the_literal_bound(spark, monkeypatch):
+    rows = [(g, x, float(3 + 2 * i + (x == "b"))) for i, g in enumerate(["p", "q", None]) for x in "ab" for _ in range(2)]
+    df = spark.createDataFrame(rows, "g string, x string, y double")
+    spec = glm.GlmSpec("y", "poisson", factors=["x"])
+    few = glm.fit_glm(df, spec, group=["g"]).fits
+    monkeypatch.setattr(glm, "LITERAL_GROUPS", 0)
+    many = glm.fit_glm(df, spec, group=["g"]).fits
+    assert set(few) == set(many) == {("p",), ("q",), (None,)}
+    for key, fit in many.items():
+        assert fit.converged and np.allclose(fit.beta, few[key].beta, equal_nan=True) and np.allclose(fit.cov, few[key].cov, equal_nan=True)
