@@ -3,7 +3,8 @@
 The distinct words of many texts are sorted, which is a depth-first walk through their
 trie: a word keeps the forward scores of the prefix that it shares with the word before
 it, and only the rest of it is computed. Words carry their leading spaces, as the model's
-pieces do, and no piece reaches from one word into the next.
+pieces do, and no piece reaches from one word into the next. Where no piece joins letters with
+punctuation, such as "word,", these are words of their own, so that fewer are distinct.
 
 For a unigram model the forward score of a position is the best sum of piece scores that
 reaches it. A byte-pair model admits only one way to reach a position: the last piece must
@@ -14,8 +15,9 @@ step, the ids equal those of merging, and prefixes can still be shared.
 from __future__ import annotations
 
 import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,7 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 REMEMBERED = 500_000
 #: What a character without a piece costs a unigram path, below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
-#: Spaces with the characters after them, spaces at a line's end, or a line break.
-WORDS = re.compile(r" *[^ \n]+| +|\n")
+PUNCTUATION_AND_DIGITS = set(string.punctuation + string.digits)
 
 _coders: dict[bytes, PieceCoder] = {}
 
@@ -63,16 +64,19 @@ class PieceCoder:
             raise ValueError("a piece of this model reaches over the limits of words")
         self.byte_ids = [byte_ids[b] for b in range(256)]
         self.longest = max(map(len, self.ids))
-        self.reach: dict[str, int] = {}  # length of the longest piece with this end of three characters, or of two
+        ends: dict[str, set[int]] = {}
         for text in self.ids:
-            self.reach[text[-3:]] = max(len(text), self.reach.get(text[-3:], 0))
+            ends.setdefault(text[-3:], set()).add(len(text))
+        # lengths of the pieces with an end of three characters, longest first; pieces of two characters have ends of their own
+        self.lengths = {end: sorted(lengths | ({2} if end[-2:] in self.ids else set()), reverse=True) for end, lengths in ends.items()}
+        self.pattern = _word_pattern(self.ids)
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.words: dict[str, bytes] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
-        split = [WORDS.findall(self.prefix + t) if t else [] for t in texts]
+        split = [self.pattern.findall(self.prefix + t) if t else [] for t in texts]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
             self.words = {w: self.words[w] for w in set().union(*split).difference(new)}
@@ -119,13 +123,14 @@ class PieceCoder:
 
     def _merge_consistent(self, word: str, end: int, states: list) -> tuple[int, str]:
         """The one last piece of ``word[:end]`` that merging leaves; a state is that piece."""
-        reach = self.reach.get(word[max(0, end - 3):end]) or self.reach.get(word[max(0, end - 2):end], 0)
-        for start in range(max(0, end - reach), end - 1):
-            piece = word[start:end]
-            if piece in self.ids:
-                apart = self.neighbours.get((states[start], piece))
-                if self._stay_apart(states[start], piece) if apart is None else apart:
-                    return start, piece
+        for length in self.lengths.get(word[max(0, end - 3):end]) or self.lengths.get(word[max(0, end - 2):end], ()):
+            if 1 < length <= end:
+                start = end - length
+                piece = word[start:end]
+                if piece in self.ids:
+                    apart = self.neighbours.get((states[start], piece))
+                    if self._stay_apart(states[start], piece) if apart is None else apart:
+                        return start, piece
         return end - 1, word[end - 1:end]
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -137,13 +142,30 @@ class PieceCoder:
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until none fits."""
-        parts = list(text)
-        while True:
-            fits = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not fits:
-                return parts
-            i = min(fits)[1]
+        parts, none = list(text), float("-inf")
+        fits = [self.scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while fits and (best := max(fits)) > none:
+            i = fits.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del fits[i]
+            for k in range(max(0, i - 1), min(i + 1, len(fits))):
+                fits[k] = self.scores.get(parts[k] + parts[k + 1], none)
+        return parts
+
+
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches words: leading spaces with characters of one group, spaces at a line's end, or a line break.
+
+    One group is punctuation and digits, with all characters that a piece joins to them; the
+    other is the rest. A model whose pieces join letters to punctuation has a single group.
+    """
+    joined = [set(text.lstrip(" ")) for text in pieces]
+    marks, more = set(), PUNCTUATION_AND_DIGITS
+    while more:
+        marks = marks | more
+        more = set().union(*(group for group in joined if not marks.isdisjoint(group))) - marks
+    marks = "".join(map(re.escape, sorted(marks)))
+    return re.compile(rf" *[{marks}]+| *[^ \n{marks}]+| +|\n")
 
 
 def _coder(model: bytes) -> PieceCoder:
