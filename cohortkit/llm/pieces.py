@@ -29,8 +29,8 @@ from cohortkit.llm.text_arrays import chunks
 
 UNIGRAM, BYTE_PAIRS = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-#: Words and pairs of pieces remembered by a Python worker; past this, it keeps the words of the texts at hand.
-REMEMBERED = 500_000
+#: Words and pairs of pieces remembered in a task; past this, it keeps the words of the texts at hand.
+REMEMBERED = 300_000
 #: What a character without a piece costs a unigram path, below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 PUNCTUATION_AND_DIGITS = set(string.punctuation + string.digits)
@@ -83,6 +83,10 @@ class PieceCoder:
         self._learn(sorted(new))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
+    def forget(self) -> None:
+        """Free the remembered words, so that workers that wait or decode hold none."""
+        self.words, self.neighbours = {}, {}
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; control pieces give nothing."""
         text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -169,7 +173,7 @@ def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
 
 
 def _coder(model: bytes) -> PieceCoder:
-    """This worker's coder of a model, kept with its remembered words for later tasks."""
+    """This worker's coder of a model, kept for later tasks."""
     if model not in _coders:
         _coders[model] = PieceCoder(model)
     return _coders[model]
@@ -187,11 +191,14 @@ def encode_texts(docs: DataFrame, model_path: str, text_column: str = "text", id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
-        for batch in batches:
-            texts = batch.column(text_column).to_pylist()
-            for a, b in chunks(texts):
-                ids = coder.encode([t or "" for t in texts[a:b]])
-                yield _with_column(batch.slice(a, b - a), ids_column, _lists(ids, [t is None for t in texts[a:b]]))
+        try:
+            for batch in batches:
+                texts = batch.column(text_column).to_pylist()
+                for a, b in chunks(texts):
+                    ids = coder.encode([t or "" for t in texts[a:b]])
+                    yield _with_column(batch.slice(a, b - a), ids_column, _lists(ids, [t is None for t in texts[a:b]]))
+        finally:
+            coder.forget()
 
     return _mapped(docs, encode, ids_column, "array<int>")
 
