@@ -1,12 +1,10 @@
-"""Removal of lines that repeat an earlier line of the corpus, up to one changed word.
+"""Removal of lines that repeat an earlier line of the corpus, up to one changed word in eight.
 
-Two lines are within one word edit exactly when leaving out at most one word of each gives
-equal sequences (at the same place, if both lose one). So every line stands for its
-variants with one word left out, as hashed keys, and equal keys meet. For each key only the
-earliest line is kept, so a line that a third of all documents hold makes no pairs.
-
-Variants are many, and most lines are like no other. One edit leaves the first or the last
-half of a line as it was, so only lines that share a half with another line get variants.
+A line of n words that differs from another by n // 8 edits at most still shares a run of
+words with it. Of each line's four-word sequences some are marks, chosen by their hashes so
+that every such run holds a common one. Lines that share a mark are compared, wherever it
+stands: first each with the earliest line of the mark, then only those still unlike any with
+the others. Lengths and word sketches, which few edits hardly change, rule out most pairs.
 """
 
 from __future__ import annotations
@@ -18,27 +16,34 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from cohortkit.llm.storage import counted, stored
 from cohortkit.llm.text_arrays import TextArrays, chunks, mix
 
 #: Shorter lines repeat by chance and stay.
 LEAST_WORDS = 3
-#: Shorter lines must be equal, since one word is too large a part of them.
-LEAST_EDIT_WORDS = 8
+#: One word in so many may differ. Shorter lines must be equal.
+WORDS_PER_EDIT = 8
+#: Words in a mark. Lines of 8, 10, 18 and 49 words share runs of 4, 5, 6 and 7 words with any
+#: line near them, so a mark is the least of 1, 2, 3 and 4 sequences in a row. A line goes by
+#: the shortest line that can be near it: the limits are the greatest lengths near 9, 17 and 48.
+MARK_WORDS = 4
+MARK_LIMITS = (10, 19, 54)
+#: Cells of the edit table that are computed together.
+CELLS = 200_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-LINES = "id long, line int, n int, first_hash long, second_hash long, halves array<long>"
+LINES = "id long, line int, n int, first_hash long, second_hash long, marks array<long>, odd_words long, more_odd_words long"
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without lines that repeat an earlier one; ``removed_lines`` counts them.
 
     The earliest line is the first by id, then by place in the text; a null id comes last. A
-    line goes if any earlier line of the table has the same words (A-Z lower-cased), or, from
-    ``LEAST_EDIT_WORDS`` words on, if one word inserted, left out or replaced makes them so.
+    line goes if any earlier line of the table has the same words (A-Z lower-cased), or, if
+    inserting, leaving out or replacing one word for every ``WORDS_PER_EDIT`` words of the
+    shorter line makes them so.
     Lines under ``LEAST_WORDS`` words stay. Other lines keep their characters and order. Null
     texts stay null; a text may end up empty. Rows with one id share their line numbers: a
     line goes from all of them or from none. A column named ``removed_lines`` is replaced.
@@ -48,7 +53,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     lines = stored(texts.where("text is not null").mapInArrow(_line_hashes, LINES), "line_hashes")
     at = F.struct("id", "line")
     firsts = stored(lines.groupBy("first_hash", "second_hash").agg(
-        F.min(at).alias("at"), F.first("n").alias("n"), F.first("halves").alias("halves")), "first_lines")
+        F.min(at).alias("at"), F.first("n").alias("n"), F.first("marks").alias("marks"),
+        F.first("odd_words").alias("odd_words"), F.first("more_odd_words").alias("more_odd_words")), "first_lines")
 
     copies = lines.join(firsts, ["first_hash", "second_hash"]).where(at > F.col("at")).select("id", lines["line"])
     near = _near_earlier(texts, firsts)
@@ -71,6 +77,13 @@ def _between(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.n
     return (sums[end] - sums[start]) * inverse[start]
 
 
+def _inverses(n: int) -> np.ndarray:
+    """Powers 0 to n of the inverse of the hash base."""
+    inverse = np.full(n + 1, _INVERSE, np.uint64)
+    inverse[0] = 1
+    return np.cumprod(inverse)
+
+
 def _line_limits(arrays: TextArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, line number, first word and end word of each line with enough words."""
     breaks = np.flatnonzero(arrays.codes == 10)  # each text ends with one
@@ -82,63 +95,127 @@ def _line_limits(arrays: TextArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text[long], (np.arange(len(breaks)) - first_break[text])[long], start[long], end[long]
 
 
-def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's two hashes, and the hashes of its halves.
+def _marks(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line index and hash of each line's marks."""
+    n = np.where(end - start >= WORDS_PER_EDIT, end - start, 0)
+    width = np.searchsorted(MARK_LIMITS, n) + 1
+    windows = np.maximum(n - MARK_WORDS + 2 - width, 0)
+    line = np.repeat(np.arange(len(n)), windows)
+    at = start[line] + np.arange(len(line)) - np.repeat(np.cumsum(windows) - windows, windows)
+    least = np.full(len(line), np.iinfo(np.uint64).max)
+    for k in range(len(MARK_LIMITS) + 1):
+        inside = width[line] > k
+        first = at[inside] + k
+        least[inside] = np.minimum(least[inside], mix(_between(sums, inverse, first, first + MARK_WORDS)))
+    order = np.lexsort((least, line))
+    line, least = line[order], least[order]
+    new = np.append(True, (line[1:] != line[:-1]) | (least[1:] != least[:-1]))[:len(line)]
+    return line[new], least[new]
 
-    A line of n words and one of n + 1 words are cut alike, n // 2 words from the start or the
-    rest from the end, so each line has halves for its own length and for one word less.
-    """
+
+def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's two hashes, its marks, and its sketch: 128 bits, each telling whether an odd
+    number of its words fall on it. An edit changes two bits at most."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for a, b in chunks(texts):
             arrays = TextArrays(texts[a:b])
             words = arrays.hashes()
-            inverse = np.full(len(words) + 1, _INVERSE, np.uint64)
-            inverse[0] = 1
-            inverse, sums, other = np.cumprod(inverse), _sequence_hashes(words), _sequence_hashes(mix(words))
+            inverse = _inverses(len(words))
+            sums, other = _sequence_hashes(words), _sequence_hashes(mix(words))
             text, line, start, end = _line_limits(arrays)
-            n, halves = end - start, []
-            for k, length in enumerate((n, n - 1)):
-                tag = (length.astype(np.uint64) << np.uint64(8))
-                halves.append(mix(_between(sums, inverse, start, start + length // 2) + tag))
-                halves.append(mix(_between(sums, inverse, end - (length - length // 2), end) + tag + np.uint64(1)))
-            halves = np.stack(halves, axis=1)[n >= LEAST_EDIT_WORDS] if len(n) else np.empty((0, 4), np.uint64)
-            offsets = np.concatenate(([0], np.cumsum(np.where(n >= LEAST_EDIT_WORDS, 4, 0)))).astype(np.int32)
+            n = end - start
+            owner, marks = _marks(sums, inverse, start, end)
+            offsets = np.searchsorted(owner, np.arange(len(n) + 1)).astype(np.int32)
+            bits, upper = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(1) == 1
+            sketches = []
+            for part in (np.where(upper, np.uint64(0), bits), np.where(upper, bits, np.uint64(0))):
+                odd = np.append(np.uint64(0), np.bitwise_xor.accumulate(part))
+                sketches.append(pa.array((odd[end] ^ odd[start]).view(np.int64)))
             ids = batch.column("id").to_numpy()[a:b]
             signed = lambda x: pa.array(mix(x + n.astype(np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[text]), pa.array(line.astype(np.int32)), pa.array(n.astype(np.int32)), signed(_between(sums, inverse, start, end)),
-                signed(_between(other, inverse, start, end)), pa.ListArray.from_arrays(offsets, halves.ravel().view(np.int64))],
-                ["id", "line", "n", "first_hash", "second_hash", "halves"])
+                signed(_between(other, inverse, start, end)), pa.ListArray.from_arrays(offsets, marks.view(np.int64)), *sketches],
+                ["id", "line", "n", "first_hash", "second_hash", "marks", "odd_words", "more_odd_words"])
 
 
 def _near_earlier(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Places (``id``, ``line``) of first lines that are one edit away from an earlier one."""
-    halves = firsts.select("at", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    alike = counted(halves.join(shared, "half", "left_semi").select("at").distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines")), "alike_lines")
-    words = stored(texts.join(alike, "id").mapInArrow(_line_words, "id long, line int, words array<long>").distinct(), "similar_lines")
-
-    at = F.struct("id", "line").alias("at")
-    variants = stored(words.mapInArrow(_variants, "id long, line int, key long, shorter boolean").select(at, "key", "shorter"), "line_variants")
-    earliest = variants.groupBy("key").agg(F.min(F.when(F.col("shorter"), F.col("at"))).alias("short"), F.min(F.when(~F.col("shorter"), F.col("at"))).alias("whole"),
-                                           F.min(F.when(F.col("shorter").isNull(), F.col("at"))).alias("same"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    earlier = F.when(F.col("shorter").isNull(), F.col("same")).when(F.col("shorter"), F.col("whole")).otherwise(F.col("short"))
-    pairs = variants.join(earliest, "key").select("at", earlier.alias("earlier")).where("earlier < at").distinct()
-    lines = words.select(at, "words")
+    """Places (``id``, ``line``) of first lines that are few edits away from an earlier one."""
+    line = F.struct("at", "n", "odd_words", "more_odd_words")
+    marks = firsts.select(line.alias("later"), F.explode("marks").alias("mark"))
+    earliest = marks.groupBy("mark").agg(F.min("later").alias("earlier"), F.max("later.at").alias("last")).where("earlier.at < last").drop("last")
+    edits = F.floor(F.least("later.n", "earlier.n") / WORDS_PER_EDIT)
+    changed = sum(F.bit_count(F.col(f"later.{c}").bitwiseXOR(F.col(f"earlier.{c}"))) for c in ("odd_words", "more_odd_words"))
+    alike = (F.col("earlier.at") < F.col("later.at")) & (F.abs(F.col("later.n") - F.col("earlier.n")) <= edits) & (changed <= 2 * edits)
+    places = [F.col("later.at").alias("at"), F.col("earlier.at").alias("earlier")]
+
+    shared = stored(marks.join(earliest.select("mark"), "mark", "left_semi"), "shared_marks")
+    near = stored(_confirmed(texts, shared.join(earliest, "mark").where(alike).select(*places)), "near_earliest")
+    rest = shared.join(near.select(F.struct("id", "line").alias("at")), F.col("later.at") == F.col("at"), "left_anti")
+    others = shared.select("mark", F.col("later").alias("earlier"))
+    return near.union(_confirmed(texts, rest.join(others.hint("merge"), (rest["mark"] == others["mark"]) & alike).select(*places)))
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Places of the lines ``at`` whose words are near enough to those of the line ``earlier``."""
+    pairs = stored(pairs.distinct(), "line_pairs")
+    wanted = pairs.select("at").union(pairs.select("earlier")).distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines"))
+    words = stored(texts.join(counted(wanted, "compared_lines"), "id").mapInArrow(_line_words, "id long, line int, words array<long>").distinct(), "line_words")
+    lines = words.select(F.struct("id", "line").alias("at"), "words")
     compared = pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
-    return compared.where(_one_edit("words", "others")).select("at.id", "at.line").distinct()
+    return compared.select("at.*", "words", "others").mapInArrow(_near_rows, "id long, line int").distinct()
+
+
+def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, len(batch), 1_000):
+            part = batch.slice(row, 1_000)
+            near = few_edits(*([x.values.to_numpy().view(np.uint64) for x in part.column(c)] for c in ("words", "others")))
+            yield part.select([c for c in part.schema.names if c not in ("words", "others")]).filter(pa.array(near))
 
 
-@F.pandas_udf(BooleanType())
-def _one_edit(words: pd.Series, others: pd.Series) -> pd.Series:
-    """Whether one inserted, missing or replaced word makes the two sequences equal."""
-    def near(a: np.ndarray, b: np.ndarray) -> bool:
-        n = min(len(a), len(b))
-        ahead = int(np.append(a[:n] != b[:n], True).argmax())
-        behind = int(np.append(a[::-1][:n] != b[::-1][:n], True).argmax())
-        return abs(len(a) - len(b)) <= 1 and ahead + behind >= max(len(a), len(b)) - 1
-    return pd.Series([near(a, b) for a, b in zip(words, others)], dtype=bool)
+def few_edits(lines: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Whether each line is one edit for every ``WORDS_PER_EDIT`` words away from the other, or less.
+
+    For 0, 1, 2... edits, each diagonal of the edit table holds how many words of the line can
+    be matched; equal words that follow are skipped by comparing hashes of word sequences.
+    """
+    words = np.concatenate([*lines, *others, np.empty(0, np.uint64)])
+    sums, inverse = _sequence_hashes(words), _inverses(len(words))
+    n, m = (np.array([len(x) for x in side], np.int64) for side in (lines, others))
+    starts = np.cumsum(np.concatenate((n, m))) - np.concatenate((n, m))
+    limit, near = np.minimum(n, m) // WORDS_PER_EDIT, np.zeros(len(n), bool)
+    order = np.argsort(limit, kind="stable")[::-1]
+    while len(order):
+        most = int(limit[order[0]])
+        size = max(1, CELLS // (2 * most + 3))
+        rows, order = order[:size], order[size:]
+        diagonal = np.arange(-most - 1, most + 2)
+        reach = np.full((len(rows), len(diagonal)), -len(words) - 2)
+        reach[:, most + 1] = 0
+        for edits in range(most + 1):
+            if edits:
+                reach[:, 1:-1] = np.maximum(np.maximum(reach[:, 1:-1] + 1, reach[:, :-2]), reach[:, 2:] + 1)
+            end = np.minimum(n[rows][:, None], m[rows][:, None] - diagonal)
+            reach = np.minimum(reach, end)
+            row, column = np.nonzero((reach >= 0) & (reach + diagonal >= 0) & (reach < end))
+            at = reach[row, column]
+            a, b, left = starts[rows[row]] + at, starts[len(n) + rows[row]] + at + diagonal[column], end[row, column] - at
+            equal, step = np.zeros(len(row), np.int64), 1 << int(left.max(initial=0)).bit_length()
+            while step := step // 2:
+                fits = np.flatnonzero(equal + step <= left)
+                i, j = a[fits] + equal[fits], b[fits] + equal[fits]
+                equal[fits[_between(sums, inverse, i, i + step) == _between(sums, inverse, j, j + step)]] += step
+            reach[row, column] += equal
+            last = np.clip(m[rows] - n[rows], -most - 1, most + 1) + most + 1
+            done = (reach[np.arange(len(rows)), last] == n[rows]) & (np.abs(n[rows] - m[rows]) <= limit[rows])
+            near[rows[done]] = True
+            open_ = ~done & (limit[rows] > edits)
+            rows, reach = rows[open_], reach[open_]
+            if not len(rows):
+                break
+    return near
 
 
 def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,25 +230,3 @@ def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array(batch.column("id").to_numpy()[a:b][text[found]]), pa.array(line[found].astype(np.int32)),
                 pa.array([words[start[k]:end[k]] for k in found], pa.list_(pa.int64()))], ["id", "line", "words"])
-
-
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each line: the whole line (``shorter`` false), each variant without one word
-    (true), and each variant with the place of the missing word (null)."""
-    for batch in batches:
-        for row in range(0, len(batch), 2_000):
-            part = batch.slice(row, 2_000)
-            keys, sizes = [], []
-            for words in part.column("words"):
-                words = words.values.to_numpy().view(np.uint64)
-                sums = _sequence_hashes(words)
-                without = sums[:-1] + (sums[-1] - sums[1:]) * _INVERSE
-                places = np.arange(1, len(words) + 1, dtype=np.uint64)
-                keys += [mix(sums[-1:]), mix(without), mix(mix(without) + places)]
-                sizes.append(len(words))
-            sizes = np.array(sizes)
-            kind = np.tile([0, 1, 2], len(sizes)).repeat(np.stack((np.ones_like(sizes), sizes, sizes), axis=1).ravel())
-            owner = np.arange(len(sizes)).repeat(2 * sizes + 1)
-            yield pa.RecordBatch.from_arrays([
-                part.column("id").take(pa.array(owner)), part.column("line").take(pa.array(owner)), pa.array(np.concatenate(keys).view(np.int64)),
-                pa.array(kind == 1, mask=kind == 2)], ["id", "line", "key", "shorter"])

@@ -70,6 +70,33 @@ def test_repeated_lines_go(spark):
     assert line_copies.drop_repeated_lines(got.limit(0)).count() == 0
 
 
+def test_longer_lines_may_differ_by_more_words(spark):
+    source = random.Random(6)
+    lines = []
+    for n in (8, 9, 10, 15, 16, 17, 24, 40, 64, 123, 200):
+        base = [f"w{source.randint(0, 9999)}" for _ in range(n)]
+        lines.append(base)
+        for edits in (1, 2, n // 8, n // 8 + 1, n // 6 + 1):
+            line = list(base)
+            for _ in range(edits):
+                at, new = source.randrange(len(line)), [f"x{source.randint(0, 9999)}"]
+                line[at:at + source.randint(0, 1)] = source.choice([new, new, []])
+            lines.append(line)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+    near = lambda a, b: a == b or abs(len(a) - len(b)) <= min(len(a), len(b)) // 8 and distance(a, b) <= min(len(a), len(b)) // 8
+    want = [int(any(near(line, x) for x in lines[:i])) for i, line in enumerate(lines)]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.removed_lines for r in line_copies.drop_repeated_lines(docs).collect()}
+    assert 20 < sum(want) < len(want) - 20 and [got[i] for i in range(len(lines))] == want
+
+
 @pytest.mark.parametrize("block", [4_096, 40])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
