@@ -34,22 +34,24 @@ CELLS = 200_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-LINES = "id long, line int, n int, first_hash long, second_hash long, marks array<long>, odd_words long, more_odd_words long"
+ID = "id struct<doc: long, row: long>"
+LINES = f"{ID}, line int, n int, first_hash long, second_hash long, marks array<long>, odd_words long, more_odd_words long"
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without lines that repeat an earlier one; ``removed_lines`` counts them.
 
-    The earliest line is the first by id, then by place in the text; a null id comes last. A
-    line goes if any earlier line of the table has the same words (A-Z lower-cased), or, if
+    The earliest line is the first by id, then by row, then by place in the text; a null id
+    comes last. Rows are told apart even if they have the same id or none. A line goes if any earlier line of the table has the same words (A-Z lower-cased), or, if
     inserting, leaving out or replacing one word for every ``WORDS_PER_EDIT`` words of the
     shorter line makes them so.
     Lines under ``LEAST_WORDS`` words stay. Other lines keep their characters and order. Null
-    texts stay null; a text may end up empty. Rows with one id share their line numbers: a
-    line goes from all of them or from none. A column named ``removed_lines`` is replaced.
+    texts stay null; a text may end up empty. A column named ``removed_lines`` is replaced.
     """
-    docs = docs.drop("removed_lines")
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_column).alias("text"))
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    docs = stored(docs.select(*columns, F.monotonically_increasing_id().alias("_row")), "numbered_rows")  # stored, so that numbers stay
+    texts = docs.select(F.struct(F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("doc"), F.col("_row").alias("row")).alias("id"),
+                        F.col(text_column).alias("text"))
     lines = stored(texts.where("text is not null").mapInArrow(_line_hashes, LINES), "line_hashes")
     at = F.struct("id", "line")
     firsts = stored(lines.groupBy("first_hash", "second_hash").agg(
@@ -58,11 +60,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     copies = lines.join(firsts, ["first_hash", "second_hash"]).where(at > F.col("at")).select("id", lines["line"])
     near = _near_earlier(texts, firsts)
-    removed = copies.union(near).distinct().groupBy("id").agg(F.collect_list("line").alias("_removed")).withColumnRenamed("id", "_id")
-    joined = docs.join(removed, F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)) == F.col("_id"), "left")
+    removed = copies.union(near).distinct().groupBy(F.col("id.row").alias("_row")).agg(F.collect_list("line").alias("_removed"))
+    joined = docs.join(removed, "_row", "left")
     rest: Column = F.transform(F.array(F.split(text_column, "\n")), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_removed"), lambda i: F.get(all_lines, i)), "\n"))[0]
-    return joined.select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text_column else F.col(c) for c in docs.columns],
+    return joined.select(*[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text_column else F.col(c) for c in columns],
                          F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
 
 
@@ -132,10 +134,9 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (np.where(upper, np.uint64(0), bits), np.where(upper, bits, np.uint64(0))):
                 odd = np.append(np.uint64(0), np.bitwise_xor.accumulate(part))
                 sketches.append(pa.array((odd[end] ^ odd[start]).view(np.int64)))
-            ids = batch.column("id").to_numpy()[a:b]
             signed = lambda x: pa.array(mix(x + n.astype(np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids[text]), pa.array(line.astype(np.int32)), pa.array(n.astype(np.int32)), signed(_between(sums, inverse, start, end)),
+                batch.column("id").slice(a, b - a).take(pa.array(text)), pa.array(line.astype(np.int32)), pa.array(n.astype(np.int32)), signed(_between(sums, inverse, start, end)),
                 signed(_between(other, inverse, start, end)), pa.ListArray.from_arrays(offsets, marks.view(np.int64)), *sketches],
                 ["id", "line", "n", "first_hash", "second_hash", "marks", "odd_words", "more_odd_words"])
 
@@ -161,10 +162,10 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Places of the lines ``at`` whose words are near enough to those of the line ``earlier``."""
     pairs = stored(pairs.distinct(), "line_pairs")
     wanted = pairs.select("at").union(pairs.select("earlier")).distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines"))
-    words = stored(texts.join(counted(wanted, "compared_lines"), "id").mapInArrow(_line_words, "id long, line int, words array<long>").distinct(), "line_words")
+    words = stored(texts.join(counted(wanted, "compared_lines"), "id").mapInArrow(_line_words, f"{ID}, line int, words array<long>").distinct(), "line_words")
     lines = words.select(F.struct("id", "line").alias("at"), "words")
     compared = pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
-    return compared.select("at.*", "words", "others").mapInArrow(_near_rows, "id long, line int").distinct()
+    return compared.select("at.*", "words", "others").mapInArrow(_near_rows, f"{ID}, line int").distinct()
 
 
 def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,5 +229,5 @@ def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             listed = [set(x) for x in wanted[a:b]]
             found = [k for k, (i, j) in enumerate(zip(text.tolist(), line.tolist())) if j in listed[i]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(batch.column("id").to_numpy()[a:b][text[found]]), pa.array(line[found].astype(np.int32)),
+                batch.column("id").slice(a, b - a).take(pa.array(text[found], pa.int64())), pa.array(line[found].astype(np.int32)),
                 pa.array([words[start[k]:end[k]] for k in found], pa.list_(pa.int64()))], ["id", "line", "words"])

@@ -70,6 +70,15 @@ def test_repeated_lines_go(spark):
     assert line_copies.drop_repeated_lines(got.limit(0)).count() == 0
 
 
+def test_rows_with_equal_or_missing_ids_are_told_apart(spark):
+    line = "this line stands in two of the rows"
+    rows = [(None, f"a first line alone\n{line}"), (None, f"one more line alone\n{line}"), (None, "the third row begins\nand ends with its own words"),
+            (5, "five has this start\nand then this end"), (5, f"five again but otherwise\n{line}")]
+    got = line_copies.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(r.text for r in got) == sorted([rows[0][1].split("\n")[0], rows[1][1].split("\n")[0], *(r[1] for r in rows[2:])])
+    assert sum(r.removed_lines for r in got) == 2
+
+
 def test_longer_lines_may_differ_by_more_words(spark):
     source = random.Random(6)
     lines = []
