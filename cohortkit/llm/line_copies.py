@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import counted, stored
 from cohortkit.llm.text_arrays import TextArrays, chunks, mix
 
-#: Shorter lines repeat by chance and stay.
+#: Lines with fewer words and fewer characters, spaces left out, repeat by chance and stay.
 LEAST_WORDS = 3
+LEAST_CHARS = 10
+#: A line that is not short, as a regular expression.
+LONG_LINE = r"(?:[^\x20\x09-\x0D][\x20\x09\x0B-\x0D]*+){%d}|(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){%d}[^\x20\x09-\x0D]" % (LEAST_CHARS, LEAST_WORDS - 1)
+#: First and last characters of scripts without spaces between words (Thai to Tibetan, Burmese,
+#: Khmer, Chinese and Japanese with their marks). Each of their characters counts as a word.
+UNSPACED = ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF), (0x20000, 0x3FFFF))
 #: One word in so many may differ. Shorter lines must be equal.
 WORDS_PER_EDIT = 8
 #: Words in a mark. Lines of 8, 10, 18 and 49 words share runs of 4, 5, 6 and 7 words with any
@@ -45,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     comes last. Rows are told apart even if they have the same id or none. A line goes if any earlier line of the table has the same words (A-Z lower-cased), or, if
     inserting, leaving out or replacing one word for every ``WORDS_PER_EDIT`` words of the
     shorter line makes them so.
-    Lines under ``LEAST_WORDS`` words stay. Other lines keep their characters and order. Null
+    Short lines stay (see ``LEAST_WORDS``). Other lines keep their characters and order. Null
     texts stay null; a text may end up empty. A column named ``removed_lines`` is replaced.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
@@ -87,13 +93,19 @@ def _inverses(n: int) -> np.ndarray:
 
 
 def _line_limits(arrays: TextArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, line number, first word and end word of each line with enough words."""
+    """Text index, line number, first word and end word of each line that is not short.
+
+    Splits the words of ``arrays`` into characters where their script has no spaces.
+    """
     breaks = np.flatnonzero(arrays.codes == 10)  # each text ends with one
     text = np.searchsorted(arrays.text_starts, breaks, side="right") - 1
     first_break = np.searchsorted(breaks, arrays.text_starts)
+    chars = np.concatenate(([0], np.cumsum(arrays.ends - arrays.starts)))
+    end = np.searchsorted(arrays.starts, breaks)
+    long = (np.diff(end, prepend=0) >= LEAST_WORDS) | (np.diff(chars[end], prepend=0) >= LEAST_CHARS)
+    _split_unspaced(arrays)
     end = np.searchsorted(arrays.starts, breaks)
     start = np.concatenate(([0], end[:-1]))
-    long = end - start >= LEAST_WORDS
     return text[long], (np.arange(len(breaks)) - first_break[text])[long], start[long], end[long]
 
 
@@ -115,6 +127,18 @@ def _marks(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.nda
     return line[new], least[new]
 
 
+def _split_unspaced(arrays: TextArrays) -> None:
+    codes = arrays.codes
+    if codes.max() < UNSPACED[0][0]:
+        return
+    alone = np.flatnonzero(np.any([(codes >= first) & (codes <= last) for first, last in UNSPACED], axis=0))
+    after = alone + 1  # each text ends with a line break
+    after = after[~((codes[after] == 32) | ((codes[after] >= 9) & (codes[after] <= 13)))]
+    starts = np.unique(np.concatenate((arrays.starts, alone, after)))
+    word_end = arrays.ends[np.searchsorted(arrays.ends, starts, side="right")]
+    arrays.starts, arrays.ends = starts, np.minimum(word_end, np.append(starts[1:], len(codes)))
+
+
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line's two hashes, its marks, and its sketch: 128 bits, each telling whether an odd
     number of its words fall on it. An edit changes two bits at most."""
@@ -122,10 +146,10 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         for a, b in chunks(texts):
             arrays = TextArrays(texts[a:b])
+            text, line, start, end = _line_limits(arrays)
             words = arrays.hashes()
             inverse = _inverses(len(words))
             sums, other = _sequence_hashes(words), _sequence_hashes(mix(words))
-            text, line, start, end = _line_limits(arrays)
             n = end - start
             owner, marks = _marks(sums, inverse, start, end)
             offsets = np.searchsorted(owner, np.arange(len(n) + 1)).astype(np.int32)
@@ -225,7 +249,7 @@ def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, wanted = batch.column("text").to_pylist(), batch.column("lines").to_pylist()
         for a, b in chunks(texts):
             arrays = TextArrays(texts[a:b])
-            words, (text, line, start, end) = arrays.hashes().view(np.int64), _line_limits(arrays)
+            (text, line, start, end), words = _line_limits(arrays), arrays.hashes().view(np.int64)
             listed = [set(x) for x in wanted[a:b]]
             found = [k for k, (i, j) in enumerate(zip(text.tolist(), line.tolist())) if j in listed[i]]
             yield pa.RecordBatch.from_arrays([

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.llm import archives, line_copies, near_copies, url_filters, vectors
 from cohortkit.llm.components import connected_components
@@ -79,6 +80,16 @@ def test_rows_with_equal_or_missing_ids_are_told_apart(spark):
     assert sum(r.removed_lines for r in got) == 2
 
 
+def test_lines_without_spaces_are_compared(spark):
+    line = "今天天气很好我们一起去公园散步吧"
+    rows = [(1, line), (2, f"{line}\n好的"), (3, line.replace("公", "花") + "\n好的"), (4, "ภาษาไทยไม่มีช่องว่าง"), (5, "ภาษาไทยไม่มีช่องว่าง\nok"),
+            (6, "Read more\nhttps://example.org/a"), (7, "Read more\nhttps://example.org/a"), (8, "https://example.org/b")]
+    got = line_copies.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = {1: line, 2: "好的", 3: "好的", 4: rows[3][1], 5: "ok", 6: rows[5][1], 7: "Read more", 8: rows[7][1]}
+    assert {r.doc_id: r.text for r in got.collect()} == left
+    assert {r.doc_id for r in got.where(F.col("text").rlike(line_copies.LONG_LINE)).collect()} == {1, 4, 6, 8}
+
+
 def test_longer_lines_may_differ_by_more_words(spark):
     source = random.Random(6)
     lines = []
