@@ -60,12 +60,10 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                         F.col(text_column).alias("text"))
     lines = stored(texts.where("text is not null").mapInArrow(_line_hashes, LINES), "line_hashes")
     at = F.struct("id", "line")
-    firsts = stored(lines.groupBy("first_hash", "second_hash").agg(
-        F.min(at).alias("at"), F.first("n").alias("n"), F.first("marks").alias("marks"),
-        F.first("odd_words").alias("odd_words"), F.first("more_odd_words").alias("more_odd_words")), "first_lines")
-
-    copies = lines.join(firsts, ["first_hash", "second_hash"]).where(at > F.col("at")).select("id", lines["line"])
-    near = _near_earlier(texts, firsts)
+    hashes = ["first_hash", "second_hash"]
+    firsts = lines.groupBy(hashes).agg(F.min(at).alias("at"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    copies = counted(lines.select("id", "line", *hashes).join(firsts, hashes).where(at > F.col("at")).select("id", "line"), "equal_lines")
+    near = _near_earlier(texts, lines.where(F.size("marks") > 0).join(copies, ["id", "line"], "left_anti").withColumn("at", at))
     removed = copies.union(near).distinct().groupBy(F.col("id.row").alias("_row")).agg(F.collect_list("line").alias("_removed"))
     joined = docs.join(removed, "_row", "left")
     rest: Column = F.transform(F.array(F.split(text_column, "\n")), lambda all_lines: F.array_join(F.transform(
@@ -169,13 +167,15 @@ def _near_earlier(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places (``id``, ``line``) of first lines that are few edits away from an earlier one."""
     line = F.struct("at", "n", "odd_words", "more_odd_words")
     marks = firsts.select(line.alias("later"), F.explode("marks").alias("mark"))
-    earliest = marks.groupBy("mark").agg(F.min("later").alias("earlier"), F.max("later.at").alias("last")).where("earlier.at < last").drop("last")
     edits = F.floor(F.least("later.n", "earlier.n") / WORDS_PER_EDIT)
     changed = sum(F.bit_count(F.col(f"later.{c}").bitwiseXOR(F.col(f"earlier.{c}"))) for c in ("odd_words", "more_odd_words"))
     alike = (F.col("earlier.at") < F.col("later.at")) & (F.abs(F.col("later.n") - F.col("earlier.n")) <= edits) & (changed <= 2 * edits)
     places = [F.col("later.at").alias("at"), F.col("earlier.at").alias("earlier")]
 
-    shared = stored(marks.join(earliest.select("mark"), "mark", "left_semi"), "shared_marks")
+    # most marks are of one line only, so they are counted without the lines
+    repeated = counted(marks.groupBy("mark").agg(F.count("*").alias("lines")).where("lines > 1").select("mark"), "repeated_marks")
+    shared = stored(marks.join(repeated, "mark", "left_semi"), "shared_marks")
+    earliest = shared.groupBy("mark").agg(F.min("later").alias("earlier"))
     near = stored(_confirmed(texts, shared.join(earliest, "mark").where(alike).select(*places)), "near_earliest")
     rest = shared.join(near.select(F.struct("id", "line").alias("at")), F.col("later.at") == F.col("at"), "left_anti")
     others = shared.select("mark", F.col("later").alias("earlier"))
