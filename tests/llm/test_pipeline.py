@@ -19,6 +19,14 @@ def test_stages_keep_the_columns_and_restore_the_text(spark, sf001):
     assert all(stage(spark, table(spark, sf001, "documents").limit(0), sf001).count() == 0 for _, stage in corpus_pipeline.STAGES)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abc"]
+    rows = [(4, texts[0]), (4, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (9, texts[2]), (7, texts[2]), (4, None), (None, "")]
+    docs = spark.createDataFrame([(i, text, "en", "web", 0) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert len(kept) == 5 and {(r.doc_id, r.text) for r in kept} == {(4, texts[0]), (None, texts[1]), (7, texts[2]), (4, None), (None, "")}
+
+
 def test_held_out_accuracy(spark, data_dir, sf01):
     larger = f"{data_dir}/sf0.1"  # the smaller tables hold out six toxic documents
     labels = table(spark, larger, "labels").select("doc_id", "toxic")
