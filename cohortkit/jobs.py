@@ -9,11 +9,13 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import session
-from cohortkit.plans import cohort, cohort_models, records
+from cohortkit.plans import cohort, cohort_models, records, survival
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import SCHEMAS, Tables
 
@@ -158,6 +160,27 @@ def incidence_by_board(spark: SparkSession, root: str) -> DataFrame:
     return cohort.board_incidence(_rates(spark, Tables(spark, root), include_zero=True))
 
 
+def standardised_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Age- and sex-standardised incidence per health board and year."""
+    return cohort.standardised_rates(_rates(spark, Tables(spark, root), include_zero=True))
+
+
+def incidence_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Incidence of every cancer category of the code list by health board."""
+    from cohortkit.plans import codelist
+    t = Tables(spark, root)
+    definition = cohort.category_definitions(codelist.all_codes(t.code_dict_lines))
+    events = cohort.cohort_events(t.admission, t.adm_diag, t.death, t.death_diag, definition)
+    counts = cohort.stratified_counts_from_tables(events, t.person, ["category"])
+    return cohort.category_incidence(counts, t.population, definition)
+
+
+def survival_after_admission(spark: SparkSession, root: str, end: dt.date = survival.FOLLOW_UP_END) -> DataFrame:
+    """Survival curve after the index admission by health board, followed up to ``end``."""
+    t = Tables(spark, root)
+    return survival.survival_after_admission(cohort.index_admissions(_episodes(spark, t)), t.death, t.person, end)
+
+
 def case_fatality(spark: SparkSession, root: str) -> DataFrame:
     """Overall 30-day case fatality after the index admission."""
     t = Tables(spark, root)
@@ -306,10 +329,18 @@ def board_sex_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return records.board_sex_crosstab(Tables(spark, root).person)
 
 
+def linked_person_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person with registration, hospital use, diagnoses and death (stored by ``chi``)."""
+    from cohortkit.plans import linkage
+    t = Tables(spark, root)
+    linked = linkage.linked_person_records(t.person, t.admission, t.adm_diag, t.death, t.death_diag)
+    return _stored(spark, "linked_person_records", linked, key=["chi"])
+
+
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and deaths with no person row, stored apart as a quarantine."""
     t = Tables(spark, root)
-    return _stored(spark, "orphan_records", records.orphan_records(_current(t), t.death, t.person))
+    return _stored(spark, "orphan_records", records.orphan_records(t.admission, t.death, t.person))
 
 
 def diag_code_quality(spark: SparkSession, root: str) -> DataFrame:

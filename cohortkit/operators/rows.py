@@ -40,8 +40,3 @@ def latest_per_key(df: DataFrame, key: Sequence[str] | str, version: str) -> Dat
     """
     keys = [key] if isinstance(key, str) else list(key)
     return first_per_group(df, keys, [F.col(version).desc_nulls_last()])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeat rows (partial aggregation before the shuffle)."""
-    return df.dropDuplicates()

@@ -54,3 +54,9 @@ def code_dictionary(lines: DataFrame, prefix: str = "C", min_length: int = 4,
     code, desc = rec.columns[1], rec.columns[2]
     return (rec.filter(F.col(code).startswith(prefix) & (F.length(code) >= min_length))
             .select(F.col(code).alias("code"), F.col(desc).alias("description")))
+
+
+def all_codes(lines: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Every code of the list, categories and subcodes, as the column ``code``."""
+    records = code_records(lines, preamble)
+    return records.select(F.col(records.columns[1]).alias("code"))

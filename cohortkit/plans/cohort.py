@@ -44,9 +44,16 @@ def leave_one_out_definitions(spark: SparkSession, codes: Sequence[str] = WANTED
     return spark.createDataFrame(rows, "scenario string, code string")
 
 
+def category_definitions(codes: DataFrame, prefix: str = "C", length: int = 3) -> DataFrame:
+    """One definition per category of a code list: the codes of ``length`` characters that start
+    with ``prefix``. A category wants every code that starts with it (``code_prefix``)."""
+    return (codes.where(F.col("code").startswith(prefix) & (F.length("code") == length))
+            .select(F.col("code").alias("category"), F.col("code").alias("code_prefix")).distinct())
+
+
 def definition_keys(definition: DataFrame) -> list[str]:
-    """The scenario key columns of a case definition (all but ``code``)."""
-    return [c for c in definition.columns if c != "code"]
+    """The scenario key columns of a case definition (all but ``code`` or ``code_prefix``)."""
+    return [c for c in definition.columns if c not in ("code", "code_prefix")]
 
 
 # ---------------------------------------------------------------- cleaned inputs
@@ -101,17 +108,24 @@ def matching_code_ids(diag: DataFrame, definition: DataFrame,
                       positions: Sequence[int] | None = None) -> DataFrame:
     """Distinct ``(keys..., codes_id)`` having a wanted code, trimmed and upper-cased.
 
-    ``positions`` limits the diagnosis positions searched (None: any). The definition
-    is a literal code list, so it is broadcast; the result is reduced to distinct ids
-    before it meets any other table.
+    ``positions`` limits the diagnosis positions searched (None: any). A definition lists
+    whole codes (``code``) or beginnings of codes (``code_prefix``). It is a code list, so it
+    is broadcast; the result is reduced to distinct ids before it meets any other table.
+    Beginnings are matched by equality too, once for each length that occurs among them, so
+    the plan is the same for one definition and for hundreds.
     """
     keys = definition_keys(definition)
     d = diag
     if positions is not None:
         d = d.filter(F.col("pos").isin(list(positions)))
     d = d.select("codes_id", clean_code("codes").alias("code")).filter(F.col("code").isNotNull())
-    return (d.join(F.broadcast(definition), "code")
-             .select(*keys, "codes_id").distinct())
+    by = "code"
+    if "code_prefix" in definition.columns:
+        by = "code_prefix"
+        lengths = definition.agg(F.collect_set(F.length(by))).scalar()
+        d = (d.select("codes_id", "code", F.explode(lengths).alias("_length"))
+              .select("codes_id", F.substring("code", F.lit(1), F.col("_length")).alias(by)))
+    return d.join(F.broadcast(definition), by).select(*keys, "codes_id").distinct()
 
 
 def matching_episodes(admission: DataFrame, adm_diag: DataFrame, definition: DataFrame,
@@ -138,7 +152,7 @@ def episodes_to_stays(episodes: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def index_admissions(episodes: DataFrame, keys: Sequence[str] = (),
-                     order: Sequence[str] = ("cis", "episode", "dodis", "adm_code_id")) -> DataFrame:
+                     order: Sequence[str] = ("cis", "episode", "adm_code_id")) -> DataFrame:
     """Index admission of each person: lowest stay number, then its first matching episode.
 
     One window on ``chi`` gives the same result as reducing episodes to stays first,
@@ -267,6 +281,42 @@ def board_incidence(rates_with_zeros: DataFrame, keys: Sequence[str] = (), per:
                     (lo * scale).alias("lci"), (hi * scale).alias("uci"))
 
 
+def category_incidence(counts: DataFrame, population: DataFrame, definition: DataFrame, max_age: int = MAX_AGE,
+                       min_year: int = MIN_YEAR, per: float = RATE_PER) -> DataFrame:
+    """Pooled incidence of every category by health board, also where it has no events.
+
+    ``counts`` are the ``stratified_counts`` of the categories; those without a population
+    row are left out. ``person_years`` sums the population within the age and year limits.
+    """
+    strata = ["hb", "age", "sex", "year"]
+    pop = population.where((F.col("age") <= max_age) & (F.col("year") >= min_year))
+    boards = pop.groupBy("hb").agg(F.sum("n").alias("person_years"))
+    grid = definition.select("category").distinct().select("category", F.explode(
+        boards.agg(F.collect_list(F.struct("hb", "person_years"))).scalar()).alias("_board")).select("category", "_board.*")
+    events = counts.join(pop.select(*strata), strata).groupBy("category", "hb").agg(F.sum("events").alias("events"))
+    return grid.join(events, ["category", "hb"], "left").fillna(0, ["events"]).select(
+        "category", "hb", F.col("events").cast("long"), "person_years", (F.lit(per) * F.col("events") / F.col("person_years")).alias("rate"))
+
+
+def standardised_rates(rates_with_zeros: DataFrame, per: float = RATE_PER) -> DataFrame:
+    """Directly standardised incidence per health board and year, with its standard error.
+
+    Takes the rows of ``incidence_rates`` with ``include_zero=True``. The standard is the
+    population itself: an age and sex weighs as much as its share of all persons at risk.
+    So boards and years compare as if all had the same mix of ages and sexes.
+    """
+    n, events = F.col("n"), F.col("events")
+    total = rates_with_zeros.agg(F.sum("n")).scalar()
+    shares = rates_with_zeros.groupBy("age", "sex").agg((F.sum("n") / total).alias("share"))
+    rows = rates_with_zeros.join(shares, ["age", "sex"])
+    share = F.col("share")
+    g = rows.groupBy("hb", "year").agg(
+        F.sum("events").cast("long").alias("events"), F.sum("n").alias("person_years"),
+        (F.lit(per) * F.sum(share * events / n)).alias("rate"),
+        (F.lit(per) * F.sqrt(F.sum(share * share * events / (n * n)))).alias("std_error"))
+    return g.select("hb", "year", "events", "person_years", (F.lit(per) * events / F.col("person_years")).alias("crude_rate"), "rate", "std_error")
+
+
 def rates_from_tables(admission: DataFrame, adm_diag: DataFrame, death: DataFrame,
                       death_diag: DataFrame, person: DataFrame, population: DataFrame,
                       definition: DataFrame, positions: Sequence[int] | None = ADMISSION_POSITIONS,

@@ -15,7 +15,8 @@ from cohortkit.functions.columns import clean_code, code_fault
 from cohortkit.operators.joins import bounded_broadcast, stored_with_count
 from cohortkit.operators.numbering import conditional_row_number
 from cohortkit.operators.quantiles import exact_quantiles
-from cohortkit.plans.cohort import current_admissions, matching_code_ids, person_board
+from cohortkit.operators.rows import latest_per_key
+from cohortkit.plans.cohort import matching_code_ids, person_board
 
 
 # ---------------------------------------------------------------- admissions
@@ -142,16 +143,20 @@ def board_sex_crosstab(person: DataFrame) -> DataFrame:
                                 F.count(F.when(F.col("sex") == 1, 1)).alias("female")))
 
 
-def orphan_records(current: DataFrame, death: DataFrame, person: DataFrame) -> DataFrame:
-    """Admissions (current versions) and deaths whose ``chi`` has no person row."""
+def orphan_records(admission: DataFrame, death: DataFrame, person: DataFrame) -> DataFrame:
+    """Admissions and deaths whose ``chi`` has no person row, with their number of rows.
+
+    ``admission`` holds every loaded version. The current one decides whether an episode is
+    an orphan; ``n_rows`` counts all versions that name the same person.
+    """
     known = person.select("chi").distinct()
-    adm = (current.join(known, "chi", "left_anti")
-           .groupBy(F.col("adm_code_id").alias("record_id"), "chi").agg(F.count(F.lit(1)).alias("n_rows"))
-           .withColumn("source", F.lit("admission")))
+    versions = admission.groupBy("adm_code_id", "chi").agg(F.count(F.lit(1)).alias("n_rows"), F.max("loaded_at").alias("loaded_at"))
+    adm = (latest_per_key(versions, "adm_code_id", "loaded_at").join(known, "chi", "left_anti")
+           .select(F.lit("admission").alias("source"), F.col("adm_code_id").alias("record_id"), "chi", "n_rows"))
     dth = (death.join(known, "chi", "left_anti")
-           .groupBy(F.col("death_code_id").alias("record_id"), "chi")
-           .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit("death")))
-    return adm.unionByName(dth).select("source", "record_id", "chi", "n_rows")
+           .groupBy(F.lit("death").alias("source"), F.col("death_code_id").alias("record_id"), "chi")
+           .agg(F.count(F.lit(1)).alias("n_rows")))
+    return adm.unionByName(dth)
 
 
 # ---------------------------------------------------------------- diagnosis codes
@@ -187,13 +192,6 @@ def diag_positions_renumbered(adm_diag: DataFrame) -> DataFrame:
         .select("codes_id", "pos", "codes", "rank_pos")
 
 
-def current_admissions_with_quarantine(admission: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(current versions among valid rows, quarantined invalid rows)."""
-    valid, quarantine = split_invalid_admissions(admission)
-    return current_admissions(valid), quarantine
-
-
-
 def code_position_counts(adm_diag: DataFrame, death_diag: DataFrame, definition: DataFrame) -> DataFrame:
     """Rows carrying a wanted code per source table and diagnosis position.
 

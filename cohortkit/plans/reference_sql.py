@@ -21,7 +21,7 @@ episodes AS (SELECT * FROM cur WHERE adm_code_id IN (SELECT codes_id FROM adm_id
 idx AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY chi
-                                 ORDER BY cis, episode, dodis NULLS LAST, adm_code_id) AS rn
+                                 ORDER BY cis, episode, adm_code_id) AS rn
     FROM episodes) WHERE rn = 1),
 first_death AS (SELECT chi, min(dod) AS dod FROM death GROUP BY chi),
 death_ids AS (
@@ -234,7 +234,8 @@ WITH cur AS (
     SELECT *, row_number() OVER (PARTITION BY adm_code_id ORDER BY loaded_at DESC) AS rn
     FROM admission) WHERE rn = 1)
 SELECT 'admission' AS source, adm_code_id AS record_id, chi, count(*) AS n_rows
-FROM cur WHERE chi NOT IN (SELECT chi FROM person) GROUP BY ALL
+FROM admission SEMI JOIN cur USING (adm_code_id, chi)
+WHERE chi NOT IN (SELECT chi FROM person) GROUP BY ALL
 UNION ALL
 SELECT 'death', death_code_id, chi, count(*) FROM death
 WHERE chi NOT IN (SELECT chi FROM person) GROUP BY ALL
@@ -381,3 +382,84 @@ g AS (SELECT source, pos, count(*) AS n_rows, count(DISTINCT codes_id) AS n_reco
       FROM r GROUP BY source, pos)
 SELECT source, pos, n_rows, n_records, n_rows / sum(n_rows) OVER (PARTITION BY source) AS share FROM g
 """
+
+SURVIVAL_AFTER_ADMISSION_SQL = _cohort() + """,
+boards AS (SELECT chi, min(hb) AS hb FROM person GROUP BY chi HAVING count(DISTINCT hb) = 1),
+times AS (
+  SELECT hb, coalesce(d.dod <= DATE '2016-01-01', false) AS died,
+         greatest(0, datediff('day', i.dodis, CASE WHEN d.dod <= DATE '2016-01-01' THEN d.dod ELSE DATE '2016-01-01' END)) AS day
+  FROM idx i JOIN boards USING (chi) LEFT JOIN first_death d USING (chi) WHERE i.dodis IS NOT NULL),
+days AS (
+  SELECT hb, day, count(*) FILTER (died) AS n_deaths,
+         (SELECT count(*) FROM times s WHERE s.hb = t.hb AND s.day >= t.day) AS n_risk
+  FROM times t GROUP BY hb, day)
+SELECT hb, CAST(day AS INTEGER) AS day, n_risk, n_deaths,
+       product(1 - n_deaths / n_risk) OVER (PARTITION BY hb ORDER BY day) AS survival
+FROM days WHERE n_deaths > 0
+"""
+
+STANDARDISED_RATES_SQL = _cohort() + """,
+strata AS (
+  SELECT p.*, coalesce(c.events, 0) AS events FROM population p LEFT JOIN cnt c USING (hb, age, sex, year)
+  WHERE p.age <= 12 AND p.year >= 1995),
+shares AS (SELECT age, sex, sum(n) / (SELECT sum(n) FROM strata) AS share FROM strata GROUP BY age, sex)
+SELECT hb, year, CAST(sum(events) AS BIGINT) AS events, sum(n) AS person_years,
+       100000 * sum(events) / sum(n) AS crude_rate, 100000 * sum(share * events / n) AS rate,
+       100000 * sqrt(sum(share * share * events / (n * n))) AS std_error
+FROM strata JOIN shares USING (age, sex) GROUP BY hb, year
+"""
+
+INCIDENCE_BY_CATEGORY_SQL = """
+WITH categories AS (
+  SELECT DISTINCT split_part(line, ',', 1) AS category FROM code_dict_lines
+  WHERE line_no >= 8 AND length(split_part(line, ',', 1)) = 3 AND starts_with(line, 'C')),
+cur AS (
+  SELECT * FROM admission QUALIFY row_number() OVER (PARTITION BY adm_code_id ORDER BY loaded_at DESC) = 1),
+found AS (
+  SELECT DISTINCT category, codes_id FROM adm_diag JOIN categories ON starts_with(upper(trim(codes)), category)
+  WHERE pos BETWEEN 1 AND 4),
+idx AS (
+  SELECT category, chi, dodis FROM cur JOIN found ON adm_code_id = codes_id
+  QUALIFY row_number() OVER (PARTITION BY category, chi ORDER BY cis, episode, adm_code_id) = 1),
+dead AS (
+  SELECT DISTINCT category, chi FROM death JOIN death_diag ON death_code_id = codes_id
+  JOIN categories ON starts_with(upper(trim(codes)), category)),
+first_death AS (SELECT chi, min(dod) AS dod FROM death GROUP BY chi),
+ev AS (
+  SELECT category, chi, min(day) AS do_event FROM (
+    SELECT category, chi, dodis AS day FROM idx UNION ALL SELECT category, chi, dod FROM dead JOIN first_death USING (chi))
+  WHERE day IS NOT NULL GROUP BY ALL),
+pers AS (
+  SELECT chi, min(dob) AS dob, min(sex) AS sex, min(hb) AS hb FROM person GROUP BY chi
+  HAVING count(DISTINCT dob) = 1 AND count(DISTINCT sex) = 1 AND count(DISTINCT hb) = 1),
+pop AS (SELECT * FROM population WHERE age <= 12 AND year >= 1995),
+cases AS (
+  SELECT category, hb, count(*) AS events FROM (
+    SELECT category, hb, sex, CAST(round(datediff('day', dob, do_event) / 365.25) AS INTEGER) AS age,
+           CAST(year(do_event) AS INTEGER) AS year FROM ev JOIN pers USING (chi))
+  SEMI JOIN pop USING (hb, sex, age, year) GROUP BY ALL)
+SELECT category, hb, coalesce(events, 0) AS events, person_years, 100000 * coalesce(events, 0) / person_years AS rate
+FROM (SELECT category, hb, sum(n) AS person_years FROM pop, categories GROUP BY ALL) LEFT JOIN cases USING (category, hb)
+"""
+
+LINKED_PERSON_RECORDS_SQL = """
+WITH pers AS (
+  SELECT chi, CASE WHEN count(DISTINCT dob) = 1 THEN min(dob) END AS dob, CASE WHEN count(DISTINCT sex) = 1 THEN min(sex) END AS sex,
+         CASE WHEN count(DISTINCT hb) = 1 THEN min(hb) END AS hb
+  FROM person GROUP BY chi),
+cur AS (
+  SELECT * FROM admission QUALIFY row_number() OVER (PARTITION BY adm_code_id ORDER BY loaded_at DESC) = 1),
+stays AS (
+  SELECT chi, count(DISTINCT cis) AS n_stays, count(*) AS n_episodes, min(doa) AS first_doa, max(dodis) AS last_dodis
+  FROM cur GROUP BY chi),
+codes AS (
+  SELECT chi, list_sort(list(DISTINCT upper(trim(codes)))) AS codes FROM cur JOIN adm_diag ON adm_code_id = codes_id
+  WHERE trim(codes) <> '' GROUP BY chi),
+deaths AS (SELECT chi, min(dod) AS dod FROM death GROUP BY chi),
+death_codes AS (
+  SELECT chi, list_sort(list(DISTINCT upper(trim(codes)))) AS death_codes FROM death JOIN death_diag ON death_code_id = codes_id
+  WHERE trim(codes) <> '' GROUP BY chi)
+SELECT chi, dob, sex, hb, coalesce(n_stays, 0) AS n_stays, coalesce(n_episodes, 0) AS n_episodes, first_doa, last_dodis,
+       coalesce(codes, []) AS codes, dod, coalesce(death_codes, []) AS death_codes
+FROM pers LEFT JOIN stays USING (chi) LEFT JOIN codes USING (chi) LEFT JOIN deaths USING (chi) LEFT JOIN death_codes USING (chi)
+"""

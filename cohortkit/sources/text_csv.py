@@ -37,11 +37,6 @@ def clean_name(name: str) -> str:
     return re.sub(r"\s", "_", name.lower())
 
 
-def clean_names_column(c: Column) -> Column:
-    """Column version of ``clean_name`` for header fields held in a table."""
-    return F.regexp_replace(F.lower(c), r"\s", "_")
-
-
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read every file below ``path`` as ``(file, line_no, line)``, lines numbered from 1.
 

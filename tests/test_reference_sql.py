@@ -40,6 +40,10 @@ CASES = {
     "person_conflicts": sql.PERSON_CONFLICTS_SQL,
     "board_sex_crosstab": sql.BOARD_SEX_CROSSTAB_SQL,
     "orphan_records": sql.ORPHAN_RECORDS_SQL,
+    "survival_after_admission": sql.SURVIVAL_AFTER_ADMISSION_SQL,
+    "standardised_rates": sql.STANDARDISED_RATES_SQL,
+    "incidence_by_category": sql.INCIDENCE_BY_CATEGORY_SQL,
+    "linked_person_records": sql.LINKED_PERSON_RECORDS_SQL,
     "delayed_days": sql.DELAYED_DAYS_SQL,
     "delay_box_stats": sql.DELAY_BOX_STATS_SQL,
     "delay_trimmed_mean": sql.DELAY_TRIMMED_MEAN_SQL,
