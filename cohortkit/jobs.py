@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import session
+from cohortkit.operators.joins import stored_with_count
 from cohortkit.plans import cohort, cohort_models, records, survival
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import SCHEMAS, Tables
@@ -181,6 +182,17 @@ def survival_after_admission(spark: SparkSession, root: str, end: dt.date = surv
     return survival.survival_after_admission(cohort.index_admissions(_episodes(spark, t)), t.death, t.person, end)
 
 
+def matched_controls(spark: SparkSession, root: str, per_case: int = 4, seed: int = 42) -> DataFrame:
+    """Controls for every childhood case, alike in board, sex and birth year."""
+    from cohortkit.plans import controls
+    t = Tables(spark, root)
+    events, n_events = stored_with_count(_events(spark, t).select("chi", "do_event"))
+    persons = cohort.person_attributes(t.person)
+    of_cases = cohort.person_attributes(cohort.for_persons(t.person, events, n_events))
+    cases = cohort.cases_within_limits(events, of_cases)
+    return controls.matched_controls(cases, controls.person_registry(persons, events, t.death), per_case, seed)
+
+
 def case_fatality(spark: SparkSession, root: str) -> DataFrame:
     """Overall 30-day case fatality after the index admission."""
     t = Tables(spark, root)

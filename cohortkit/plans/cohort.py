@@ -220,20 +220,24 @@ def stratified_counts_from_tables(events: DataFrame, person: DataFrame, keys: Se
     return stratified_counts(events, persons, keys, **limits)
 
 
-def stratified_counts(events: DataFrame, persons: DataFrame, keys: Sequence[str] = (),
-                      max_age: int = MAX_AGE, min_year: int = MIN_YEAR,
-                      age_method: str = "round") -> DataFrame:
-    """Incident cases per ``(hb, age, sex, year)`` of the event.
-
-    ``persons`` holds unambiguous ``chi, dob, sex, hb`` (``person_attributes``). The age
-    and year limits apply after the first event was chosen, so a recurrence is never
-    counted as a new case.
+def cases_within_limits(events: DataFrame, persons: DataFrame, keys: Sequence[str] = (),
+                        max_age: int = MAX_AGE, min_year: int = MIN_YEAR,
+                        age_method: str = "round") -> DataFrame:
+    """Events of persons within the age and year limits, with ``dob, sex, hb, age, year``.
+
+    ``persons`` holds unambiguous ``chi, dob, sex, hb`` (``person_attributes``). The limits
+    apply after the first event was chosen, so a recurrence is never counted as a new case.
     """
     j = events.select(*keys, "chi", "do_event").join(persons, "chi")
-    j = (j.withColumn("age", age_at("do_event", "dob", age_method))
-          .withColumn("year", F.year("do_event"))
-          .filter((F.col("age") <= max_age) & (F.col("year") >= min_year)))
-    return j.groupBy(*keys, "hb", "age", "sex", "year").agg(F.count(F.lit(1)).alias("events"))
+    return (j.withColumn("age", age_at("do_event", "dob", age_method))
+             .withColumn("year", F.year("do_event"))
+             .filter((F.col("age") <= max_age) & (F.col("year") >= min_year)))
+
+
+def stratified_counts(events: DataFrame, persons: DataFrame, keys: Sequence[str] = (), **limits) -> DataFrame:
+    """Incident cases per ``(hb, age, sex, year)`` of the event (see ``cases_within_limits``)."""
+    return (cases_within_limits(events, persons, keys, **limits)
+            .groupBy(*keys, "hb", "age", "sex", "year").agg(F.count(F.lit(1)).alias("events")))
 
 
 def incidence_rates(counts: DataFrame, population: DataFrame, keys: Sequence[str] = (),
