@@ -283,6 +283,23 @@ def leave_one_code_out_rates(spark: SparkSession, root: str) -> DataFrame:
     return cohort_models.rate_ratio_table(coefs, keys=["code_dropped"])
 
 
+def model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Deviance, AIC, convergence and separation of the rate and fatality models, with all
+    wanted codes and with each left out."""
+    t = Tables(spark, root)
+    definitions = cohort.leave_one_out_definitions(spark, full="none")
+    rates = cohort.rates_from_tables(t.admission, t.adm_diag, t.death, t.death_diag, t.person, t.population, definitions)
+    groups = cohort.fatality_groups_from_tables(t.admission, t.adm_diag, t.death, t.person, definitions)
+    return cohort_models.model_quality(rates, groups)
+
+
+def bootstrap_rate_ratios(spark: SparkSession, root: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
+    """Incidence rate ratios with model-based limits and limits from resampled persons."""
+    from cohortkit.plans import bootstrap
+    t = Tables(spark, root)
+    return bootstrap.bootstrap_rate_ratios(_rates(spark, t), t.person.select("chi").distinct().count(), resamples, seed)
+
+
 def coefficient_spread(spark: SparkSession, root: str) -> DataFrame:
     """Box statistics of each fatality-model coefficient across the left-out-code scenarios."""
     return cohort_models.coefficient_spread(_loo_models(spark, root))

@@ -38,9 +38,12 @@ def case_definition(spark: SparkSession, codes: Sequence[str] = WANTED_CODES) ->
 
 
 def leave_one_out_definitions(spark: SparkSession, codes: Sequence[str] = WANTED_CODES,
-                              prefix: str = "drp_") -> DataFrame:
-    """One scenario per code: ``scenario = prefix + code`` with the other codes wanted."""
-    rows = [(prefix + d, c) for d in codes for c in codes if c != d]
+                              prefix: str = "drp_", full: str | None = None) -> DataFrame:
+    """One scenario per code: ``scenario = prefix + code`` with the other codes wanted.
+
+    ``full`` adds a scenario of that name with all codes.
+    """
+    rows = [(prefix + d, c) for d in codes for c in codes if c != d] + [(full, c) for c in codes if full]
     return spark.createDataFrame(rows, "scenario string, code string")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import format_p_value, inverse_logit
 from cohortkit.operators.glm import INTERCEPT, GlmFit, GlmSpec, fit_glm
+from cohortkit.operators.grid_fits import fit_quality
 from cohortkit.operators.quantiles import box_stats
 
 Z95 = 1.96
@@ -150,6 +151,20 @@ def case_fatality_rows(groups: DataFrame, fit: GlmFit) -> DataFrame:
         F.sqrt(loo).alias("sigma"))
 
 
+def model_quality(rates: DataFrame, groups: DataFrame, key: str = "scenario", name: str = "code_dropped") -> DataFrame:
+    """Deviance, likelihood, convergence and separation of the rate and the fatality model.
+
+    One row per model and case definition (``key``), for rate strata and fatality groups
+    that were made for several definitions. Both tables are bounded by the population
+    grid, so each fit takes place in one task.
+    """
+    of_rates = rates.select(F.lit("rates").alias("model"), F.lit("poisson").alias("family"), key, F.col("events").cast("double").alias("y"),
+                            F.col("n").alias("size"), (F.col("year") / 10.0).alias("x"), F.col("hb").alias("level"))
+    of_groups = groups.select(F.lit("fatality").alias("model"), F.lit("binomial").alias("family"), key, F.col("death_30_day").cast("double").alias("y"),
+                              F.col("admission").cast("double").alias("size"), F.col("sex").cast("double").alias("x"), F.col("hb").alias("level"))
+    return fit_quality(of_rates.unionByName(of_groups).withColumnRenamed(key, name), ["model", name])
+
+
 def coefficient_spread(coefs: DataFrame, by: Sequence[str] = ("term",)) -> DataFrame:
     """Box statistics of each term's estimate across scenarios."""
     return box_stats(coefs, list(by), "estimate")
