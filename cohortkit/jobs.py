@@ -63,16 +63,14 @@ def admission_current(spark: SparkSession, root: str, folder: str | None = None)
 
     With the ``folder`` of an earlier run, the feed is merged into that run's table; rows
     that it has already change nothing."""
-    from cohortkit.sources.keyed import KeyedTable
+    from cohortkit.sources.appended import append_new_versions, current_rows
     t = Tables(spark, root)
     valid, quarantine = records.split_invalid_admissions(t.admission)
-    folder, run = folder or session.run_folder(spark, "admission_current"), session.new_run_id()
-    sinks.write_parquet(quarantine, f"{folder}/quarantine/run={run}")
-    table = KeyedTable(spark, folder + "/current", "adm_code_id", "loaded_at", SCHEMAS["admission"])
-    # the merge keeps the newest version of each episode id (copies tie harmlessly)
-    table.merge(valid, batch_id=run)
-    return table.read().select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn",
-                               "loaded_at")
+    folder = folder or session.run_folder(spark, "admission_current")
+    sinks.write_parquet(quarantine, f"{folder}/quarantine/run={session.new_run_id()}")
+    append_new_versions(valid, folder + "/versions", "adm_code_id", "loaded_at")
+    return current_rows(spark, folder + "/versions", SCHEMAS["admission"], "adm_code_id", "loaded_at") \
+        .select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn", "loaded_at")
 
 
 def death_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -589,29 +587,26 @@ def delay_linear_model(spark: SparkSession, root: str) -> DataFrame:
 # folder it goes on where it stopped; without one it starts anew in a fresh folder.
 
 def stream_admission_current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The admission feed streamed into the current-version table until caught up."""
+    """The admission feed streamed into the table of versions until caught up; the current ones."""
     from cohortkit.streaming import feeds
     folder = folder or session.run_folder(spark, "stream_admission_current")
     feeds.run_admission_current(spark, feeds.table_stream(spark, root, "admission"),
-                                folder + "/current", folder + "/checkpoint")
-    return feeds.current_table(spark, folder + "/current").read() \
+                                folder + "/versions", folder + "/checkpoint")
+    return feeds.current_admissions(spark, folder + "/versions") \
         .select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn", "loaded_at")
 
 
 def stream_late_arrivals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Arrival-day latency counts of the admission feed, maintained as a stream."""
-    from cohortkit.sources.keyed import KeyedTable
     from cohortkit.streaming import feeds
     folder = folder or session.run_folder(spark, "stream_late_arrivals")
     feeds.run_late_arrivals(spark, feeds.table_stream(spark, root, "admission"),
                             folder + "/table", folder + "/checkpoint")
-    return KeyedTable(spark, folder + "/table", "load_date", "_epoch", feeds.LATE_SCHEMA).read() \
-        .drop("_epoch")
+    return feeds.late_arrivals(spark, folder + "/table")
 
 
 def stream_incidence_rates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The incidence rate table kept current while admission versions stream in."""
-    from cohortkit.sources.keyed import SnapshotTable
     from cohortkit.streaming import feeds
     t = Tables(spark, root)
     folder = folder or session.run_folder(spark, "stream_incidence_rates")
@@ -619,16 +614,23 @@ def stream_incidence_rates(spark: SparkSession, root: str, folder: str | None =
               "person": t.person, "population": t.population}
     feeds.run_incidence_rates(spark, feeds.table_stream(spark, root, "admission"),
                               static, folder, folder + "/checkpoint")
-    return SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).read()
+    return feeds.incidence_rates(spark, folder)
+
+
+def stream_case_fatality(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """30-day fatality by board and sex, kept current while admissions and deaths stream in."""
+    from cohortkit.streaming import feeds
+    t = Tables(spark, root)
+    folder = folder or session.run_folder(spark, "stream_case_fatality")
+    feeds.run_case_fatality(spark, feeds.table_stream(spark, root, "admission"), feeds.table_stream(spark, root, "death"),
+                            {"adm_diag": t.adm_diag, "person": t.person}, folder, folder + "/checkpoint")
+    return feeds.case_fatality(spark, folder)
 
 
 def stream_tidy_waits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Waiting-time extract files tidied as they land, each file's rows added once."""
-    from cohortkit.sources.keyed import KeyedTable
-    from cohortkit.plans import waits
     from cohortkit.streaming import feeds
     folder = folder or session.run_folder(spark, "stream_tidy_waits")
     feeds.run_tidy_waits(spark, feeds.table_stream(spark, root, "wait_files"),
                          folder + "/table", folder + "/checkpoint")
-    return KeyedTable(spark, folder + "/table", waits.TIDY_KEYS, "_seen", feeds.TIDY_SCHEMA).read() \
-        .drop("_seen")
+    return feeds.tidy_waits(spark, folder + "/table")

@@ -44,6 +44,7 @@ CASES = {
     "standardised_rates": sql.STANDARDISED_RATES_SQL,
     "incidence_by_category": sql.INCIDENCE_BY_CATEGORY_SQL,
     "linked_person_records": sql.LINKED_PERSON_RECORDS_SQL,
+    "stream_case_fatality": sql.CASE_FATALITY_BY_GROUP_SQL,
     "delayed_days": sql.DELAYED_DAYS_SQL,
     "delay_box_stats": sql.DELAY_BOX_STATS_SQL,
     "delay_trimmed_mean": sql.DELAY_TRIMMED_MEAN_SQL,

@@ -1,14 +1,16 @@
 """Streams over files landing in a folder: order, batching and restarts."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
 from cohortkit.plans import cohort
-from cohortkit.sources.keyed import KeyedTable, SnapshotTable
-from cohortkit.sources.tables import SCHEMAS
+from cohortkit.sources import appended
+from cohortkit.sources.tables import SCHEMAS, Tables
 from cohortkit.streaming import feeds
 
 D = dt.date
@@ -42,11 +44,13 @@ def test_stream_current_matches_batch_whatever_the_order(spark, tmp_path):
     stream = (spark.readStream.schema(SCHEMAS["admission"]).option("maxFilesPerTrigger", 1)
               .parquet(landing + "/*"))
     feeds.run_admission_current(spark, stream, table, str(tmp_path / "ck"))
-    got = sorted(tuple(r) for r in feeds.current_table(spark, table).read().collect())
+    got = sorted(tuple(r) for r in feeds.current_admissions(spark, table).collect())
     expected = sorted(tuple(r) for r in cohort.current_admissions(
         spark.createDataFrame(rows, SCHEMAS["admission"])).select(*SCHEMAS["admission"].fieldNames()).collect())
     assert got == expected
-    assert len(feeds.current_table(spark, table).commits()) >= 2
+    # every batch is there; those written again after a stop change nothing
+    appended.append_rows(spark.createDataFrame(newest_first[5:25], SCHEMAS["admission"]), table)
+    assert sorted(tuple(r) for r in feeds.current_admissions(spark, table).collect()) == expected
 
 
 def test_stream_restart_does_not_reapply(spark, tmp_path):
@@ -59,24 +63,44 @@ def test_stream_restart_does_not_reapply(spark, tmp_path):
         return spark.readStream.schema(SCHEMAS["admission"]).parquet(landing + "/*")
 
     feeds.run_admission_current(spark, stream(), table, ck)
-    n_commits = len(feeds.current_table(spark, table).commits())
-    # restart on the same checkpoint with nothing new: no new version
+    assert spark.read.parquet(table).count() == 30
+    # restart on the same checkpoint with nothing new: no further rows
     feeds.run_admission_current(spark, stream(), table, ck)
-    assert len(feeds.current_table(spark, table).commits()) == n_commits
+    assert spark.read.parquet(table).count() == 30
     land(spark, landing, rows[30:], "b")
     feeds.run_admission_current(spark, stream(), table, ck)
-    got = sorted(tuple(r) for r in feeds.current_table(spark, table).read().collect())
+    got = sorted(tuple(r) for r in feeds.current_admissions(spark, table).collect())
     expected = sorted(tuple(r) for r in cohort.current_admissions(
         spark.createDataFrame(rows, SCHEMAS["admission"])).select(*SCHEMAS["admission"].fieldNames()).collect())
     assert got == expected
 
 
-def test_keyed_table_skips_a_batch_applied_before(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "kt"), "adm_code_id", "loaded_at", SCHEMAS["admission"])
-    df = spark.createDataFrame(admission_rows()[:5], SCHEMAS["admission"])
-    assert t.merge(cohort.current_admissions(df), "epoch-0") is True
-    assert t.merge(cohort.current_admissions(df), "epoch-0") is False
-    assert t.read().count() == len({r[4] for r in admission_rows()[:5]})
+def test_versions_are_added_once(spark, tmp_path):
+    path, schema = str(tmp_path / "versions"), "k long, v long, payload string"
+    read = lambda: {r.k: (r.v, r.payload) for r in appended.current_rows(spark, path, rows.schema, "k", "v").collect()}
+    rows = spark.createDataFrame([(k, 1, f"a{k}") for k in range(20)], schema)
+    appended.append_new_versions(rows.limit(0), path, "k", "v")
+    assert read() == {}
+    appended.append_new_versions(rows, path, "k", "v")
+    # one key gets a newer version, another an older one (no effect), and a new key arrives
+    second = spark.createDataFrame([(7, 2, "b7"), (7, 2, "b7"), (8, 0, "old8"), (500, 1, "new500"), (3, 1, "a3")], schema)
+    for _ in range(2):
+        appended.append_new_versions(second, path, "k", "v")
+        assert read() == {k: (1, f"a{k}") for k in range(20)} | {7: (2, "b7"), 500: (1, "new500")}
+        assert appended.appended_rows(spark, path, rows.schema).count() == 23
+
+
+def test_the_last_complete_result_counts(spark, tmp_path):
+    path = str(tmp_path / "result")
+    rows = spark.range(3)
+    assert appended.last_result(spark, path, rows.schema).count() == 0
+    for batch, df in ((9, rows), (10, rows.limit(2)), (10, rows.limit(2))):
+        appended.write_result(df, path, batch)
+    # the folder of a batch whose write was broken off, made up for the test
+    os.makedirs(f"{path}/000000000011-broken")
+    assert appended.last_result(spark, path, rows.schema).count() == 2
+    appended.write_result(rows.limit(0), path, 12)
+    assert appended.last_result(spark, path, rows.schema).count() == 0
 
 
 def test_late_arrival_counts(spark, tmp_path):
@@ -86,46 +110,13 @@ def test_late_arrival_counts(spark, tmp_path):
     folder = str(tmp_path / "late")
     feeds.run_late_arrivals(spark, spark.readStream.schema(SCHEMAS["admission"]).parquet(landing + "/*"),
                             folder, str(tmp_path / "ck"))
-    got = KeyedTable(spark, folder, "load_date", "_epoch", feeds.LATE_SCHEMA).read()
+    got = feeds.late_arrivals(spark, folder)
     assert got.agg(F.sum("n_rows")).first()[0] == len(rows)
     late = sum(1 for r in rows if (r[7].date() - r[5]).days > 90)
     assert got.agg(F.sum("n_late")).first()[0] == late
 
 
-def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    import os
-    schema = "k long, v long, payload string"
-    from pyspark.sql import types as T
-    st = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()),
-                       T.StructField("payload", T.StringType())])
-    path = str(tmp_path / "kb")
-    t = KeyedTable(spark, path, "k", "v", st, buckets=8)
-    first = [(k, 1, f"a{k}") for k in range(100)]
-    assert t.merge(spark.createDataFrame(first, schema), "b1")
-    # one key gets a newer version, another an older one (ignored), and a new key arrives
-    second = [(7, 2, "b7"), (8, 0, "old8"), (500, 1, "new500")]
-    assert t.merge(spark.createDataFrame(second, schema), "b2")
-    want = {k: (v, p) for k, v, p in first}
-    for k, v, p in second:
-        if k not in want or v > want[k][0]:
-            want[k] = (v, p)
-    got = {r.k: (r.v, r.payload) for r in t.read().collect()}
-    assert got == want
-    touched = {r._b for r in spark.createDataFrame(second, schema).select(t.bucket_of().alias("_b")).collect()}
-    written = [d for d in os.listdir(os.path.join(path, "data", "v=2")) if d.startswith("_b=")]
-    assert sorted(int(d[3:]) for d in written) == sorted(touched) and len(touched) < 8
-    last = t.commits()[-1]
-    assert last.n_rows == len(want) and sum(last.bucket_rows) == len(want)
-    # the same batch again changes nothing
-    assert t.merge(spark.createDataFrame(second, schema), "b2") is False
-
-
 def test_stream_rates_match_batch_over_several_batches(spark, tmp_path, data_dir):
-    import os
-
-    from cohortkit import jobs
-    from cohortkit.sources.tables import Tables
-
     root = os.path.join(data_dir, "odd")
     t = Tables(spark, root)
     landing = str(tmp_path / "landing")
@@ -140,8 +131,8 @@ def test_stream_rates_match_batch_over_several_batches(spark, tmp_path, data_dir
               "person": t.person, "population": t.population}
     folder = str(tmp_path / "rates")
     feeds.run_incidence_rates(spark, stream, static, folder, str(tmp_path / "ck"))
-    got = feeds.SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).read()
-    assert len(feeds.SnapshotTable(spark, folder + "/rates", feeds.RATES_SCHEMA).commits()) >= 2
+    got = feeds.incidence_rates(spark, folder)
+    assert len(os.listdir(folder + "/rates")) == 3  # one result for each batch
     want = jobs.incidence_rates(spark, root)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
@@ -162,10 +153,37 @@ def test_streams_read_folder_tables_and_resume(spark, sf001, tmp_path):
     assert again.select("adm_code_id").distinct().count() == again.count()
 
 
-def test_empty_first_batch_does_not_stop_a_table(spark, tmp_path):
-    rows = spark.range(3).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v"))
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "k", "v", rows.schema)
-    whole = SnapshotTable(spark, str(tmp_path / "whole"), rows.schema)
-    for batch, name in ((rows.limit(0), "a"), (rows, "b")):
-        assert keyed.merge(batch, name) and whole.replace(batch, name)
-    assert keyed.read().count() == whole.read().count() == 3
+@pytest.mark.parametrize("order", ["deaths first", "admissions first", "mixed"])
+def test_stream_fatality_equals_the_batch_result(spark, tmp_path, data_dir, order):
+    """Files land one by one, and the stream stops and starts again after each of them."""
+    root, landing, folder = os.path.join(data_dir, "odd"), str(tmp_path / "landing"), str(tmp_path / "stream")
+    t = Tables(spark, root)
+    # older versions of admissions land last, so that they must not win
+    newest_first = F.ntile(2).over(Window.orderBy(F.col("loaded_at").desc()))
+    parts = [("admission", t.admission.withColumn("_n", newest_first).where(f"_n = {k}").drop("_n")) for k in (1, 2)]
+    deaths = [("death", t.death.where(F.pmod(F.hash("chi"), F.lit(2)) == k)) for k in (0, 1)]
+    files = {"deaths first": deaths + parts, "admissions first": parts + deaths, "mixed": [deaths[0], parts[0], deaths[1], parts[1]]}[order]
+    for name in ("admission", "death"):
+        os.makedirs(f"{landing}/{name}.parquet")
+    static, want = {"adm_diag": t.adm_diag, "person": t.person}, jobs.case_fatality_by_group(spark, root)
+    for k, (name, rows) in enumerate(files):
+        rows.coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+        feeds.run_case_fatality(spark, feeds.table_stream(spark, landing, "admission"), feeds.table_stream(spark, landing, "death"),
+                                static, folder, folder + "/checkpoint")
+        assert (feeds.case_fatality(spark, folder).count() > 0) == any(name == "admission" for name, _ in files[:k + 1])
+    assert sorted(map(tuple, feeds.case_fatality(spark, folder).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_later_version_takes_a_death_back(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "stream")
+    os.makedirs(f"{landing}/admission.parquet")
+    add = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    static = {"adm_diag": spark.createDataFrame([(1, 1, "C92.0")], SCHEMAS["adm_diag"]),
+              "person": spark.createDataFrame([("p", D(2000, 1, 1), 0, "Fife")], SCHEMAS["person"])}
+    add("death", [("p", D(2010, 2, 1), 1)])
+    found = []
+    for day, dodis in ((1, D(2010, 1, 20)), (2, D(2009, 12, 1))):
+        add("admission", [("p", 1, 1, D(2009, 11, 1), 1, dodis, 1, dt.datetime(2011, 1, day))])
+        feeds.run_case_fatality(spark, feeds.table_stream(spark, landing, "admission"), feeds.table_stream(spark, landing, "death"), static, folder, folder + "/checkpoint")
+        found += [tuple(r) for r in feeds.case_fatality(spark, folder).collect()]
+    assert found == [("Fife", 0, 1, 1, 100.0), ("Fife", 0, 0, 1, 0.0)]
