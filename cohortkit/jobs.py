@@ -397,10 +397,10 @@ def diag_positions_renumbered(spark: SparkSession, root: str) -> DataFrame:
 def resample_admissions(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Bootstrap input: ``n`` current episodes drawn with replacement (default: as many as exist)."""
     from cohortkit.operators import sampling
-    cur = _current(Tables(spark, root)).select("adm_code_id", "chi", "doa", "dodis")
-    if n is None:
-        n = cur.count()
-    return sampling.resample(cur, n, seed, ["adm_code_id"]).select("draw", "adm_code_id", "chi", "doa", "dodis")
+    t = Tables(spark, root)
+    cur = _current(t).select("adm_code_id", "chi", "doa", "dodis")
+    drawn = sampling.resample(cur, n, seed, ["adm_code_id"], keys=t.admission.select("adm_code_id").distinct())
+    return drawn.select("draw", "adm_code_id", "chi", "doa", "dodis")
 
 
 def assign_person_groups(spark: SparkSession, root: str, weights=None, seed: int = 42) -> DataFrame:
@@ -422,15 +422,19 @@ def expand_population(spark: SparkSession, root: str, max_age: int = cohort.MAX_
 def sample_persons(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A simple random sample of exactly min(n, persons) distinct persons with their dob."""
     from cohortkit.operators import sampling
-    persons = Tables(spark, root).person.groupBy("chi").agg(F.min("dob").alias("dob"))
-    return sampling.sample_n(persons, n, seed, ["chi"])
+    person = Tables(spark, root).person
+    chosen = sampling.sample_filter(person.select("chi").distinct(), seed, ["chi"], n=n)
+    return person.where(chosen).groupBy("chi").agg(F.min("dob").alias("dob"))
 
 
 def sample_admissions_frac(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """round(fraction * count) current episodes, without repeats."""
+    """round(fraction * count) current episodes, without repeats.
+
+    The episodes are chosen by id, so only their versions are compared."""
     from cohortkit.operators import sampling
-    cur = _current(Tables(spark, root)).select(*SCHEMAS["admission"].fieldNames()).persist()
-    return sampling.sample_fraction(cur, fraction, seed, ["adm_code_id"]) \
+    admission = Tables(spark, root).admission
+    chosen = sampling.sample_filter(admission.select("adm_code_id").distinct(), seed, ["adm_code_id"], fraction=fraction)
+    return cohort.current_admissions(admission.where(chosen)) \
         .select("adm_code_id", "chi", "cis", "episode", "doa", "dodis", "locn", "loaded_at")
 
 

@@ -1,34 +1,31 @@
 """Seeded, repeatable sampling that does not depend on partitioning.
 
-Each row's random number is a hash of the seed and the row's key, so the same seed
-and input give the same rows however the data is split. Sizes are exact:
-
-* ``sample_n``     - the n rows with the smallest hash. Up to ``TOP_N_ROWS`` rows
-                     this is a top-n merged per task; above it, rows under a hash
-                     threshold are kept and numbered across range partitions, so
-                     no task ever holds the whole sample
-* ``sample_fraction`` - ``round(f * count)`` rows, the count being one aggregate
-* ``resample``     - n draws with replacement: draw i picks the row numbered
-                     ``1 + floor(u_i * N)`` in key order, joined on that number
-* ``assign_groups`` - each key's hash falls into one of the cumulative weight bands
+Each row's random number is a hash of the seed and the row's key, so the same seed and input
+give the same rows however the data is split. Sizes are exact, and no table is sorted or cached
+for a sample:
+
+* ``sample_filter``   - a condition on the key that holds for exactly n keys: those with the
+                        smallest hashes. Rows are counted by the leading bits of their hash
+                        first; only the rows of the one bucket in which the n-th lies are looked at
+                        further. As a filter it can be applied before costly steps
+* ``sample_n``, ``sample_fraction`` - the rows that meet it
+* ``resample``        - n draws with replacement: rows are numbered within buckets of their hash,
+                        and draw i picks the row numbered ``1 + floor(u_i * N)``
+* ``assign_groups``   - each key's hash falls into one of the cumulative weight bands
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.numbering import global_row_number
-
 _BITS = 53
-# Largest sample taken as a plain top-n: each task keeps up to this many rows and one
-# task merges them, so the bound caps the memory of that merge.
-TOP_N_ROWS = 200_000
-# Slack of the hash threshold, in standard deviations of the number of rows under it.
-_SLACK_SD = 8.0
+#: Bits of the hash by which rows are counted at a time, and the rows of a bucket that may be sorted.
+BUCKET_BITS = 12
+SORTED_ROWS = 10_000
+_HASH_BITS = 63
 
 
 def hash_unit(seed: int, *cols: str | Column) -> Column:
@@ -37,50 +34,76 @@ def hash_unit(seed: int, *cols: str | Column) -> Column:
     return (h.bitwiseAND(F.lit((1 << _BITS) - 1))).cast("double") / F.lit(float(1 << _BITS))
 
 
-def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str], total: int | None = None,
-             top_n_rows: int = TOP_N_ROWS) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, each row equally likely; ``key`` must be unique.
+def _hash_number(seed: int, key: Sequence[str]) -> Column:
+    """A random whole number of 63 bits for each key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *key), 1)
+
 
-    The chosen rows are those with the ``n`` smallest hash values (ties broken by
-    key), whichever plan is used. ``total`` is the row count when the caller knows it.
+def sample_filter(keys: DataFrame, seed: int, key: Sequence[str], n: int | None = None, fraction: float | None = None) -> Column:
+    """A condition on the columns ``key`` that holds for exactly ``min(n, rows)`` rows of ``keys``.
+
+    Instead of ``n``, ``fraction`` takes that part of the rows, rounded half up. ``keys`` holds each
+    key once. Every key is equally likely. A pass counts rows per bucket, at most 4,096 numbers;
+    further ones narrow the bucket down until it is small enough to sort.
     """
-    n = int(n)
-    withu = df.withColumn("_u", hash_unit(seed, *key))
-    if n <= top_n_rows:
-        return withu.orderBy("_u", *key).limit(n).drop("_u")
-    total = df.count() if total is None else int(total)
-    if n >= total:
-        return df
-    # The count of rows with hash below t is Binomial(total, t). Start t about
-    # _SLACK_SD standard deviations (sqrt(n)) above n / total, so the first pass keeps
-    # at least n rows with near certainty; if it does not, widen t and try again.
-    t = (n + _SLACK_SD * math.sqrt(n) + 16) / total
+    rows = keys.select(*key, _hash_number(seed, key).alias("_hash"))
+    low, bits = 0, _HASH_BITS
     while True:
-        cand = withu.filter(F.col("_u") < F.lit(min(t, 1.0)))
-        numbered = global_row_number(cand, ["_u", *key], "_k")
-        if t >= 1.0 or numbered.filter(F.col("_k") == n).limit(1).count() == 1:
+        within = rows.where((F.col("_hash") >= low) & (F.col("_hash") <= low + (1 << bits) - 1))
+        bits -= BUCKET_BITS
+        counts = sorted(within.groupBy(F.shiftright("_hash", bits).alias("bucket")).count().collect())
+        if bits == _HASH_BITS - BUCKET_BITS:
+            total = sum(count for _, count in counts)
+            n = int(fraction * total + 0.5) if n is None else int(n)
+            if n >= total:
+                return F.lit(True)
+            if n <= 0:
+                return F.lit(False)
+        for bucket, count in counts:
+            if n <= count:
+                break
+            n -= count
+        low = bucket << bits
+        if count <= SORTED_ROWS or bits < BUCKET_BITS:
             break
-        t *= 2.0
-    return numbered.filter(F.col("_k") <= n).drop("_u", "_k")
+    last = within.where(F.shiftright("_hash", bits) == bucket).orderBy("_hash", *key).offset(n - 1).first()
+    number = _hash_number(seed, key)
+    up_to = F.struct(*key) <= F.struct(*[F.lit(last[c]).cast(keys.schema[c].dataType).alias(c) for c in key])
+    return (number < last["_hash"]) | ((number == last["_hash"]) & up_to)
+
 
+def sample_n(df: DataFrame, n: int, seed: int, key: Sequence[str]) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows, each row equally likely; ``key`` must be unique and never null."""
+    return df.where(sample_filter(df, seed, key, n=n))
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int, key: Sequence[str],
-                    top_n_rows: int = TOP_N_ROWS) -> DataFrame:
-    """``round(fraction * rows)`` rows (half up) without repeats; ``key`` must be unique."""
-    total = df.count()
-    k = int(fraction * total + 0.5)
-    return sample_n(df, k, seed, key, total=total, top_n_rows=top_n_rows)
 
+def sample_fraction(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
+    """``round(fraction * rows)`` rows (half up) without repeats; ``key`` must be unique and never null."""
+    return df.where(sample_filter(df, seed, key, fraction=fraction))
 
-def resample(df: DataFrame, n: int, seed: int, key: Sequence[str], name: str = "draw") -> DataFrame:
-    """``n`` rows drawn independently and uniformly with replacement, numbered 1..n."""
-    numbered = global_row_number(df, list(key), "_row").persist()
-    total = numbered.count()
+
+def resample(df: DataFrame, n: int | None, seed: int, key: Sequence[str], name: str = "draw", keys: DataFrame | None = None) -> DataFrame:
+    """``n`` rows drawn independently and uniformly with replacement, numbered 1..n.
+
+    By default as many as there are rows. ``keys`` may give the keys of ``df``, if they are cheaper to
+    read by themselves. The rows are dealt to buckets of their hash and numbered there, so
+    none but the rows of a bucket is ever sorted together; the buckets' sizes, one number each,
+    tell where each one's numbers begin.
+    """
+    bucket = F.shiftright(_hash_number(seed, key), _HASH_BITS - BUCKET_BITS)
+    sizes = dict((df if keys is None else keys).groupBy(bucket.alias("bucket")).count().collect())
+    begins, total = [], 0
+    for k in range(1 << BUCKET_BITS):
+        begins.append(total)
+        total += sizes.get(k, 0)
     if total == 0:
-        numbered.unpersist()
         return df.limit(0).withColumn(name, F.lit(None).cast("long"))
     spark = df.sparkSession
-    draws = spark.range(1, int(n) + 1).withColumnRenamed("id", name)
+    starts = F.broadcast(spark.createDataFrame(list(enumerate(begins)), "_bucket long, _begin long"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    numbered = (df.withColumn("_bucket", bucket).withColumn("_place", place).join(starts, "_bucket")
+                .withColumn("_row", F.col("_begin") + F.col("_place")).drop("_bucket", "_place", "_begin"))
+    draws = spark.range(1, int(total if n is None else n) + 1).withColumnRenamed("id", name)
     draws = draws.withColumn("_row", (F.floor(hash_unit(seed, name) * total) + 1).cast("long"))
     return draws.join(numbered, "_row").drop("_row")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import code_fault
+from cohortkit import jobs
 from cohortkit.operators import numbering, quantiles, sampling
 from cohortkit.operators.quantiles import trimmed_mean
 from cohortkit.operators.rows import first_per_group, latest_per_key
@@ -84,18 +85,30 @@ def test_sampling_is_exact_repeatable_and_partition_free(spark):
     assert c != a
 
 
-@pytest.mark.parametrize("n", [1, 37, 100, 1999, 2000, 2500])
-def test_sampling_threshold_plan_matches_top_n(spark, n):
-    # keys with a gap and a null-free string column; the threshold plan (forced by a
-    # top-n bound of 0) must pick exactly the rows of the top-n plan
+@pytest.mark.parametrize("sorted_rows", [1, 10_000])
+@pytest.mark.parametrize("n", [0, 1, 37, 100, 1999, 2000, 2500])
+def test_sample_takes_the_smallest_hashes_whatever_the_buckets(spark, monkeypatch, n, sorted_rows):
+    monkeypatch.setattr(sampling, "SORTED_ROWS", sorted_rows)
     df = spark.createDataFrame([(i * 3 + 1, f"p{i:05d}") for i in range(2000)], "id long, chi string")
-    top = sorted(tuple(r) for r in sampling.sample_n(df, n, 7, ["id"]).collect())
-    spread = sampling.sample_n(df.repartition(5), n, 7, ["id"], top_n_rows=0)
-    got = sorted(tuple(r) for r in spread.collect())
-    assert got == top and len(got) == min(n, 2000)
-    assert spread.columns == ["id", "chi"]
-    frac = sampling.sample_fraction(df, 0.3, 7, ["id"], top_n_rows=0).collect()
-    assert len(frac) == 600 and len({r.id for r in frac}) == 600
+    sample = sampling.sample_n(df.repartition(5), n, 7, ["id", "chi"])
+    want = df.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(7), "id", "chi"), 1)).limit(n)
+    assert sample.columns == ["id", "chi"] and sorted(sample.collect()) == sorted(want.collect())
+
+
+def test_sampling_of_equal_hashes(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_hash_number", lambda seed, key: F.lit(5).cast("long"))
+    df = spark.range(100)
+    assert sorted(r.id for r in sampling.sample_n(df, 30, 1, ["id"]).collect()) == list(range(30))
+
+
+def test_samples_do_not_sort_the_table(spark, sf001):
+    plan = lambda df: df._jdf.queryExecution().toString()
+    sample = jobs.sample_admissions_frac(spark, sf001)
+    assert "rangepartitioning" not in plan(sample) + plan(jobs.resample_admissions(spark, sf001)) + plan(jobs.sample_persons(spark, sf001))
+    # rows are chosen before the versions of an episode are compared
+    lines = plan(sample).split("== Physical Plan ==")[1].splitlines()
+    chosen = max(i for i, line in enumerate(lines) if "Filter" in line and "xxhash64" in line)
+    assert chosen > max(i for i, line in enumerate(lines) if "Exchange" in line)
 
 
 def test_resample_draws_with_replacement(spark):
