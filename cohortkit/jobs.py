@@ -521,6 +521,12 @@ def waits_model_by_year(spark: SparkSession, root: str) -> DataFrame:
     return waits.waits_model_by_year(spark, _tidy(spark, root))
 
 
+def waits_expected_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Expected wait of every cell from its year's model, with diagnostics."""
+    from cohortkit.plans import waits
+    return waits.waits_expected_by_year(_tidy(spark, root).persist())
+
+
 def publish_wide(spark: SparkSession, root: str) -> DataFrame:
     """Tidy waits packed back into wide CSV files, one folder per site and year."""
     from cohortkit.plans import waits

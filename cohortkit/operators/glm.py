@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,9 @@ from cohortkit.operators.joins import bounded_broadcast
 INTERCEPT = "(Intercept)"
 # Up to this many groups, coefficients travel inside the plan as literals.
 LITERAL_GROUPS = 2000
+# A term counts as a combination of earlier ones if less than this share of it is its own.
+_OWN_SHARE = 1e-11
+_NO_GAP = 1e-8
 
 
 @dataclass
@@ -73,6 +77,8 @@ class GroupFit:
     nobs: int
     dispersion: float
     df_residual: int
+    #: x'Gx is 0 for those rows x of the design whose linear predictor the fitted rows determine.
+    gap: np.ndarray | None = None
 
 
 @dataclass
@@ -145,6 +151,38 @@ class GlmFit:
     def n_parameters(self) -> int:
         return int(self.only().active.sum())
 
+    # ------------------------------------------------------------ any number of groups
+    def score(self, df: DataFrame) -> DataFrame:
+        """``df`` with the linear predictor ``fitted``, its standard error ``se_fit`` and the number
+        of coefficients ``n_parameters`` of its group's fit.
+
+        Coefficients and covariances come from a joined table of one row per group. All
+        three are null without a fit; the first two also where the fitted rows don't
+        determine them: for a missing or new factor level, or one that occurred only
+        together with another.
+        """
+        spark, size = df.sparkSession, len(self.terms)
+        rows = [(*key, np.nan_to_num(g.beta).tolist(), np.nan_to_num(g.cov).ravel().tolist(), g.gap.ravel().tolist(), int(g.active.sum()))
+                for key, g in self.fits.items() if g.gap is not None]
+        kind = T.ArrayType(T.DoubleType())
+        schema = T.StructType([*[T.StructField(f"_of_{c}", t) for c, t in self._group_types()], T.StructField("_beta", kind),
+                               T.StructField("_cov", kind), T.StructField("_gap", kind), T.StructField("n_parameters", T.IntegerType())])
+        same = F.lit(True)
+        for c in self.group:
+            same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+        out = df.join(bounded_broadcast(spark.createDataFrame(rows, schema), len(rows)), same, "left").withColumn("_x", F.array(*self.term_exprs))
+
+        def quadratic(matrix: str) -> Column:
+            cells = [F.get(matrix, a * size + b) * F.get("_x", a) * F.get("_x", b) for a in range(size) for b in range(size)]
+            return reduce(Column.__add__, cells)
+
+        known = quadratic("_gap") < _NO_GAP
+        for f in self.spec.factors:
+            known = known & F.col(f).isNotNull()
+        predictor = reduce(Column.__add__, [F.get("_beta", a) * F.get("_x", a) for a in range(size)])
+        return (out.withColumn("fitted", F.when(known, predictor)).withColumn("se_fit", F.when(known, F.sqrt(quadratic("_cov"))))
+                .drop("_x", "_beta", "_cov", "_gap", *[f"_of_{c}" for c in self.group]))
+
 
 # ---------------------------------------------------------------- fitting
 
@@ -311,7 +349,7 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
                 c = np.array([r[f"_c{a}"] or 0.0 for a in range(p)])
                 active = _active_mask(spec_n, terms, len(numeric), all_levels,
                                       levels_by_group.get(key, {}))
-                active &= np.diag(A) > 0
+                active = _independent(A, active & (np.diag(A) > 0))
                 prev = state.get(key)
                 dev_now = float(r["_dev"])
                 if prev is not None and prev[2]:
@@ -344,7 +382,7 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
                     cov[np.ix_(idx, idx)] = inv * disp
                     full = np.full(p, np.nan)
                     full[idx] = use_beta[idx]
-                    fits[key] = GroupFit(key, full, cov, active, True, it, nobs, disp, nobs - k)
+                    fits[key] = GroupFit(key, full, cov, active, True, it, nobs, disp, nobs - k, _gap(A, active))
                     state[key] = (use_beta, dev_now, True, it, active)
                 else:
                     state[key] = (beta, dev_now, False, it, active)
@@ -361,6 +399,25 @@ def fit_glm(df: DataFrame, spec: GlmSpec, group: Sequence[str] = (), max_iter: i
     return out
 
 
+def _independent(a: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """``active`` without the terms that are combinations of earlier ones, given all their products."""
+    kept: list[int] = []
+    for j in np.where(active)[0]:
+        own = a[j, j] - (a[j, kept] @ np.linalg.solve(a[np.ix_(kept, kept)], a[kept, j]) if kept else 0.0)
+        if own > _OWN_SHARE * a[j, j]:
+            kept.append(int(j))
+    return np.isin(np.arange(len(a)), kept)
+
+
+def _gap(a: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Matrix G with x'Gx = 0 for rows x in which every inactive term is the same combination of
+    the active ones as in the fitted rows."""
+    idx, rest = np.where(active)[0], np.where(~active)[0]
+    gaps = np.eye(len(a))[rest]
+    gaps[:, idx] -= np.linalg.solve(a[np.ix_(idx, idx)], a[np.ix_(idx, rest)]).T
+    return gaps.T @ gaps
+
+
 def _num(v: float) -> str:
     """A double as an exact SQL literal."""
     return f"CAST('{float(v)!r}' AS DOUBLE)"

@@ -163,6 +163,26 @@ def waits_model_by_year(spark, tidy: DataFrame) -> DataFrame:
     return fit.coefficients(spark).filter(F.col("term") != INTERCEPT)
 
 
+def waits_expected_by_year(tidy: DataFrame) -> DataFrame:
+    """Every cell with the wait that its own year's model expects, and diagnostics of unusual ones.
+
+    Cells without a median get an expected wait too; ``expected`` and ``se_fit`` (on the log
+    scale) are null where the year's rows don't determine them. The diagnostics ``resid``
+    (deviance residual), ``hat`` (leverage), ``std_resid`` and ``cooksd`` belong to rows that were
+    fitted; the last two are null where the leverage is 1, as such a row is always met.
+    """
+    fit = fit_waits_model(tidy, by=["year"])
+    r = fit.score(tidy).withColumn("expected", F.exp("fitted"))
+    y, mu, k = F.col("q50"), F.col("expected"), F.col("n_parameters")
+    unit_dev = 2 * (F.when(y > 0, y * F.log(y / mu)).otherwise(0.0) - (y - mu))
+    used = y.isNotNull() & mu.isNotNull()
+    r = (r.withColumn("resid", F.when(used, F.signum(y - mu) * F.sqrt(F.greatest(unit_dev, F.lit(0.0)))))
+         .withColumn("hat", F.when(used, F.least(mu * F.col("se_fit") ** 2, F.lit(1.0)))))
+    free = F.when(F.col("hat") < 1 - 1e-9, 1 - F.col("hat"))
+    return r.select(*TIDY_KEYS, "q50", "expected", "se_fit", "resid", "hat", (F.col("resid") / F.sqrt(free)).alias("std_resid"),
+                    ((y - mu) ** 2 / mu * F.col("hat") / (k * free ** 2)).alias("cooksd"))
+
+
 # ---------------------------------------------------------------- publishing
 
 def packed_cell(q50: str = "q50", q25: str = "q25", q75: str = "q75") -> F.Column:
