@@ -97,10 +97,12 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """A toxicity model of the labelled documents not held out."""
-    labels = counted(table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null"), "toxic_labels")
-    docs = table(spark, root, "documents").select("doc_id", "text").where(~_held_out())
-    return toxicity.train(docs.join(labels, "doc_id"))
+    """A toxicity model of the labelled documents not held out.
+
+    Labels are picked before they meet the texts, so that only texts to learn from are read whole."""
+    labels = table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null").where(~_held_out())
+    labels = counted(toxicity.bounded_sample(labels, "doc_id"), "toxic_labels")
+    return toxicity.train(table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

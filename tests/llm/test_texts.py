@@ -56,6 +56,15 @@ def test_round_trip_of_odd_texts(spark, model_path):
     assert pieces.encode_texts(docs.limit(0), model_path).count() == 0
 
 
+def test_verified_ids_equal_those_of_two_steps(spark, model_path, monkeypatch):
+    monkeypatch.setattr(pieces, "ROWS_AT_ONCE", 3)
+    docs = spark.createDataFrame([(i, text, 1) for i, text in enumerate(ODD + _random_texts(50))], "doc_id long, text string, restored int")
+    found = {r.doc_id: r for r in pieces.encode_and_verify(docs, model_path).collect()}
+    want = {r.doc_id: r.piece_ids for r in pieces.encode_texts(docs, model_path).collect()}
+    assert {i: r.piece_ids for i, r in found.items()} == want and all(r.restored for r in found.values())
+    assert pieces.encode_and_verify(docs.limit(0), model_path).columns == ["doc_id", "piece_ids", "restored"]
+
+
 def test_spans_of_mixed_text(spark):
     english = "the house and the garden with this weather are what they think about when the morning starts "
     german = "der garten und das haus sind nicht weit von der schule und ich gehe gern durch den wald "
@@ -95,7 +104,21 @@ def test_toxicity_learns_terms_and_scores_every_row(spark):
     scored = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(docs, "doc_id long, text string, score int"), model).collect()}
     assert scored[1] > 0.5 > max(scored[2], scored[3], scored[4]) and min(scored.values()) >= 0
     one_label = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int").where("toxic = 0"))
-    assert len(one_label.terms) == 0 and one_label.score(np.empty(0, int), np.empty(0, int), 1)[0] < 0.5
+    assert not one_label.weights.any() and one_label.score(np.empty(0, int), np.empty(0, int), 1)[0] < 0.5
+
+
+def test_toxicity_learns_pairs_of_terms(spark):
+    """Only the pair of two terms is toxic: each of the four is as common in clean texts. All words are made up."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(6_000):
+        first, second = draw.randrange(2), draw.randrange(2)
+        words = [f"word{draw.randrange(300)}" for _ in range(20)] + [("blargh", "hooray")[first], ("northers", "southers")[second]]
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), int(first == second)))
+    model = toxicity.train(spark.createDataFrame(rows[:5_000], "doc_id long, text string, toxic int"))
+    unseen = toxicity.score_toxicity(spark.createDataFrame(rows[5_000:], "doc_id long, text string, toxic int"), model)
+    assert unseen.where("(score >= 0.5) = (toxic = 1)").count() >= 950
 
 
 def test_cleaning_measures_and_verdicts(spark):
