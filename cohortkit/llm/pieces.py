@@ -31,6 +31,8 @@ UNIGRAM, BYTE_PAIRS = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 #: Words and pairs of pieces remembered in a task; past this, it keeps the words of the texts at hand.
 REMEMBERED = 300_000
+#: Rows whose texts are turned into Python strings together where only their ids are kept.
+ROWS_AT_ONCE = 500
 #: What a character without a piece costs a unigram path, below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 PUNCTUATION_AND_DIGITS = set(string.punctuation + string.digits)
@@ -218,6 +220,36 @@ def decode_ids(encoded: DataFrame, model_path: str, ids_column: str = "piece_ids
     return _mapped(encoded, decode, text_column, "string")
 
 
+def encode_and_verify(docs: DataFrame, model_path: str, text_column: str = "text", ids_column: str = "piece_ids", restored_column: str = "restored") -> DataFrame:
+    """``docs`` with the piece ids of each text in place of the text, and whether they give it back.
+
+    Encodes like ``encode_texts`` and decodes the ids at once, so a task has a single Python worker
+    and holds few texts at a time. A null text has null ids, which restore it.
+    """
+    model = _read(model_path)
+    kept = docs.drop(ids_column, restored_column)
+    rest = [c for c in kept.columns if c != text_column]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(model)
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), ROWS_AT_ONCE):
+                    rows = batch.slice(start, ROWS_AT_ONCE)
+                    texts = rows.column(text_column).to_pylist()
+                    for a, b in chunks(texts):
+                        part = texts[a:b]
+                        ids = coder.encode([t or "" for t in part])
+                        restored = [t is None or coder.decode(i) == t for t, i in zip(part, ids)]
+                        others = rows.slice(a, b - a).select(rest)
+                        yield pa.RecordBatch.from_arrays([*others.columns, _lists(ids, [t is None for t in part]), pa.array(restored)], [*rest, ids_column, restored_column])
+        finally:
+            coder.forget()
+
+    schema = kept.select(*rest, F.lit(None).cast("array<int>").alias(ids_column), F.lit(None).cast("boolean").alias(restored_column)).schema
+    return kept.mapInArrow(encode, schema)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
