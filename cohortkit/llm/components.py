@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import stored
+from cohortkit.llm.storage import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        edges = stored(_small_star(_large_star(edges)), "graph_edges")
+        before, edges = edges, stored(_small_star(_large_star(edges)), "graph_edges")
+        discard(before)
     # every remaining edge leads from a node to its component's smallest node
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
         edges.select("b", "b").distinct())

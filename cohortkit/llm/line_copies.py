@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.storage import counted, stored
+from cohortkit.llm.storage import counted, discard, scratch, stored
 from cohortkit.llm.text_arrays import TextArrays, chunks, mix
 
 #: Lines with fewer words and fewer characters, spaces left out, repeat by chance and stay.
@@ -63,7 +63,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     hashes = ["first_hash", "second_hash"]
     firsts = lines.groupBy(hashes).agg(F.min(at).alias("at"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
     copies = counted(lines.select("id", "line", *hashes).join(firsts, hashes).where(at > F.col("at")).select("id", "line"), "equal_lines")
-    near = _near_earlier(texts, lines.where(F.size("marks") > 0).join(copies, ["id", "line"], "left_anti").withColumn("at", at))
+    near = _near_earlier(texts, lines, copies)
     removed = copies.union(near).distinct().groupBy(F.col("id.row").alias("_row")).agg(F.collect_list("line").alias("_removed"))
     joined = docs.join(removed, "_row", "left")
     rest: Column = F.transform(F.array(F.split(text_column, "\n")), lambda all_lines: F.array_join(F.transform(
@@ -163,8 +163,11 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "line", "n", "first_hash", "second_hash", "marks", "odd_words", "more_odd_words"])
 
 
-def _near_earlier(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Places (``id``, ``line``) of first lines that are few edits away from an earlier one."""
+def _near_earlier(texts: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """Places (``id``, ``line``) of lines without an equal earlier one that are few edits away from one.
+
+    ``lines`` is a stored table, deleted as soon as the marks that lines share are stored."""
+    firsts = lines.where(F.size("marks") > 0).join(copies, ["id", "line"], "left_anti").withColumn("at", F.struct("id", "line"))
     line = F.struct("at", "n", "odd_words", "more_odd_words")
     marks = firsts.select(line.alias("later"), F.explode("marks").alias("mark"))
     edits = F.floor(F.least("later.n", "earlier.n") / WORDS_PER_EDIT)
@@ -175,21 +178,25 @@ def _near_earlier(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     # most marks are of one line only, so they are counted without the lines
     repeated = counted(marks.groupBy("mark").agg(F.count("*").alias("lines")).where("lines > 1").select("mark"), "repeated_marks")
     shared = stored(marks.join(repeated, "mark", "left_semi"), "shared_marks")
+    discard(lines)
     earliest = shared.groupBy("mark").agg(F.min("later").alias("earlier"))
-    near = stored(_confirmed(texts, shared.join(earliest, "mark").where(alike).select(*places)), "near_earliest")
+    near = _confirmed(texts, shared.join(earliest, "mark").where(alike).select(*places))
     rest = shared.join(near.select(F.struct("id", "line").alias("at")), F.col("later.at") == F.col("at"), "left_anti")
     others = shared.select("mark", F.col("later").alias("earlier"))
-    return near.union(_confirmed(texts, rest.join(others.hint("merge"), (rest["mark"] == others["mark"]) & alike).select(*places)))
+    more = _confirmed(texts, rest.join(others.hint("merge"), (rest["mark"] == others["mark"]) & alike).select(*places))
+    discard(shared)
+    return near.union(more)
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Places of the lines ``at`` whose words are near enough to those of the line ``earlier``."""
-    pairs = stored(pairs.distinct(), "line_pairs")
-    wanted = pairs.select("at").union(pairs.select("earlier")).distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines"))
-    words = stored(texts.join(counted(wanted, "compared_lines"), "id").mapInArrow(_line_words, f"{ID}, line int, words array<long>").distinct(), "line_words")
-    lines = words.select(F.struct("id", "line").alias("at"), "words")
-    compared = pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
-    return compared.select("at.*", "words", "others").mapInArrow(_near_rows, f"{ID}, line int").distinct()
+    with scratch(pairs.sparkSession) as keep:
+        pairs = stored(pairs.distinct(), "line_pairs")
+        wanted = pairs.select("at").union(pairs.select("earlier")).distinct().groupBy("at.id").agg(F.collect_list("at.line").alias("lines"))
+        words = stored(texts.join(counted(wanted, "compared_lines"), "id").mapInArrow(_line_words, f"{ID}, line int, words array<long>").distinct(), "line_words")
+        lines = words.select(F.struct("id", "line").alias("at"), "words")
+        compared = pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
+        return keep(stored(compared.select("at.*", "words", "others").mapInArrow(_near_rows, f"{ID}, line int").distinct(), "near_lines"))
 
 
 def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.joins import bounded_broadcast
 from cohortkit.session import run_folder
 
 
+#: Paths of the tables stored within each open ``scratch`` block, the innermost last.
+_open_blocks: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the session's shared folder and read back.
 
@@ -16,7 +23,54 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._stored_path = path
+    if _open_blocks:
+        _open_blocks[-1].append(path)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` made in this process, once nothing reads it any more.
+
+    Other tables, such as an input, are left alone.
+    """
+    if path := getattr(table, "_stored_path", None):
+        _delete(table.sparkSession, path)
+        for block in _open_blocks:
+            if path in block:
+                block.remove(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Deletes the tables that are stored within the block when it ends.
+
+    The block gets a function that keeps a stored table, so results must be stored, too. An
+    outer block takes kept tables over. After an error all tables stay, for a look at them.
+    """
+    made: list[str] = []
+    kept: set[str] = set()
+    _open_blocks.append(made)
+
+    def keep(table: DataFrame) -> DataFrame:
+        kept.add(table._stored_path)
+        return table
+
+    try:
+        yield keep
+        for path in made:
+            if path not in kept:
+                _delete(spark, path)
+    finally:
+        _open_blocks.pop()
+        if _open_blocks:
+            _open_blocks[-1].extend(path for path in made if path in kept)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def counted(df: DataFrame, name: str) -> DataFrame:

@@ -102,8 +102,11 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
 
     sample = bounded_sample(rows, "text", fit_rows).withColumn("order", F.xxhash64("text"))
     found = sample.mapInArrow(places, "label int, terms array<int>, order long").toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
-    terms = found["terms"].combine_chunks()
-    return _fit(found["label"].to_numpy().astype(float), terms.flatten().to_numpy(), np.concatenate(([0], np.cumsum(terms.value_lengths().to_numpy().astype(np.int64)))))
+    labels, terms = found["label"].to_numpy().astype(float), found["terms"].combine_chunks()
+    places, lengths = np.array(terms.flatten()), np.array(terms.value_lengths(), np.int64)
+    del found, terms
+    pa.default_memory_pool().release_unused()
+    return _fit(labels, places, np.concatenate(([0], np.cumsum(lengths))))
 
 
 def _fit(labels: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> ToxicityModel:
