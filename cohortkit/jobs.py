@@ -311,6 +311,12 @@ def admissions_by_board_year(spark: SparkSession, root: str) -> DataFrame:
     return records.admissions_by_board_year(_current(t), t.person)
 
 
+def readmissions(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day readmission by health board and year of discharge."""
+    t = Tables(spark, root)
+    return records.readmissions(_current(t), t.person)
+
+
 def approx_distinct_persons(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons admitted per board and year."""
     t = Tables(spark, root)

@@ -8,6 +8,8 @@ malformed diagnosis codes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,34 @@ def admissions_by_board_year(current: DataFrame, person: DataFrame) -> DataFrame
                  F.count(F.lit(1)).alias("persons")))
 
 
+def times_in_hospital(current: DataFrame) -> DataFrame:
+    """Continuous times in hospital: ``chi, start, discharge``, episodes that share a day joined.
+
+    An episode covers both its first and its last day. Stay numbers play no part, as episodes
+    of one stay can lie years apart. Episodes without a discharge or with one before
+    admission are left out.
+    """
+    ep = current.where("dodis >= doa").select("chi", "doa", "dodis")
+    before = Window.partitionBy("chi").orderBy("doa", "dodis").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("chi").orderBy("doa", "dodis").rowsBetween(Window.unboundedPreceding, 0)
+    begins = F.coalesce(F.col("doa") > F.max("dodis").over(before), F.lit(True))
+    return (ep.withColumn("_begins", begins).withColumn("_time", F.count_if("_begins").over(so_far))
+            .groupBy("chi", "_time").agg(F.min("doa").alias("start"), F.max("dodis").alias("discharge")).drop("_time"))
+
+
+def readmissions(current: DataFrame, person: DataFrame, days: int = 30, end: dt.date = dt.date(2016, 1, 1)) -> DataFrame:
+    """Discharges per board and year, and those followed by a readmission within ``days``.
+
+    Discharges less than ``days`` before ``end``, where the records stop, are not counted.
+    """
+    following = F.lead("start").over(Window.partitionBy("chi").orderBy("start"))
+    t = times_in_hospital(current).withColumn("_back", F.coalesce(F.datediff(following, "discharge") <= days, F.lit(False)))
+    t = (t.where(F.col("discharge") <= F.lit(end - dt.timedelta(days=days))).join(person_board(person), "chi", "left")
+         .groupBy(F.coalesce("hb", F.lit("Unknown")).alias("hb"), F.year("discharge").alias("year"))
+         .agg(F.count(F.lit(1)).alias("discharges"), F.count_if("_back").alias("readmissions")))
+    return t.withColumn("percent", 100.0 * F.col("readmissions") / F.col("discharges"))
+
+
 def approx_distinct_persons(current: DataFrame, person: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct persons per board and admission year (HyperLogLog++)."""
     j = (current.select("chi", F.year("doa").alias("year"))

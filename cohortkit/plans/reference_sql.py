@@ -463,3 +463,23 @@ SELECT chi, dob, sex, hb, coalesce(n_stays, 0) AS n_stays, coalesce(n_episodes,
        coalesce(codes, []) AS codes, dod, coalesce(death_codes, []) AS death_codes
 FROM pers LEFT JOIN stays USING (chi) LEFT JOIN codes USING (chi) LEFT JOIN deaths USING (chi) LEFT JOIN death_codes USING (chi)
 """
+
+READMISSIONS_SQL = """
+WITH ep AS (
+  SELECT chi, doa, dodis FROM (
+    SELECT * FROM admission QUALIFY row_number() OVER (PARTITION BY adm_code_id ORDER BY loaded_at DESC) = 1)
+  WHERE dodis >= doa),
+starts AS (
+  SELECT DISTINCT chi, doa FROM ep e
+  WHERE NOT EXISTS (SELECT 1 FROM ep o WHERE o.chi = e.chi AND o.doa < e.doa AND o.dodis >= e.doa)),
+ends AS (
+  SELECT DISTINCT chi, dodis FROM ep e
+  WHERE NOT EXISTS (SELECT 1 FROM ep o WHERE o.chi = e.chi AND o.doa <= e.dodis AND o.dodis > e.dodis)),
+later AS (
+  SELECT e.chi, e.dodis, min(s.doa) AS following FROM ends e LEFT JOIN starts s ON s.chi = e.chi AND s.doa > e.dodis GROUP BY ALL),
+boards AS (SELECT chi, min(hb) AS hb FROM person GROUP BY chi HAVING count(DISTINCT hb) = 1)
+SELECT coalesce(hb, 'Unknown') AS hb, CAST(year(dodis) AS INTEGER) AS year, count(*) AS discharges,
+       count(*) FILTER (datediff('day', dodis, following) <= 30) AS readmissions,
+       100.0 * count(*) FILTER (datediff('day', dodis, following) <= 30) / count(*) AS percent
+FROM later LEFT JOIN boards USING (chi) WHERE dodis <= DATE '2015-12-02' GROUP BY ALL
+"""

@@ -87,3 +87,14 @@ def test_index_admission_takes_the_lower_episode_id_among_ties(spark):
             ("p", 1, 1, D(2015, 2, 1), 3, None, 1, TS)]
     found = cohort.index_admissions(spark.createDataFrame(rows, SCHEMAS["admission"])).collect()
     assert [(r.adm_code_id, r.dodis) for r in found] == [(3, None)]
+
+
+def test_episodes_that_share_a_day_are_one_time_in_hospital(spark):
+    day = lambda n: D(2010, 1, 1) + dt.timedelta(days=n)
+    spans = [(0, 9), (2, 3), (9, 12), (13, 13), (40, 41), (41, None), (50, 45), (43, 43)]  # the fourth begins a day after the third ends
+    rows = [("p", i, 1, day(a), i, None if b is None else day(b), 1, TS) for i, (a, b) in enumerate(spans)]
+    found = records.times_in_hospital(spark.createDataFrame(rows, SCHEMAS["admission"])).orderBy("start").collect()
+    assert [(r.start, r.discharge) for r in found] == [(day(a), day(b)) for a, b in ((0, 12), (13, 13), (40, 41), (43, 43))]
+    person = spark.createDataFrame([("p", D(2000, 1, 1), 0, "Fife")], SCHEMAS["person"])
+    result = records.readmissions(spark.createDataFrame(rows, SCHEMAS["admission"]), person, end=day(71)).collect()
+    assert [tuple(r) for r in result] == [("Fife", 2010, 3, 3, 100.0)]

@@ -45,6 +45,7 @@ CASES = {
     "incidence_by_category": sql.INCIDENCE_BY_CATEGORY_SQL,
     "linked_person_records": sql.LINKED_PERSON_RECORDS_SQL,
     "stream_case_fatality": sql.CASE_FATALITY_BY_GROUP_SQL,
+    "readmissions": sql.READMISSIONS_SQL,
     "delayed_days": sql.DELAYED_DAYS_SQL,
     "delay_box_stats": sql.DELAY_BOX_STATS_SQL,
     "delay_trimmed_mean": sql.DELAY_TRIMMED_MEAN_SQL,
