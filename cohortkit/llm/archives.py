@@ -3,7 +3,7 @@
 An archive starts with a skippable frame that holds the dictionary, followed by one frame
 per record, so that any record can be read alone. Archives lie in a folder that all
 executors reach; a table lists the finished ones, so files of tasks that failed or ran
-twice are never read.
+twice are never read. Archives written elsewhere can be read too.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ TRAINING_BYTES = 2 << 20
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
 VERSION = b"WARC/1.1"
+READ_VERSIONS = (b"WARC/1.0", VERSION)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 RECORDS = ("record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary")
@@ -74,7 +75,7 @@ def _write_all(rows: Iterator[dict], folder: str, captured: str) -> Iterator[tup
         packer = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
         name, written, n = f"{uuid.uuid4().hex}.warc.zst", 0, 0
         system.create_dir(base, recursive=True)
-        with system.open_output_stream(f"{base}/{name}") as out:
+        with system.open_output_stream(f"{base}/{name}", compression=None) as out:
             data = dictionary.as_bytes()
             out.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
             for source in (waiting, rows):
@@ -112,9 +113,10 @@ def _record(row: dict, captured: str) -> bytes:
 def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives listed in ``path``, one row each.
 
-    A revisit has the digest and length of the full payload, ``refers_to``, and a null payload. A
-    damaged archive (a frame cut short, a missing header, a wrong length or digest) stops the
-    job with an error that names the file.
+    A revisit has the digest and length of the full payload, ``refers_to``, and a null payload;
+    what it doesn't state is null. The dictionary may be compressed or missing. A damaged archive
+    (a frame cut short, a missing header, a wrong length or digest) stops the job with an error
+    that names the file.
     """
     n = max(1, min(archives.count(), 10_000))
 
@@ -136,13 +138,20 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 def _read_records(path: str) -> Iterator[dict]:
     system, name = _open(path)
-    with system.open_input_stream(name) as file:
+    with system.open_input_stream(name, compression=None) as file:
         start = file.read(8)
-        kind, size = struct.unpack("<II", start) if len(start) == 8 else (0, 0)
-        if kind != DICTIONARY_FRAME or len(data := file.read(size)) != size:
-            raise ValueError(f"{path}: no dictionary frame at the start")
-        unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data))
-        rest = file.read(READ_BYTES)
+        if len(start) < 8:
+            raise ValueError(f"{path}: no frame at the start")
+        kind, size = struct.unpack("<II", start)
+        if kind == DICTIONARY_FRAME:
+            if len(data := file.read(size)) != size:
+                raise ValueError(f"{path}: the dictionary is cut short")
+            if data.startswith(zstandard.FRAME_HEADER):
+                data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+            unpacker, start = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data)), b""
+        else:
+            unpacker = zstandard.ZstdDecompressor()
+        rest = start + file.read(READ_BYTES)
         while rest:
             frame, parts = unpacker.decompressobj(), []
             while True:
@@ -155,23 +164,41 @@ def _read_records(path: str) -> Iterator[dict]:
             rest = frame.unused_data or file.read(READ_BYTES)
 
 
+def _sha1(digest: str) -> str | None:
+    """A labelled digest in hexadecimal digits, if it is a SHA-1; archives write it in base 32 or 16."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def parse_record(record: bytes, path: str = "record") -> dict:
-    """Fields of one WARC record, after its headers, lengths and digest have been checked."""
+    """Fields of one WARC record, after its headers, lengths and digest have been checked.
+
+    The payload of an HTTP message is its body, that of any other record (such as ``warcinfo``) its
+    whole block. A digest that is missing or no SHA-1 is replaced by that of the payload. Bodies
+    sent in chunks or marked as truncated are not held against the digest and length they state.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
-    headers = {k.strip().lower(): v.strip() for k, _, v in (line.decode().partition(":") for line in lines)}
-    missing = {"warc-type", "warc-record-id", "warc-date", "content-length", "warc-payload-digest"} - headers.keys()
-    if version != VERSION or missing:
-        raise ValueError(f"{path}: not a complete {VERSION.decode()} header (missing: {sorted(missing)})")
+    headers = {k.strip().lower(): v.strip() for k, _, v in (line.decode(errors="replace").partition(":") for line in lines)}
+    missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - headers.keys()
+    if version not in READ_VERSIONS or missing:
+        raise ValueError(f"{path}: not a complete WARC header (missing: {sorted(missing)})")
     block = rest[:-4]
     if rest[-4:] != b"\r\n\r\n" or not headers["content-length"].isdigit() or len(block) != int(headers["content-length"]):
         raise ValueError(f"{path}: the length of {headers['warc-record-id']} is wrong")
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, payload, revisit = b"", block, headers["warc-type"] == "revisit"
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
-    digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
-    revisit = headers["warc-type"] == "revisit"
-    if not length or not revisit and (len(payload) != int(length[1]) or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"{path}: the payload of {headers['warc-record-id']} is damaged")
+    digest = _sha1(headers.get("warc-payload-digest", ""))
+    if not revisit:
+        found = hashlib.sha1(payload).hexdigest()
+        whole = "warc-truncated" not in headers and not re.search(rb"(?i)\r\ntransfer-encoding:", http)
+        if whole and (length and len(payload) != int(length[1]) or digest not in (None, found)):
+            raise ValueError(f"{path}: the payload of {headers['warc-record-id']} is damaged")
+        digest = digest or found
     return {"record_id": headers["warc-record-id"].strip("<>"), "record_type": headers["warc-type"], "url": headers.get("warc-target-uri"),
-            "refers_to": headers["warc-refers-to"].strip("<>") if revisit else None, "payload_digest": digest,
-            "payload_bytes": int(length[1]), "payload": None if revisit else payload}
+            "refers_to": headers["warc-refers-to"].strip("<>") if revisit and "warc-refers-to" in headers else None, "payload_digest": digest,
+            "payload_bytes": (int(length[1]) if length else None) if revisit else len(payload), "payload": None if revisit else payload}

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 #: Bits set for a rule, all in one 64-bit block, and bits provided for it.
 BITS_SET = 4
 BITS_PER_RULE = 16
-#: Rules up to which the filter is built: it is then at most 8 MB, and every task gets it. A
-#: longer list is joined with all keys.
-FILTER_RULES = 4_000_000
+#: Blocks of the filter at most, which make 8 MB: every task gets it. Beyond 4 million rules a
+#: rule has fewer bits, so the filter lets more keys pass on to the join.
+MOST_BLOCKS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,23 +32,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", othe
     ``rules`` has the columns ``rule`` (a host in lower case, then a path or nothing) and
     ``verdict``. The longest rule that fits decides, of equally long ones that with the longer
     host; without one, ``rule`` is null and the verdict is ``otherwise``. Of a rule listed twice,
-    the last verdict by name holds. Null and malformed URLs fit no rule. Columns of ``pages``
-    with the new names are replaced.
+    the last verdict by name holds. Null and malformed URLs fit no rule. A host of any length
+    stands for no more names than the longest host of a rule has. Columns of ``pages`` with the
+    new names are replaced.
     """
     host, path = url_parts(F.col(url_column))
     pages = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
     rules = (rules.where("rule is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
              .withColumn("host_length", F.length(F.substring_index("rule", "/", 1))))
-    lengths = rules.select(F.collect_set(F.length("rule") - F.col("host_length")).alias("lengths")).scalar()
+    labels = lambda host: F.length(host) - F.length(F.translate(host, ".", "")) + 1
+    shape = rules.select(F.struct(F.collect_set(F.length("rule") - F.col("host_length")).alias("lengths"),
+                                  F.max(labels(F.substring_index("rule", "/", 1))).alias("labels"))).scalar()
 
-    urls = pages.select("host", "path").where("host <> ''").distinct().withColumn("lengths", lengths)
-    names = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i))
+    urls = (pages.select("host", "path").where("host <> ''").distinct().withColumn("shape", shape)
+            .select("host", "path", "shape.lengths", F.least(labels(F.col("host")), F.coalesce("shape.labels", F.lit(1))).alias("labels")))
+    hosts = F.transform(F.sequence(F.lit(1), F.col("labels")), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(
         F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.concat(h, F.substring(F.col("path"), F.lit(1), n)))))
     found = urls.select("host", "path", F.explode(keys).alias("rule"))
-    if (n_rules := rules.count()) <= FILTER_RULES:
-        found = _possible(found, rules, max(1, n_rules * BITS_PER_RULE // 64))
+    found = _possible(found, rules, min(max(1, rules.count() * BITS_PER_RULE // 64), MOST_BLOCKS))
     fits = found.join(rules, "rule").groupBy("host", "path").agg(
         F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "host_length")).alias("best"))
     return (pages.join(fits, ["host", "path"], "left")

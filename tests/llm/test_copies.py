@@ -1,9 +1,12 @@
 """Near copies of documents, lines and vectors, URL rules and archives on small made-up rows."""
 
+import hashlib
 import random
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from cohortkit.llm import archives, line_copies, near_copies, url_filters, vectors
@@ -143,6 +146,16 @@ def test_longest_url_rule_decides(spark):
     assert url_filters.judge_urls(pages, nothing).where("rule is not null or verdict <> 'allow'").count() == 0
 
 
+def test_long_hosts_and_full_filters_lose_no_rule(spark, monkeypatch):
+    long_host = "http://" + "a." * 60_000 + "b.org/x"
+    pages = spark.createDataFrame([(long_host,), ("http://s7.org/p",), ("http://t7.org/p",)], "url string")
+    rules = spark.createDataFrame([(f"s{i}.org/", "block") for i in range(500)] + [("b.org/", "block")], "rule string, verdict string")
+    for blocks in (url_filters.MOST_BLOCKS, 1):  # with one block, all keys pass the filter
+        monkeypatch.setattr(url_filters, "MOST_BLOCKS", blocks)
+        found = {r.url: r.rule for r in url_filters.judge_urls(pages, rules).collect()}
+        assert found == {long_host: "b.org/", "http://s7.org/p": "s7.org/", "http://t7.org/p": None}
+
+
 def test_archives_give_back_every_record(spark):
     rows = [("urn:x:1", "http://a.org/ü b\r\nX: y", "<p>é</p>" * 300, None), ("urn:x:2", None, "", None), ("urn:x:3", "http://b", "<p>é</p>" * 300, "urn:x:1"),
             ("urn:x:4", "http://c", None, None), (None, "http://d", "a\r\n\r\nb", None)]
@@ -154,9 +167,35 @@ def test_archives_give_back_every_record(spark):
         assert (got[name].payload_bytes, got[name].refers_to) == (len(data), refers_to)
         assert got[name].payload == (None if refers_to else data)
     assert got["urn:x:3"].payload_digest == got["urn:x:1"].payload_digest
+    written = archives.write_archives(records).first().path.removeprefix("file:")
+    with open(written, "rb") as file:
+        assert struct.unpack("<I", file.read(4)) == (archives.DICTIONARY_FRAME,)
     assert archives.read_archives(archives.write_archives(records.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("dictionary", ["compressed", "missing"])
+def test_archives_written_elsewhere(spark, tmp_path, dictionary):
+    """An archive as crawlers write it, made up for the test: it begins with a warcinfo record, and digests vary."""
+    def record(kind, block, version="1.0", **headers):
+        lines = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{kind}>", "WARC-Date": "2020-01-01T00:00:00Z", "Content-Length": len(block)}
+        lines |= {k.replace("_", "-"): v for k, v in headers.items()}
+        return f"WARC/{version}\r\n".encode() + "".join(f"{k}: {v}\r\n" for k, v in lines.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>text</p>"
+    http = {"Content_Type": "application/http; msgtype=response"}
+    records = [record("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"), record("response", page, "1.1", **http),
+               record("revisit", page[:30], WARC_Payload_Digest="sha1:" + hashlib.sha1(b"<p>text</p>").hexdigest(), **http),
+               record("resource", b"", WARC_Payload_Digest="md5:0")]
+    shared = zstandard.ZstdCompressionDict(b"WARC/1.0 text" * 9, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    start, packer = b"", zstandard.ZstdCompressor()
+    if dictionary == "compressed":
+        data, packer = packer.compress(shared.as_bytes()), zstandard.ZstdCompressor(dict_data=shared)
+        start = struct.pack("<II", archives.DICTIONARY_FRAME, len(data)) + data
+    (tmp_path / "a.warc.zst").write_bytes(start + b"".join(map(packer.compress, records)))
+    found = {r.record_type: r for r in archives.read_archives(spark.createDataFrame([(f"file:{tmp_path}/a.warc.zst",)], "path string")).collect()}
+    assert {k: r.payload for k, r in found.items()} == {"warcinfo": b"software: x\r\n", "response": b"<p>text</p>", "revisit": None, "resource": b""}
+    assert found["revisit"].payload_digest == found["response"].payload_digest and found["revisit"].refers_to is None
+
+
 def test_damaged_records_are_refused():
     record = archives._record({"payload": b"text", "refers_to": None, "record_id": "urn:x", "url": None}, "2024-01-01T00:00:00Z")
     assert archives.parse_record(record)["payload"] == b"text"
