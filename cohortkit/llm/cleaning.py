@@ -60,8 +60,12 @@ def _repeated_words(words: Column) -> Column:
 
 def _good_line(line: Column) -> Column:
     """Whether a line with words passes the punctuation, navigation and boilerplate rules."""
-    n = F.size(F.split(F.btrim(line, F.lit(SPACES)), SPACE_RUN))
-    punctuated = F.lit(LINE_ENDS).contains(F.right(F.rtrim(line), F.lit(1))) & (_count(line, "!") <= MARKS_PER_WORD * n + 1)
+    return _let(F.btrim(line, F.lit(SPACES)), _good_words)
+
+
+def _good_words(line: Column) -> Column:
+    n = F.size(F.split(line, SPACE_RUN))
+    punctuated = F.lit(LINE_ENDS).contains(F.right(line, F.lit(1))) & (_count(line, "!") <= MARKS_PER_WORD * n + 1)
     navigation = (_count(line, SEPARATORS) > MARKS_PER_WORD * n) | (_count(line, SYMBOLS) > MARKS_PER_WORD * n)
     return punctuated & ~navigation & ~((n <= BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE))
 

@@ -26,10 +26,10 @@ SHARD_SLOTS = 8_192
 MOST_EPOCHS = 3
 #: Weights of the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
-#: Parts of a source that are laid end to end; each is ordered by a task of its own.
+#: Parts of a source that are laid end to end, each ordered by itself: so many at least, and
+#: more where the largest source would have more than this number of words in a part.
 PARTS = 1_024
-#: Above this number of slots, a draw is replaced by its mean, from which it hardly differs.
-MOST_DRAWN = 500_000_000
+PART_WORDS = 16_000_000
 
 
 def source_targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, epochs: int = MOST_EPOCHS) -> np.ndarray:
@@ -70,13 +70,17 @@ def shard_draw(shard: int, quotas: np.ndarray, slots: int, seed: int) -> tuple[n
 
 
 def _drawn(counts: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
-    total = int(counts.sum())
-    if total <= MOST_DRAWN:
-        return random.multivariate_hypergeometric(counts, n, method="marginals")
-    mean = counts * (n / total)
-    taken = np.floor(mean).astype(np.int64)
-    taken[np.argsort(taken - mean, kind="stable")[:n - int(taken.sum())]] += 1
-    return taken
+    """How many of ``n`` slots picked at random belong to each source; ``counts`` has all slots.
+
+    Every slot is first picked or not by a draw of its own, which gives about ``n``. Then as many
+    as there are too many are put back at random, or those that are missing are picked from the
+    others. So any ``n`` slots are as likely as any others, whatever their number.
+    """
+    taken = random.binomial(counts, n / counts.sum())
+    over = int(taken.sum()) - n
+    pool = taken if over > 0 else counts - taken
+    moved = random.choice(int(pool.sum()), abs(over), replace=False, shuffle=False)
+    return taken - np.sign(over) * np.bincount(np.searchsorted(np.cumsum(pool), moved, side="right"), minlength=len(counts))
 
 
 def permuted(index: np.ndarray, size: int, keys: np.ndarray) -> np.ndarray:
@@ -147,11 +151,12 @@ def mix_sources(docs: DataFrame, sources: DataFrame, id_column: str = "doc_id",
                                     "place": mix(slot.astype(np.uint64) + keys).view(np.int64)})
 
     n_shards = -(-int(quotas.sum()) // shard_slots)
+    n_parts = max([PARTS, *(r["source_size"] // PART_WORDS for r in listed)])
     slots = docs.sparkSession.range(n_shards).mapInPandas(draw, "of string, block long, shard long, place long")
 
     # word offsets within the source: those of the part, plus those before the text in its part
     placed = docs.withColumns({"_of": F.col(source_column).cast("string"), "_size": word_count(text_column),
-                               "_part": F.pmod(F.xxhash64(id_column, text_column), F.lit(PARTS))}).where("_size > 0")
+                               "_part": F.pmod(F.xxhash64(id_column, text_column), F.lit(n_parts))}).where("_size > 0")
     parts = placed.groupBy("_of", "_part").agg(F.sum("_size").alias("size"))
     earlier = Window.partitionBy("_of").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("_of").alias("of"), F.col("_part").alias("part"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))

@@ -136,6 +136,12 @@ def test_cleaning_measures_and_verdicts(spark):
         assert got[i].n_repeat_words == len({k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)})
 
 
+def test_line_ends_of_all_systems_are_alike(spark):
+    good = [" ".join(f"word{i}x{j}" for j in range(9)) + "." for i in range(12)]
+    docs = spark.createDataFrame([(end, end.join(good)) for end in ("\n", "\r\n", "\t\n", " \x0b\n")], "ending string, text string")
+    assert all(r.kept and r.n_clean_words == 108 for r in cleaning.clean_lines(docs).collect())
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     assert mixing.source_targets([100, 100, 100]).tolist() == pytest.approx([187.5, 75, 37.5])
     assert mixing.source_targets([10, 100, 100]).tolist() == pytest.approx([30, 120, 60])
@@ -152,6 +158,17 @@ def test_draws_meet_quotas_and_permutations_are_one_to_one():
         assert sorted(found.tolist()) == list(range(size))
 
 
+def test_draws_of_any_size_are_fair():
+    for counts in (np.array([30, 0, 10, 60]), np.array([3, 0, 1, 6]) * 10 ** 12):
+        n = int(counts.sum()) // 4
+        draws = np.array([mixing._drawn(counts, n, np.random.default_rng(k)) for k in range(400)])
+        assert (draws.sum(axis=1) == n).all() and (draws >= 0).all() and (draws <= counts).all()
+        share, total = counts / counts.sum(), float(counts.sum())
+        spread = np.sqrt(n * share * (1 - share) * (total - n) / (total - 1))  # of a draw without replacement
+        assert (abs(draws.mean(axis=0) - n * share) <= 4 * spread / 20).all()
+        assert np.allclose(draws.std(axis=0), spread, rtol=0.2)
+
+
 def test_mix_takes_whole_blocks_and_keeps_the_text(spark):
     rows = [(i, " ".join(f"w{i}_{k}" for k in range(i % 37)) + " \n", f"s{i % 3}" if i % 3 else None, 1) for i in range(300)] + [(900, None, "s1", 1), (901, " ", None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, words int")
