@@ -18,6 +18,7 @@ SYMBOLS = "#*$%&|<>"
 LINE_ENDS = ".!?…:;。！？؟।\"'”’»)]"
 #: Characters that part the items of menus and breadcrumbs.
 SEPARATORS = "|›•·→"
+MARKS = f"[!{SEPARATORS}{SYMBOLS}]"
 #: Phrases of page furniture, looked for in short lines only.
 BOILERPLATE = ("all rights reserved|privacy policy|cookie policy|terms of (use|service)|uses cookies|enable javascript|"
                "is licensed under|sign up for|subscribe to our|share this|lorem ipsum")
@@ -64,10 +65,12 @@ def _good_line(line: Column) -> Column:
 
 
 def _good_words(line: Column) -> Column:
+    """The rules for a trimmed line. Most lines hold no mark at all, so marks are counted, and words
+    counted against them, only where there are some."""
     n = F.size(F.split(line, SPACE_RUN))
-    punctuated = F.lit(LINE_ENDS).contains(F.right(line, F.lit(1))) & (_count(line, "!") <= MARKS_PER_WORD * n + 1)
-    navigation = (_count(line, SEPARATORS) > MARKS_PER_WORD * n) | (_count(line, SYMBOLS) > MARKS_PER_WORD * n)
-    return punctuated & ~navigation & ~((n <= BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE))
+    few = lambda characters, spare=0: _count(line, characters) <= MARKS_PER_WORD * n + spare
+    marks = ~line.rlike(MARKS) | (few("!", 1) & few(SEPARATORS) & few(SYMBOLS))
+    return F.lit(LINE_ENDS).contains(F.right(line, F.lit(1))) & marks & ~((n <= BOILERPLATE_WORDS) & F.lower(line).rlike(BOILERPLATE))
 
 
 def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
