@@ -174,6 +174,12 @@ def incidence_by_category(spark: SparkSession, root: str) -> DataFrame:
     return cohort.category_incidence(counts, t.population, definition)
 
 
+def compare_case_definitions(spark: SparkSession, root: str, definitions=None, board: str = "Lothian") -> DataFrame:
+    """The study's headline figures under several case definitions (``plans.definitions``)."""
+    from cohortkit.plans import definitions as studies
+    return studies.compare_definitions(spark, Tables(spark, root), definitions or studies.default_definitions(), board)
+
+
 def survival_after_admission(spark: SparkSession, root: str, end: dt.date = survival.FOLLOW_UP_END) -> DataFrame:
     """Survival curve after the index admission by health board, followed up to ``end``."""
     t = Tables(spark, root)
@@ -317,6 +323,12 @@ def readmissions(spark: SparkSession, root: str) -> DataFrame:
     return records.readmissions(_current(t), t.person)
 
 
+def nowcast_admissions(spark: SparkSession, root: str, as_of: dt.date = dt.date(2016, 1, 1)) -> DataFrame:
+    """Admissions per month as known on ``as_of``, and as many as are expected in the end."""
+    from cohortkit.plans import nowcast
+    return nowcast.nowcast_admissions(Tables(spark, root).admission, as_of)
+
+
 def approx_distinct_persons(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct persons admitted per board and year."""
     t = Tables(spark, root)
@@ -483,6 +495,17 @@ def load_wait_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, "load_wait_folder", waits.tidy_waits(lines))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, table: str = "admission") -> DataFrame:
+    """CSV files with headers, loaded as ``table`` with its declared column types (stored).
+
+    Records that don't fit are stored apart, as ``rejected`` beside the table."""
+    from cohortkit.sources import csv_records
+    run = session.run_folder(spark, "load_csv_folder")
+    fitting, rejected = csv_records.read_records(spark, folder, SCHEMAS[table])
+    sinks.write_parquet(rejected, f"{run}/rejected")
+    return spark.read.schema(SCHEMAS[table]).parquet(sinks.write_parquet(fitting, f"{run}/{table}"))
+
+
 def wait_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each extract's shape, header and first row."""
     from cohortkit.plans import waits

@@ -55,8 +55,8 @@ def category_definitions(codes: DataFrame, prefix: str = "C", length: int = 3) -
 
 
 def definition_keys(definition: DataFrame) -> list[str]:
-    """The scenario key columns of a case definition (all but ``code`` or ``code_prefix``)."""
-    return [c for c in definition.columns if c not in ("code", "code_prefix")]
+    """The scenario key columns of a case definition (all but ``code``, ``code_prefix`` and ``pos``)."""
+    return [c for c in definition.columns if c not in ("code", "code_prefix", "pos")]
 
 
 # ---------------------------------------------------------------- cleaned inputs
@@ -112,8 +112,8 @@ def matching_code_ids(diag: DataFrame, definition: DataFrame,
     """Distinct ``(keys..., codes_id)`` having a wanted code, trimmed and upper-cased.
 
     ``positions`` limits the diagnosis positions searched (None: any). A definition lists
-    whole codes (``code``) or beginnings of codes (``code_prefix``). It is a code list, so it
-    is broadcast; the result is reduced to distinct ids before it meets any other table.
+    whole codes (``code``), with the positions where each counts (``pos``) if they differ between
+    definitions, or beginnings of codes (``code_prefix``). It is a code list, so it is broadcast; the result is reduced to distinct ids before it meets any other table.
     Beginnings are matched by equality too, once for each length that occurs among them, so
     the plan is the same for one definition and for hundreds.
     """
@@ -121,8 +121,8 @@ def matching_code_ids(diag: DataFrame, definition: DataFrame,
     d = diag
     if positions is not None:
         d = d.filter(F.col("pos").isin(list(positions)))
-    d = d.select("codes_id", clean_code("codes").alias("code")).filter(F.col("code").isNotNull())
-    by = "code"
+    by = ["code", "pos"] if "pos" in definition.columns else ["code"]
+    d = d.select("codes_id", "pos", clean_code("codes").alias("code")).filter(F.col("code").isNotNull())
     if "code_prefix" in definition.columns:
         by = "code_prefix"
         lengths = definition.agg(F.collect_set(F.length(by))).scalar()

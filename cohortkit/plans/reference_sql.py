@@ -483,3 +483,52 @@ SELECT coalesce(hb, 'Unknown') AS hb, CAST(year(dodis) AS INTEGER) AS year, coun
        100.0 * count(*) FILTER (datediff('day', dodis, following) <= 30) / count(*) AS percent
 FROM later LEFT JOIN boards USING (chi) WHERE dodis <= DATE '2015-12-02' GROUP BY ALL
 """
+
+
+def _study(name: str, positions: str = "1, 2, 3, 4", without: str = "", first_episodes: bool = False) -> tuple[str, str]:
+    """Cases and index admissions of one case definition."""
+    steps = _cohort(positions).replace("FROM wanted", f"FROM wanted WHERE code <> '{without}'")
+    if first_episodes:
+        steps = steps.replace("episodes AS (SELECT * FROM cur WHERE", "episodes AS (SELECT * FROM cur WHERE episode = 1 AND")
+    cases = f"""({steps} SELECT '{name}' AS definition, chi, hb FROM ev JOIN pers USING (chi)
+      JOIN population n USING (hb, sex)
+      WHERE n.age = round(datediff('day', dob, do_event) / 365.25) AND n.year = year(do_event) AND n.age <= 12 AND n.year >= 1995)"""
+    return cases, f"({steps} {_FLAGS} SELECT '{name}' AS definition, count(*) AS admissions, sum(death_30_day) AS deaths FROM flags)"
+
+
+_STUDIES = [_study("base"), _study("positions_1_2", "1, 2"), _study("first_episodes", first_episodes=True),
+            *[_study(f"drp_C92.{k}", without=f"C92.{k}") for k in (0, 1, 2, 3, 4, 5, 7, 9)]]
+
+COMPARE_CASE_DEFINITIONS_SQL = f"""
+WITH cases AS ({" UNION ALL ".join(c for c, _ in _STUDIES)}),
+fatality AS ({" UNION ALL ".join(f for _, f in _STUDIES)}),
+years AS (SELECT sum(n) FILTER (hb = 'Lothian') AS board, sum(n) FILTER (hb <> 'Lothian') AS rest
+          FROM population WHERE age <= 12 AND year >= 1995),
+base AS (SELECT chi FROM cases WHERE definition = 'base'),
+counts AS (
+  SELECT f.definition, admissions, coalesce(deaths, 0) AS deaths, count(c.chi) AS events,
+         count(*) FILTER (c.hb = 'Lothian') AS board, count(*) FILTER (c.hb <> 'Lothian') AS rest,
+         count(*) FILTER (c.chi NOT IN (SELECT chi FROM base)) AS gained,
+         (SELECT count(*) FROM base) - count(*) FILTER (c.chi IN (SELECT chi FROM base)) AS lost
+  FROM fatality f LEFT JOIN cases c USING (definition) GROUP BY ALL)
+SELECT definition, admissions, CAST(deaths AS BIGINT) AS deaths, events, 100000.0 * c.board / y.board AS rate_board,
+       100000.0 * c.rest / y.rest AS rate_rest, (c.board / y.board) / nullif(c.rest / y.rest, 0) AS rate_ratio, gained, lost
+FROM counts c, years y
+"""
+
+NOWCAST_ADMISSIONS_SQL = """
+WITH episodes AS (
+  SELECT adm_code_id, min(loaded_at) AS loaded, CAST(date_trunc('month', arg_min(doa, loaded_at)) AS DATE) AS month
+  FROM admission GROUP BY adm_code_id),
+delays AS (
+  SELECT month, datediff('month', month, DATE '2016-01-01') - 1 AS age, loaded < TIMESTAMP '2016-01-01' AS known,
+         greatest(0, datediff('month', month, CAST(loaded AS TIMESTAMP))) AS delay
+  FROM episodes WHERE month < DATE '2016-01-01'),
+steps AS (SELECT unnest(range((SELECT max(age) FROM delays))) AS d),
+growth AS (
+  SELECT d, coalesce(count(*) FILTER (delay <= d + 1) / nullif(count(*) FILTER (delay <= d), 0), 1) AS growth
+  FROM steps LEFT JOIN delays ON known AND age > d GROUP BY d)
+SELECT month, CAST(age AS INTEGER) AS age, count(*) FILTER (known) AS known,
+       count(*) FILTER (known) * coalesce((SELECT product(growth) FROM growth WHERE d >= delays.age), 1) AS expected, count(*) AS final
+FROM delays GROUP BY month, age
+"""

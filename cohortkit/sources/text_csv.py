@@ -37,7 +37,7 @@ def clean_name(name: str) -> str:
     return re.sub(r"\s", "_", name.lower())
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
     """Read every file below ``path`` as ``(file, line_no, line)``, lines numbered from 1.
 
     A large file is read as several splits, each by its own task, so the lines are stored
@@ -45,11 +45,12 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     numbers then follow from that stored table alone: the lines of each split are counted
     (one row per split), and a window over those few rows gives each split the number of
     lines before it. No setting that divides files differently on a later read can lose or
-    double a line. Quoted fields spanning lines are not supported.
+    double a line. Lines end at any usual line end, or at ``line_separator`` only. Quoted fields
+    that span lines are put together by ``csv_records``.
     """
     stored = run_folder(spark, "text_lines")
     # a split's lines are consecutive in monotonically_increasing_id
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep=line_separator).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line"))
     lines.write.parquet(stored)

@@ -5,11 +5,13 @@ Everyone is born on 2000-01-01 minus ten years (1990-01-01). p1 and p3 live in F
 """
 
 import datetime as dt
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.plans import cohort, cohort_models
+from cohortkit.plans import cohort, cohort_models, definitions
 from cohortkit.sources.tables import SCHEMAS
 
 D = dt.date
@@ -155,3 +157,16 @@ def test_person_cut_gives_the_same_attributes_with_a_hot_person(spark):
             spark.conf.unset("cohortkit.broadcast.rows")
     got = {r.chi for r in everyone.collect()}
     assert "hot" in got and "mixed" not in got and "blank" not in got and "other" not in got
+
+
+def test_every_part_of_a_definition_counts(spark, tables):
+    base = definitions.StudyDefinition("base")
+    changes = {"follow_up_days": 31, "max_age": 13, "min_year": 2001, "positions": (1,), "codes": ("C92.9",), "first_episodes": True}
+    studies = [base, *(replace(base, name=field, **{field: value}) for field, value in changes.items()), replace(base, name="none", codes=("C00.0",))]
+    found = {r.definition: r for r in definitions.compare_definitions(spark, SimpleNamespace(**tables), studies, "Lothian").collect()}
+    assert {n: (r.admissions, r.deaths, r.events, r.gained, r.lost) for n, r in found.items()} == {
+        "base": (3, 1, 3, 0, 0), "follow_up_days": (3, 2, 3, 0, 0), "max_age": (3, 1, 4, 1, 0), "min_year": (3, 1, 2, 0, 1),
+        "positions": (3, 0, 3, 0, 0), "codes": (2, 0, 1, 0, 2), "first_episodes": (3, 0, 3, 0, 0), "none": (0, 0, 0, 0, 3)}
+    years = 13 * 2 * 22  # ages, sexes and years within the limits
+    assert found["base"].rate_board == pytest.approx(1e5 / (80_000 * years)) and found["base"].rate_rest == pytest.approx(2e5 / (55_000 * years))
+    assert found["base"].rate_ratio == pytest.approx(55 / 160) and found["none"].rate_rest == 0 and found["none"].rate_ratio is None

@@ -40,6 +40,8 @@ CASES = {
     "person_conflicts": sql.PERSON_CONFLICTS_SQL,
     "board_sex_crosstab": sql.BOARD_SEX_CROSSTAB_SQL,
     "orphan_records": sql.ORPHAN_RECORDS_SQL,
+    "compare_case_definitions": sql.COMPARE_CASE_DEFINITIONS_SQL,
+    "nowcast_admissions": sql.NOWCAST_ADMISSIONS_SQL,
     "survival_after_admission": sql.SURVIVAL_AFTER_ADMISSION_SQL,
     "standardised_rates": sql.STANDARDISED_RATES_SQL,
     "incidence_by_category": sql.INCIDENCE_BY_CATEGORY_SQL,
