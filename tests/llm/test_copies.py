@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from cohortkit.llm import archives, line_copies, near_copies, url_filters, vectors
+from cohortkit.llm import archives, line_copies, near_copies, storage, url_filters, vectors
 from cohortkit.llm.components import connected_components
 
 
@@ -83,6 +83,17 @@ def test_rows_with_equal_or_missing_ids_are_told_apart(spark):
     assert sum(r.removed_lines for r in got) == 2
 
 
+def test_texts_in_files_are_not_stored_again(spark, monkeypatch, tmp_path):
+    line = "this line stands in two of the rows"
+    rows = [(None, f"a first line alone\n{line}"), (None, f"one more line alone\n{line}"), (5, "five has this start"), (5, f"five again but otherwise\n{line}")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    names, folder = [], storage.run_folder
+    monkeypatch.setattr(storage, "run_folder", lambda session, name: names.append(name) or folder(session, name))
+    got = line_copies.drop_repeated_lines(spark.read.parquet(f"{tmp_path}/docs").select("doc_id", "text")).collect()
+    assert names and "numbered_rows" not in names
+    assert sorted(r.text for r in got) == sorted(["a first line alone", "one more line alone", "five has this start", rows[3][1]])
+
+
 def test_lines_without_spaces_are_compared(spark):
     line = "今天天气很好我们一起去公园散步吧"
     rows = [(1, line), (2, f"{line}\n好的"), (3, line.replace("公", "花") + "\n好的"), (4, "ภาษาไทยไม่มีช่องว่าง"), (5, "ภาษาไทยไม่มีช่องว่าง\nok"),
