@@ -5,6 +5,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -131,6 +132,21 @@ def test_longer_lines_may_differ_by_more_words(spark):
     assert 20 < sum(want) < len(want) - 20 and [got[i] for i in range(len(lines))] == want
 
 
+def test_unlike_long_lines_are_told_apart_without_an_edit_table(monkeypatch):
+    source = np.random.default_rng(3)
+    words = [source.integers(0, 2**62, n) for n in (20_000, 20_000, 9, 9, 9, 20_000)]
+    others = [source.permuted(words[0]), source.integers(0, 2**62, 20_000), words[2], np.append(words[3][:7], [1, 2]), np.append(words[4][:8], 1), words[5][1:]]
+    compared = []
+    few_edits = line_copies.few_edits
+    monkeypatch.setattr(line_copies, "few_edits", lambda a, b: compared.append([len(x) for x in a]) or few_edits(a, b))
+    monkeypatch.setattr(line_copies, "MOST_WORDS", 50_000)
+    batch = pa.RecordBatch.from_pydict({"line": list(range(1, 6)), "words": words[1:], "others": others[1:]})
+    assert [x for part in line_copies._near_rows([batch]) for x in part.column("line").to_pylist()] == [2, 4, 5]
+    assert sorted(n for part in compared for n in part) == [9, 9, 20_000]
+    assert max(map(sum, compared)) <= 50_000
+    assert line_copies._few_other_words([words[0].view(np.uint64)], [others[0].view(np.uint64)]).tolist() == [True]
+
+
 @pytest.mark.parametrize("block", [4_096, 40])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
