@@ -147,6 +147,21 @@ def test_unlike_long_lines_are_told_apart_without_an_edit_table(monkeypatch):
     assert line_copies._few_other_words([words[0].view(np.uint64)], [others[0].view(np.uint64)]).tolist() == [True]
 
 
+def test_packed_marks_keep_those_of_two_lines(monkeypatch):
+    """Equal lines count as one, however the marks are cut into rows and batches."""
+    monkeypatch.setattr(line_copies, "MOST_MARKS", 5)
+    source = random.Random(4)
+    lines = [(source.getrandbits(63), [source.randint(0, 30) << 31 for _ in range(source.randint(0, 7))]) for _ in range(30)]
+    lines += lines[:10]
+    column = pa.array([b"".join(m.to_bytes(line_copies.MARK_BYTES, "little") for m in marks) for _, marks in lines], pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array([h for h, _ in lines]), column], ["first_hash", "marks"])
+    packed = pa.Table.from_batches(line_copies._packed_marks([batch.slice(0, 17), batch.slice(17)])).sort_by("bucket").combine_chunks()
+    got = [tuple(r.values()) for part in line_copies._shared_marks(packed.to_batches(max_chunksize=3)) for r in part.to_pylist()]
+    holders = {m: {h >> line_copies.REST_BITS for h, marks in lines if m in marks} for _, marks in lines for m in marks}
+    assert sorted(got) == sorted((m, h) for m, hashes in holders.items() if len(hashes) > 1 for h in hashes)
+    assert len(got) > 50
+
+
 @pytest.mark.parametrize("block", [4_096, 40])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
